@@ -36,7 +36,7 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The current deliveries, stated in SQL: latest row per lower-cased id, ties broken by
 # the remaining values, greatest first, NULL lowest.
-CURRENT_DELIVERIES_SQL = """
+CURRENT_DELIVERIES_CTE = """
 WITH u AS (
   SELECT lower(pipeline_id) AS pipeline_id, cost,
          estimated_at AT TIME ZONE 'UTC' AS estimated_at,
@@ -62,7 +62,7 @@ def courier_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.courier_efficiency(_current(spark, base_dir))
 
 
-COURIER_EFFICIENCY_SQL = CURRENT_DELIVERIES_SQL + """
+COURIER_EFFICIENCY_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT performer_id,
        count(*) AS total_deliveries,
        CASE WHEN count(cost) > 0 THEN sum(cost)::DOUBLE / count(cost) END AS avg_delivery_cost,
@@ -91,7 +91,7 @@ def hourly_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.hourly_deliveries(_current(spark, base_dir))
 
 
-HOURLY_DELIVERIES_SQL = CURRENT_DELIVERIES_SQL + """
+HOURLY_DELIVERIES_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT date_trunc('hour', estimated_at) AS hour, performer_id,
        count(*) AS deliveries_count,
        CAST(sum(cost) AS DECIMAL(38,2)) AS total_cost,
@@ -106,7 +106,7 @@ def delivery_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.delivery_status_counts(_current(spark, base_dir))
 
 
-DELIVERY_STATUS_COUNTS_SQL = CURRENT_DELIVERIES_SQL + """
+DELIVERY_STATUS_COUNTS_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT CASE WHEN released_at IS NOT NULL THEN 'released'
             WHEN assigned_at IS NOT NULL THEN 'assigned'
             WHEN estimated_at IS NOT NULL THEN 'estimated'
@@ -121,7 +121,7 @@ def delivery_sla(spark: SparkSession, base_dir: str, limit_seconds: float = 3600
     return reports.delivery_sla(_current(spark, base_dir), limit_seconds)
 
 
-DELIVERY_SLA_SQL = CURRENT_DELIVERIES_SQL + """
+DELIVERY_SLA_SQL = CURRENT_DELIVERIES_CTE + """
 , t AS (SELECT CAST(released_at AS DATE) AS date,
                epoch_us(released_at) - epoch_us(assigned_at) AS us
         FROM cur WHERE released_at IS NOT NULL AND assigned_at IS NOT NULL)
@@ -140,7 +140,7 @@ def delivery_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.delivery_funnel(_current(spark, base_dir))
 
 
-DELIVERY_FUNNEL_SQL = CURRENT_DELIVERIES_SQL + """
+DELIVERY_FUNNEL_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT CAST(estimated_at AS DATE) AS date, count(*) AS estimated_count,
        count(assigned_at) / count(*) AS assigned_share,
        count(released_at) / count(*) AS released_share
@@ -158,7 +158,7 @@ def courier_daily_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.courier_daily(_current(spark, base_dir))
 
 
-COURIER_DAILY_PERFORMANCE_SQL = CURRENT_DELIVERIES_SQL + """
+COURIER_DAILY_PERFORMANCE_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT performer_id, CAST(released_at AS DATE) AS date, count(*) AS completed_count,
        CASE WHEN count(cost) > 0 THEN sum(cost)::DOUBLE / count(cost) END AS avg_cost,
        CASE WHEN count(us) > 0 THEN sum(us)::DOUBLE / (count(us) * 1000000.0) END
@@ -354,7 +354,7 @@ def month_retention_one(spark: SparkSession, base_dir: str) -> DataFrame:
     return month_retention(spark, base_dir, keep_months=1)
 
 
-MONTH_RETENTION_SQL = CURRENT_DELIVERIES_SQL + """
+MONTH_RETENTION_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT pipeline_id, m AS month FROM (
   SELECT pipeline_id, CAST(year(estimated_at) * 100 + month(estimated_at) AS INTEGER) AS m
   FROM cur) WHERE m IS NULL OR m >= 202411
