@@ -98,7 +98,10 @@ class Warehouse:
         partitioning on (month, sort keys) gives each task a contiguous slice, so each
         file holds one month, sorted, and min/max statistics skip row groups.
         """
+        cols = [f.name for f in layout.schema.fields]
         out = self.with_month(df, layout) if "month" not in df.columns else df
+        # INSERT is by position: always write in the table's column order.
+        out = out.select(*cols, "month")
         out = out.repartitionByRange("month", *layout.sort_by).sortWithinPartitions(
             "month", *layout.sort_by
         )
