@@ -53,6 +53,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
+        """The table as stored now.
+
+        Its file listing is refreshed first: a micro-batch writes through the stream's
+        own session, whose writes do not invalidate this session's cached listing.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     # -- staging ---------------------------------------------------------------------
@@ -139,6 +145,54 @@ class Warehouse:
             f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION ({spec})"
         )
 
+    # -- hash-bucketed keyed tables ---------------------------------------------------
+
+    def append_keyed(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> None:
+        """Append rows to a keyed table partitioned by a hash bucket of its key."""
+        cols = [f.name for f in layout.schema.fields]
+        out = rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket"))
+        if self.exists(table):
+            out.write.insertInto(self.name(table))
+        else:
+            out.write.format("parquet").partitionBy("bucket").mode("overwrite").saveAsTable(
+                self.name(table)
+            )
+
+    def merge_keyed(
+        self,
+        table: str,
+        layout: Layout,
+        upserts: DataFrame,
+        deletes: DataFrame | None,
+        buckets: int,
+    ) -> None:
+        """Replace rows by key: ``upserts`` are whole new rows, ``deletes`` keys to remove.
+
+        Only the hash buckets holding a touched key are rewritten (dynamic partition
+        overwrite), so a small correction does not rewrite the table.  The touched
+        bucket list has at most ``buckets`` rows, so broadcasting it is safe.
+        """
+        cols = [f.name for f in layout.schema.fields]
+        keys = list(layout.key)
+        bucket = key_bucket(layout.key, buckets).alias("bucket")
+        up = upserts.select(*cols, bucket)
+        if not self.exists(table):
+            self.append_keyed(table, upserts, layout, buckets)
+            return
+        touched_keys = up.select(*keys, "bucket")
+        if deletes is not None:
+            touched_keys = touched_keys.unionByName(deletes.select(*keys, bucket))
+        touched = touched_keys.select("bucket").distinct()
+        stored = self.read(table).join(F.broadcast(touched), "bucket", "left_semi")
+        kept = stored.join(touched_keys.select(*keys), keys, "left_anti")
+        out = self.stage(kept.select(*cols, "bucket").unionByName(up))
+        out.write.insertInto(self.name(table), overwrite=True)
+        present = {r[0] for r in out.select("bucket").distinct().collect()}
+        for b in {r[0] for r in touched.collect()} - present:
+            self.spark.sql(
+                f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION (bucket={int(b)})"
+            )
+
     def scan_range(
         self, table: str, layout: Layout, start: datetime, end: datetime
     ) -> DataFrame:
@@ -156,6 +210,11 @@ class Warehouse:
         )
 
 
+def key_bucket(key: tuple[str, ...] | list[str], buckets: int):
+    """Hash bucket of a key, the partition column of keyed tables."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
 def touched_months(df: DataFrame, column: str) -> list[int | None]:
     """Distinct month keys of a timestamp column: at most one value per month."""
     return [r[0] for r in df.select(month_key(column).alias("m")).distinct().collect()]
