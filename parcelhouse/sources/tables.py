@@ -193,6 +193,28 @@ class Warehouse:
                 f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION (bucket={int(b)})"
             )
 
+    def replace_keyed(self, table: str, layout: Layout, rows: DataFrame, buckets: int) -> None:
+        """Replace the whole content of a hash-bucketed keyed table."""
+        cols = [f.name for f in layout.schema.fields]
+        out = self.stage(rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket")))
+        for b in self.partition_values(table, "bucket") if self.exists(table) else []:
+            self.spark.sql(
+                f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION (bucket={int(b)})"
+            )
+        if self.exists(table):
+            out.write.insertInto(self.name(table), overwrite=True)
+        else:
+            out.write.format("parquet").partitionBy("bucket").saveAsTable(self.name(table))
+
+    def partition_values(self, table: str, column: str) -> list[int | None]:
+        """Values of one partition column; partition metadata only."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {_quote(self.name(table))}").collect()
+        out: list[int | None] = []
+        for row in rows:
+            value = row[0].split(f"{column}=", 1)[1].split("/", 1)[0]
+            out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
+        return out
+
     def scan_range(
         self, table: str, layout: Layout, start: datetime, end: datetime
     ) -> DataFrame:
