@@ -6,35 +6,74 @@ Nothing is inferred: readers pass these schemas so a scan never samples files.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "binary": BinaryType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` using the types tables need here.
+
+    Built without a Spark session, so schemas exist at import time.
+    """
+    fields = []
+    for part in spec.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", type_name)
+        dtype = DecimalType(int(decimal[1]), int(decimal[2])) if decimal else _TYPES[type_name]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
 
 # Raw inputs.
-ORDER_SOURCE = StructType.fromDDL(
+ORDER_SOURCE = columns(
     "id string, source_address_id string, target_address_id string, extra string, "
     "registered_at timestamp"
 )
-ORDER_CHANGES = StructType.fromDDL(
+ORDER_CHANGES = columns(
     "op string, seq bigint, changed_at timestamp, id string, source_address_id string, "
     "target_address_id string, extra string, registered_at timestamp"
 )
-DELIVERY_UPDATES = StructType.fromDDL(
+DELIVERY_UPDATES = columns(
     "pipeline_id string, cost decimal(10,2), estimated_at timestamp, performer_id string, "
     "assigned_at timestamp, released_at timestamp, updated_at timestamp"
 )
 # Records of a message topic, in the shape Spark's Kafka source delivers them.
-TOPIC_MESSAGES = StructType.fromDDL(
+TOPIC_MESSAGES = columns(
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
-PURCHASES = StructType.fromDDL(
+PURCHASES = columns(
     "order_id bigint, customer_id bigint, order_datetime timestamp, amount decimal(15,2)"
 )
-PURCHASE_LINES = StructType.fromDDL(
+PURCHASE_LINES = columns(
     "order_id bigint, product_id bigint, order_datetime timestamp, revenue decimal(15,2)"
 )
-TASK_RUNS = StructType.fromDDL(
+TASK_RUNS = columns(
     "dag_id string, task_id string, run_id string, execution_date timestamp, "
     "start_date timestamp, end_date timestamp, state string, try_number int"
 )
@@ -67,14 +106,14 @@ DELIVERY_COLUMNS = (
 
 REPLICA_ORDERS = Layout(ORDER_SOURCE, ("id",))
 ODS_ORDERS = Layout(
-    StructType.fromDDL(
+    columns(
         "id string, source_address_id string, target_address_id string, extra string, "
         "registered_at timestamp, load_timestamp timestamp, is_valid boolean"
     ),
     ("id",),
 )
 ODS_DELIVERIES = Layout(
-    StructType.fromDDL(
+    columns(
         "pipeline_id string, cost decimal(10,2), estimated_at timestamp, performer_id string, "
         "assigned_at timestamp, released_at timestamp, load_timestamp timestamp, "
         "is_valid boolean"
@@ -82,17 +121,17 @@ ODS_DELIVERIES = Layout(
     ("pipeline_id",),
 )
 ODS_PERFORMERS = Layout(
-    StructType.fromDDL("id string, load_timestamp timestamp, is_valid boolean"), ("id",)
+    columns("id string, load_timestamp timestamp, is_valid boolean"), ("id",)
 )
 ODS_EVENTS = Layout(
-    StructType.fromDDL(
+    columns(
         "event_id string, event_type string, event_data string, event_timestamp timestamp, "
         "load_timestamp timestamp, is_valid boolean"
     ),
     ("event_id",),
 )
 FACT_ORDERS = Layout(
-    StructType.fromDDL(
+    columns(
         "id string, source_address_id string, target_address_id string, extra string, "
         "registered_at timestamp, processed_dttm timestamp"
     ),
@@ -101,7 +140,7 @@ FACT_ORDERS = Layout(
     ("registered_at", "id"),
 )
 FACT_DELIVERIES = Layout(
-    StructType.fromDDL(
+    columns(
         "pipeline_id string, cost decimal(18,2), estimated_at timestamp, performer_id string, "
         "assigned_at timestamp, released_at timestamp, processed_dttm timestamp"
     ),
@@ -110,7 +149,7 @@ FACT_DELIVERIES = Layout(
     ("estimated_at", "pipeline_id"),
 )
 FACT_EVENTS = Layout(
-    StructType.fromDDL(
+    columns(
         "event_id string, event_type string, event_data string, event_datetime timestamp, "
         "processed_dttm timestamp"
     ),
@@ -119,7 +158,7 @@ FACT_EVENTS = Layout(
     ("event_datetime", "event_type"),
 )
 HOURLY_DELIVERIES = Layout(
-    StructType.fromDDL(
+    columns(
         "hour timestamp, performer_id string, deliveries_count bigint, "
         "total_cost decimal(38,2), avg_cost double, completed_count bigint"
     ),
@@ -128,7 +167,7 @@ HOURLY_DELIVERIES = Layout(
     ("hour", "performer_id"),
 )
 HOURLY_ORDERS = Layout(
-    StructType.fromDDL(
+    columns(
         "hour timestamp, orders_count bigint, unique_source_addresses bigint, "
         "unique_target_addresses bigint"
     ),
@@ -137,13 +176,13 @@ HOURLY_ORDERS = Layout(
     ("hour",),
 )
 HOURLY_EVENTS = Layout(
-    StructType.fromDDL("hour timestamp, event_type string, events_count bigint"),
+    columns("hour timestamp, event_type string, events_count bigint"),
     ("hour", "event_type"),
     "hour",
     ("hour", "event_type"),
 )
 HOURLY_SALES = Layout(
-    StructType.fromDDL(
+    columns(
         "hour timestamp, orders_count bigint, total_amount decimal(15,2), "
         "avg_order_amount decimal(10,2)"
     ),
@@ -152,6 +191,6 @@ HOURLY_SALES = Layout(
     ("hour",),
 )
 DAILY_SALES = Layout(
-    StructType.fromDDL("date date, total_orders bigint, total_revenue decimal(18,2)"),
+    columns("date date, total_orders bigint, total_revenue decimal(18,2)"),
     ("date",),
 )

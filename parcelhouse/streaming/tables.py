@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from parcelhouse.functions.columns import hour_start, month_key
 from parcelhouse.operators.current import current_deliveries, latest_per_key
 from parcelhouse.operators.rollups import hourly_deliveries, hourly_orders
-from parcelhouse.schemas import HOURLY_DELIVERIES, HOURLY_ORDERS, ORDER_CHANGES, ORDER_COLUMNS, REPLICA_ORDERS, Layout
+from parcelhouse.schemas import columns, HOURLY_DELIVERIES, HOURLY_ORDERS, ORDER_CHANGES, ORDER_COLUMNS, REPLICA_ORDERS, Layout
 from parcelhouse.sources.tables import Warehouse
 
 TOUCHED_HOURS = "touched_hours"
@@ -82,7 +82,7 @@ class DeliveryRollupPipeline:
 
 
 ARRIVALS = Layout(
-    StructType.fromDDL(
+    columns(
         "seq bigint, id string, source_address_id string, target_address_id string, "
         "registered_at timestamp"
     ),
@@ -125,7 +125,7 @@ class OrderArrivalPipeline:
 
 
 CHANGE_STATE = Layout(
-    StructType.fromDDL(
+    columns(
         "id string, seq bigint, op string, source_address_id string, target_address_id string, "
         "extra string, registered_at timestamp"
     ),
@@ -181,7 +181,7 @@ class ChangeApplyPipeline:
             wh.replace(
                 "replica_truncate",
                 wh.spark.createDataFrame([(int(batch_t),)], "truncate_seq bigint"),
-                Layout(StructType.fromDDL("truncate_seq bigint"), ()),
+                Layout(columns("truncate_seq bigint"), ()),
             )
             return
         current = compacted.where(F.col("seq") > t) if t is not None else compacted
