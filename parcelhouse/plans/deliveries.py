@@ -26,7 +26,7 @@ from parcelhouse.schemas import (
     Layout,
 )
 from parcelhouse.session import configure, new_warehouse, run_time
-from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.tables import Warehouse, in_months, read_input
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def load_delivery_facts(
     old = stored.join(rows.select("pipeline_id"), "pipeline_id", "left_semi")
     months = rows.select("month").union(old.select("month")).distinct()
     # A month-level semi join: the months set has at most one row per month.
-    keep = stored.join(F.broadcast(months), stored["month"].eqNullSafe(months["month"]), "left_semi")
+    keep = in_months(stored, months)
     kept = keep.join(rows.select("pipeline_id"), "pipeline_id", "left_anti")
     merged = wh.stage(kept.unionByName(rows))
     touched = [r[0] for r in months.collect()]

@@ -24,7 +24,7 @@ from parcelhouse.operators.events import (
 )
 from parcelhouse.schemas import FACT_EVENTS
 from parcelhouse.session import configure, new_warehouse, run_time
-from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.tables import Warehouse, in_months, read_input
 
 
 def messages(spark: SparkSession, base_dir: str, topics: tuple[str, ...] = ("results",)) -> DataFrame:
@@ -244,8 +244,8 @@ def load_event_facts(
     if wh.exists(table):
         stored = wh.read(table)
         months = rows.select("month").distinct()
-        in_months = stored.join(F.broadcast(months), "month", "left_semi")
-        kept = in_months.join(rows.select("event_id"), "event_id", "left_anti")
+        in_scope = in_months(stored, months)
+        kept = in_scope.join(rows.select("event_id"), "event_id", "left_anti")
         rows = wh.stage(kept.unionByName(rows))
     wh.write_months(table, rows, FACT_EVENTS)
     return wh.read(table)

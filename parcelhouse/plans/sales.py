@@ -16,7 +16,7 @@ from parcelhouse.operators import reports, rollups
 from parcelhouse.operators.current import distinct_rows, orders_once
 from parcelhouse.schemas import DAILY_SALES, HOURLY_SALES
 from parcelhouse.session import configure, new_warehouse
-from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.tables import Warehouse, in_months, read_input
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def load_hourly_sales_mart(
     if wh.exists(table):
         stored = wh.read(table)
         months = fresh.select("month").distinct()
-        kept = stored.join(F.broadcast(months), "month", "left_semi").join(
+        kept = in_months(stored, months).join(
             fresh.select("hour"), "hour", "left_anti"
         )
         fresh = wh.stage(kept.unionByName(fresh))

@@ -237,6 +237,15 @@ def key_bucket(key: tuple[str, ...] | list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
+def in_months(df: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``month`` is in ``months`` (NULL matches NULL).
+
+    ``months`` holds at most one row per month, so it is broadcast.
+    """
+    m = F.broadcast(months.select(F.col("month").alias("_m")))
+    return df.join(m, df["month"].eqNullSafe(m["_m"]), "left_semi")
+
+
 def touched_months(df: DataFrame, column: str) -> list[int | None]:
     """Distinct month keys of a timestamp column: at most one value per month."""
     return [r[0] for r in df.select(month_key(column).alias("m")).distinct().collect()]

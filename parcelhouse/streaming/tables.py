@@ -16,7 +16,7 @@ from parcelhouse.functions.columns import hour_start, month_key
 from parcelhouse.operators.current import current_deliveries, latest_per_key
 from parcelhouse.operators.rollups import hourly_deliveries, hourly_orders
 from parcelhouse.schemas import columns, HOURLY_DELIVERIES, HOURLY_ORDERS, ORDER_CHANGES, ORDER_COLUMNS, REPLICA_ORDERS, Layout
-from parcelhouse.sources.tables import Warehouse
+from parcelhouse.sources.tables import Warehouse, in_months
 
 TOUCHED_HOURS = "touched_hours"
 
@@ -113,13 +113,13 @@ class OrderArrivalPipeline:
         hours = wh.stage(rows.select(hour_start("registered_at").alias("hour")).distinct())
         if wh.exists("order_arrivals"):
             months = rows.select("month").distinct()
-            stored = wh.read("order_arrivals").join(F.broadcast(months), "month", "left_semi")
+            stored = in_months(wh.read("order_arrivals"), months)
             kept = stored
             fresh = rows.join(stored.select("seq"), "seq", "left_anti")
             rows = wh.stage(kept.unionByName(fresh))
         wh.write_months("order_arrivals", rows, ARRIVALS)
         months = hours.select(month_key("hour").alias("month")).distinct()
-        arrivals = wh.read("order_arrivals").join(F.broadcast(months), "month", "left_semi")
+        arrivals = in_months(wh.read("order_arrivals"), months)
         fresh_rollup = hourly_orders(_scoped_to_hours(arrivals, "registered_at", hours))
         replace_hours(wh, "hourly_orders", fresh_rollup, hours, HOURLY_ORDERS)
 
