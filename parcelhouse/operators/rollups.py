@@ -149,19 +149,28 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 
 def sum_by_key(
-    parts: DataFrame, keys: Sequence[str], measures: Sequence[str], count_as: str | None = None
+    parts: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    count_as: str | None = None,
+    drop_zero: bool = True,
 ) -> DataFrame:
     """Collapse rows with equal keys by summing; drop keys whose sums are all zero.
 
     Summing partial sums again gives the same result, so the rows of several loads can
     be collapsed in any grouping.  With ``count_as`` the number of rows (or the sum of
     an existing count column of that name) is kept too; it does not count as a measure.
+    Partial results meant to be collapsed again should keep their zero rows
+    (``drop_zero=False``): a key whose measures cancel within one part still carries
+    its row count.
     """
     aggs = [F.sum(m).alias(m) for m in measures]
     if count_as:
         counter = F.sum(count_as) if count_as in parts.columns else F.count(F.lit(1))
         aggs.append(counter.alias(count_as))
     out = parts.groupBy(*keys).agg(*aggs)
+    if not drop_zero:
+        return out
     nonzero = None
     for m in measures:
         cond = F.coalesce(F.col(m) != 0, F.lit(False))
