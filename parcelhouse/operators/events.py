@@ -100,25 +100,37 @@ def classify(messages: DataFrame, extra: Mapping[str, Column] | None = None) ->
     parsed ``payload`` column.
     """
     d = decode(messages)
-    raw_id = payload_string(F.col("payload"), "id")
-    raw_type = payload_string(F.col("payload"), "type")
+    extra_cols = [c.alias(name) for name, c in (extra or {}).items()]
+    # Each payload field is extracted once, in its own projection; the rules then
+    # read plain columns.
+    fields = d.select(
+        "topic",
+        "partition",
+        "offset",
+        "event_data",
+        F.col("timestamp").alias("event_timestamp"),
+        (F.col("payload").isNotNull()).alias("_object"),
+        payload_string(F.col("payload"), "id").alias("_raw_id"),
+        payload_string(F.col("payload"), "type").alias("_raw_type"),
+        *extra_cols,
+    )
+    raw_id, raw_type = F.col("_raw_id"), F.col("_raw_type")
     reason = (
         F.when(F.col("event_data").isNull(), F.lit(UNDECODABLE))
-        .when(F.col("payload").isNull(), F.lit(NOT_OBJECT))
+        .when(~F.col("_object"), F.lit(NOT_OBJECT))
         .when(raw_id.isNull() | ~is_uuid(raw_id), F.lit(BAD_ID))
         .when(raw_type.isNull() | (F.length(raw_type) < 1) | (F.length(raw_type) > 50), F.lit(BAD_TYPE))
     )
-    extra_cols = [c.alias(name) for name, c in (extra or {}).items()]
-    return d.select(
+    return fields.select(
         "topic",
         "partition",
         "offset",
         F.lower(raw_id).alias("event_id"),
         raw_type.alias("event_type"),
         "event_data",
-        F.col("timestamp").alias("event_timestamp"),
+        "event_timestamp",
         reason.alias("reason"),
-        *extra_cols,
+        *[F.col(name) for name in (extra or {})],
     )
 
 
@@ -128,23 +140,29 @@ def accepted_events(
     """The accepted events: per event id, its first valid message.
 
     An aggregate (``min`` of a struct led by the arrival order) rather than a window, so
-    repeated ids combine before the shuffle.  Columns: event_id, event_type, event_data,
+    repeated ids combine before the shuffle.  Validity is a FILTER of the aggregate, not
+    a filter below it: a filter would be pushed under the projection and re-evaluate the
+    payload parse once per reference.  Columns: event_id, event_type, event_data,
     event_timestamp, topic, partition, offset and the ``extra`` columns.
     """
-    valid = classify(messages, extra).where(F.col("reason").isNull())
+    checked = classify(messages, extra)
     extra_names = list((extra or {}).keys())
-    first = F.min(
-        F.struct(*ARRIVAL_ORDER, "event_type", "event_data", *extra_names)
-    ).alias("_first")
-    return valid.groupBy("event_id").agg(first).select(
-        "event_id",
-        "_first.event_type",
-        "_first.event_data",
-        "_first.event_timestamp",
-        "_first.topic",
-        "_first.partition",
-        "_first.offset",
-        *[F.col(f"_first.{n}").alias(n) for n in extra_names],
+    fields = ", ".join(f"`{n}`" for n in (*ARRIVAL_ORDER, "event_type", "event_data", *extra_names))
+    first = F.expr(f"min(struct({fields})) FILTER (WHERE reason IS NULL)").alias("_first")
+    return (
+        checked.groupBy("event_id")
+        .agg(first)
+        .where(F.col("_first").isNotNull())
+        .select(
+            "event_id",
+            "_first.event_type",
+            "_first.event_data",
+            "_first.event_timestamp",
+            "_first.topic",
+            "_first.partition",
+            "_first.offset",
+            *[F.col(f"_first.{n}").alias(n) for n in extra_names],
+        )
     )
 
 
