@@ -140,11 +140,23 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(lines: DataFrame) -> DataFrame:
-    """Per product and hour: distinct orders and summed line revenue, refunds included."""
-    return lines.groupBy("product_id", hour_start("order_datetime").alias("hour")).agg(
-        F.countDistinct("order_id").alias("orders_count"),
-        F.sum("revenue").cast("decimal(15,2)").alias("total_revenue"),
+def product_sales(lines: DataFrame, distinct: bool = False) -> DataFrame:
+    """Per product and hour: distinct orders and summed line revenue, refunds included.
+
+    With ``distinct`` the raw lines are de-duplicated first.  The lines are then
+    hash-partitioned once by (product, hour, order): that one shuffle serves both the
+    de-duplication and the per-order sums, and only per-order rows move again.  A hot
+    product spreads over its orders and hours, so it does not land in one task.
+    """
+    keyed = lines.withColumn("hour", hour_start("order_datetime")).repartition(
+        "product_id", "hour", "order_id"
+    )
+    if distinct:
+        keyed = keyed.dropDuplicates(["product_id", "hour", "order_id", "order_datetime", "revenue"])
+    per_order = keyed.groupBy("product_id", "hour", "order_id").agg(F.sum("revenue").alias("_rev"))
+    return per_order.groupBy("product_id", "hour").agg(
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("_rev").cast("decimal(15,2)").alias("total_revenue"),
     )
 
 

@@ -29,6 +29,11 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_rows(read_input(spark, base_dir, "purchase_lines"))
 
 
+def _raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return read_input(spark, base_dir, "purchase_lines")
+
+
 PURCHASES_ONCE_CTE = """
 WITH po AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -128,7 +133,7 @@ FROM po GROUP BY 1
 
 def product_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product and hour: distinct orders and summed line revenue."""
-    return rollups.product_sales(_lines(spark, base_dir))
+    return rollups.product_sales(_raw_lines(spark, base_dir), distinct=True)
 
 
 PRODUCT_HOURLY_SALES_SQL = LINES_ONCE_CTE + """
@@ -140,8 +145,8 @@ FROM pl GROUP BY 1, 2
 
 def top_products_hourly(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
     """Products ranked by revenue within each hour, highest first; all ranks by default."""
-    lines = _lines(spark, base_dir).where(F.col("order_datetime").isNotNull())
-    return reports.top_products(rollups.product_sales(lines), k)
+    lines = _raw_lines(spark, base_dir).where(F.col("order_datetime").isNotNull())
+    return reports.top_products(rollups.product_sales(lines, distinct=True), k)
 
 
 TOP_PRODUCTS_HOURLY_SQL = """
