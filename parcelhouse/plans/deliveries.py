@@ -210,24 +210,33 @@ def _stamped(df: DataFrame, as_of: datetime, cols: list[str]) -> DataFrame:
     return out.select(*cols)
 
 
+ODS_BUCKETS = 16
+
+
 def load_deliveries(
-    wh: Warehouse, batch_updates: DataFrame, as_of: datetime, table: str = "ods_deliveries"
+    wh: Warehouse,
+    batch_updates: DataFrame,
+    as_of: datetime,
+    table: str = "ods_deliveries",
+    buckets: int = ODS_BUCKETS,
 ) -> DataFrame:
     """Fold a batch of feed rows into the operational deliveries table.
 
     Per delivery the latest row by ``updated_at`` wins among the stored row and the
     batch rows, so any split of the feed into batches, late rows included, gives the
-    same table.  Deliveries the batch does not mention keep their stored row.
+    same table.  The table is partitioned by a hash bucket of ``pipeline_id``; only the
+    buckets holding a delivery of the batch are rewritten.
     """
     cols = [f.name for f in ODS_DELIVERIES_STORED.schema.fields]
     incoming = current_deliveries(batch_updates)
     if not wh.exists(table):
-        return wh.replace(table, _stamped(incoming, as_of, cols), ODS_DELIVERIES_STORED)
-    stored = wh.read(table)
+        wh.append_keyed(table, _stamped(incoming, as_of, cols), ODS_DELIVERIES_STORED, buckets)
+        return wh.read(table).drop("bucket")
+    stored = wh.read(table).drop("bucket")
     touched = stored.join(incoming.select("pipeline_id"), "pipeline_id", "left_semi")
     winners = current_deliveries(touched.select(*incoming.columns).unionByName(incoming))
-    merged = upsert_overwrite(stored, _stamped(winners, as_of, cols), ["pipeline_id"])
-    return wh.replace(table, merged, ODS_DELIVERIES_STORED)
+    wh.merge_keyed(table, ODS_DELIVERIES_STORED, _stamped(winners, as_of, cols), None, buckets)
+    return wh.read(table).drop("bucket")
 
 
 def delivery_ods_load(spark: SparkSession, base_dir: str) -> DataFrame:

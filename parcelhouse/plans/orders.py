@@ -206,22 +206,32 @@ ODS_AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
 
 def load_ods_orders(
-    wh: Warehouse, replica: DataFrame, as_of: datetime, table: str = "ods_orders"
+    wh: Warehouse, replica: DataFrame, as_of: datetime, table: str = "ods_orders", buckets: int = 16
 ) -> DataFrame:
-    """Load replica orders registered in the last hour into the operational store.
+    """Load replica orders registered in the last hour into the operational store."""
+    batch = replica.where(F.col("registered_at") >= F.lit(as_of - HOUR)).select(*ORDER_COLUMNS)
+    return touch_orders(wh, batch, as_of, table, buckets)
+
 
-    New ids are inserted with load time ``as_of``; stored ids keep their values and get
-    the new load time; nothing is deleted.
+def touch_orders(
+    wh: Warehouse, batch: DataFrame, as_of: datetime, table: str = "ods_orders", buckets: int = 16
+) -> DataFrame:
+    """Insert new ids with load time ``as_of``; stored ids keep their values and get the
+    new load time; nothing is deleted.  The table is partitioned by a hash bucket of
+    ``id`` and only the buckets of the batch's ids are rewritten.
     """
-    batch = replica.where(F.col("registered_at") >= F.lit(as_of - HOUR)).select(*ORDER_COLUMNS)
     cols = [f.name for f in ODS_ORDERS.schema.fields]
-    if wh.exists(table):
-        merged = upsert_touch(wh.read(table), batch, ["id"], as_of)
-    else:
-        merged = batch.withColumn("load_timestamp", F.lit(as_of).cast("timestamp")).withColumn(
+    if not wh.exists(table):
+        fresh = batch.withColumn("load_timestamp", F.lit(as_of).cast("timestamp")).withColumn(
             "is_valid", F.lit(True)
-        ).select(*cols)
-    return wh.replace(table, merged, ODS_ORDERS)
+        )
+        wh.append_keyed(table, fresh.select(*cols), ODS_ORDERS, buckets)
+        return wh.read(table).drop("bucket")
+    stored = wh.read(table).drop("bucket")
+    touched = stored.join(batch.select("id"), "id", "left_semi")
+    merged = upsert_touch(touched, batch, ["id"], as_of)
+    wh.merge_keyed(table, ODS_ORDERS, merged.select(*cols), None, buckets)
+    return wh.read(table).drop("bucket")
 
 
 def ods_order_load(spark: SparkSession, base_dir: str, as_of: datetime = ODS_AS_OF) -> DataFrame:
@@ -233,7 +243,7 @@ def ods_order_load(spark: SparkSession, base_dir: str, as_of: datetime = ODS_AS_
     seed = _orders(spark, base_dir).withColumn(
         "load_timestamp", F.lit(as_of - HOUR).cast("timestamp")
     ).withColumn("is_valid", F.lit(True))
-    wh.replace("ods_orders", seed, ODS_ORDERS)
+    wh.append_keyed("ods_orders", seed.select(*[f.name for f in ODS_ORDERS.schema.fields]), ODS_ORDERS, 16)
     return load_ods_orders(wh, current_orders(spark, base_dir), as_of)
 
 

@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import hour_start, utc_date
 from parcelhouse.operators.current import current_deliveries, orders_once
-from parcelhouse.operators.merge import upsert_touch
 from parcelhouse.operators.rollups import daily_from_hourly, hourly_orders, hourly_sales
-from parcelhouse.plans.orders import load_order_facts
+from parcelhouse.plans.orders import load_order_facts, touch_orders
 from parcelhouse.schemas import (
     DAILY_SALES,
     FACT_ORDERS,
@@ -90,18 +89,10 @@ def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datet
     replica = wh.read("replica_orders").select(*ORDER_COLUMNS)
 
     # Operational store: orders registered in the window.
-    batch = wh.stage(replica.where(_between("registered_at", start, end)))
-    cols = [f.name for f in ODS_ORDERS.schema.fields]
-    if wh.exists("ods_orders"):
-        merged = upsert_touch(wh.read("ods_orders"), batch, ["id"], stamp)
-    else:
-        merged = batch.withColumn("load_timestamp", F.lit(stamp).cast("timestamp")).withColumn(
-            "is_valid", F.lit(True)
-        ).select(*cols)
-    wh.replace("ods_orders", merged, ODS_ORDERS)
+    touch_orders(wh, wh.stage(replica.where(_between("registered_at", start, end))), stamp)
 
     # Order facts and the hourly order rollup of the window's hours.
-    load_order_facts(wh, wh.read("ods_orders"), start, end, stamp)
+    load_order_facts(wh, wh.read("ods_orders").drop("bucket"), start, end, stamp)
     facts = wh.scan_range("fact_orders", FACT_ORDERS, start, end)
     hours = wh.stage(facts.select(hour_start("registered_at").alias("hour")).distinct())
     replace_hours(wh, "hourly_orders", hourly_orders(facts), hours, HOURLY_ORDERS)

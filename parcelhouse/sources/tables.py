@@ -182,13 +182,16 @@ class Warehouse:
         touched_keys = up.select(*keys, "bucket")
         if deletes is not None:
             touched_keys = touched_keys.unionByName(deletes.select(*keys, bucket))
+        touched_keys = self.stage(touched_keys)
         touched = touched_keys.select("bucket").distinct()
         stored = self.read(table).join(F.broadcast(touched), "bucket", "left_semi")
         kept = stored.join(touched_keys.select(*keys), keys, "left_anti")
         out = self.stage(kept.select(*cols, "bucket").unionByName(up))
+        # Everything the overwrite needs is staged: nothing below reads the old files.
+        buckets_touched = {r[0] for r in touched.collect()}
         out.write.insertInto(self.name(table), overwrite=True)
         present = {r[0] for r in out.select("bucket").distinct().collect()}
-        for b in {r[0] for r in touched.collect()} - present:
+        for b in buckets_touched - present:
             self.spark.sql(
                 f"ALTER TABLE {_quote(self.name(table))} DROP IF EXISTS PARTITION (bucket={int(b)})"
             )
