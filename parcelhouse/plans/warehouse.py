@@ -214,6 +214,19 @@ def window_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- schema conformance -----------------------------------------------------------------
 
 
+def apply_defaults(df: DataFrame, target, defaults: dict[str, Column]) -> DataFrame:
+    """Fill the columns of ``target`` that ``df`` lacks from ``defaults``.
+
+    Only absent columns are filled; an explicit NULL in a present column stays NULL.
+    """
+    missing = {
+        f.name: defaults[f.name].cast(f.dataType)
+        for f in target.fields
+        if f.name not in df.columns and f.name in defaults
+    }
+    return df.withColumns(missing) if missing else df
+
+
 def conform_schema(df: DataFrame, target, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Bring rows to a declared schema: keep and cast its columns, add missing ones from
     ``defaults`` (NULL otherwise), drop the rest, and order them as declared."""
