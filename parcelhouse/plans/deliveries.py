@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from parcelhouse.functions.columns import hour_start, to_millis
 from parcelhouse.operators import reports, rollups
-from parcelhouse.operators.current import current_deliveries
+from parcelhouse.operators.current import current_deliveries, normalized_updates
 from parcelhouse.operators.merge import distinct_performers, upsert_overwrite, upsert_touch
 from parcelhouse.operators.validate import validate_deliveries
 from parcelhouse.schemas import (
@@ -169,6 +169,52 @@ GROUP BY 1, 2
 """
 
 
+def delivery_cost_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of first estimate: deliveries, and those whose cost changed in a later
+    feed row, with the mean absolute revision.
+
+    A delivery's first and latest costs are its non-NULL costs with the earliest and
+    latest ``updated_at``; both are found by aggregates per delivery.
+    """
+    configure(spark)
+    feed = normalized_updates(read_input(spark, base_dir, "delivery_updates"))
+    priced = feed.where(F.col("cost").isNotNull())
+    per_delivery = priced.groupBy("pipeline_id").agg(
+        F.min(F.struct("updated_at", "cost", "estimated_at")).alias("_first"),
+        F.max(F.struct("updated_at", "cost")).alias("_last"),
+    )
+    revised = F.col("_first.cost") != F.col("_last.cost")
+    return (
+        per_delivery.where(F.col("_first.estimated_at").isNotNull())
+        .groupBy(F.to_date("_first.estimated_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("priced_deliveries"),
+            F.count_if(revised).alias("revised_deliveries"),
+            F.try_divide(
+                F.sum(F.when(revised, F.abs(F.col("_last.cost") - F.col("_first.cost")))).cast("double"),
+                F.count_if(revised),
+            ).alias("avg_abs_revision"),
+        )
+    )
+
+
+DELIVERY_COST_REVISIONS_SQL = """
+WITH u AS (
+  SELECT lower(pipeline_id) AS pipeline_id, cost, estimated_at AT TIME ZONE 'UTC' AS estimated_at,
+         updated_at FROM delivery_updates WHERE cost IS NOT NULL),
+f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY pipeline_id
+        ORDER BY updated_at, cost NULLS FIRST, estimated_at NULLS FIRST) rn FROM u) WHERE rn = 1),
+l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY pipeline_id
+        ORDER BY updated_at DESC, cost DESC) rn FROM u) WHERE rn = 1)
+SELECT CAST(f.estimated_at AS DATE) AS date, count(*) AS priced_deliveries,
+       count(*) FILTER (WHERE f.cost <> l.cost) AS revised_deliveries,
+       CASE WHEN count(*) FILTER (WHERE f.cost <> l.cost) > 0 THEN
+         sum(abs(l.cost - f.cost)) FILTER (WHERE f.cost <> l.cost)::DOUBLE
+           / count(*) FILTER (WHERE f.cost <> l.cost) END AS avg_abs_revision
+FROM f JOIN l USING (pipeline_id) WHERE f.estimated_at IS NOT NULL GROUP BY 1
+"""
+
+
 def delivery_feed_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed row with its verdict and the codes of the rules it breaks."""
     configure(spark)

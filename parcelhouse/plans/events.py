@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.columns import to_millis
+from parcelhouse.functions.columns import hour_start, to_millis
 from parcelhouse.operators import reports, rollups
 from parcelhouse.operators.events import (
     accepted_events,
@@ -21,6 +21,7 @@ from parcelhouse.operators.events import (
     payload_integer,
     payload_string,
     results_only,
+    split_messages,
 )
 from parcelhouse.schemas import FACT_EVENTS
 from parcelhouse.session import configure, new_warehouse, run_time
@@ -217,6 +218,37 @@ FROM c LEFT JOIN d USING (order_id) GROUP BY 1
 """
 
 
+def event_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of message time and reason: results messages that would be set aside.
+
+    The same verdicts as ingestion (undecodable, not a JSON object, bad id, bad type,
+    repeated id), counted to watch the quality of the feed over time.
+    """
+    verdicts = split_messages(messages(spark, base_dir)).where(F.col("reason").isNotNull())
+    return verdicts.groupBy(hour_start("event_timestamp").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages_count")
+    )
+
+
+EVENT_QUARANTINE_SUMMARY_SQL = accepted_events_sql() + """
+, verdict AS (
+  SELECT p.event_timestamp, CASE
+    WHEN p.event_data IS NULL THEN 'undecodable'
+    WHEN (p.topic, p."partition", p."offset") NOT IN (SELECT (topic, "partition", "offset") FROM obj)
+      THEN 'not_json_object'
+    WHEN p.raw_id IS NULL OR NOT regexp_full_match(p.raw_id,
+         '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+      THEN 'bad_or_missing_id'
+    WHEN p.event_type IS NULL OR length(p.event_type) NOT BETWEEN 1 AND 50 THEN 'bad_or_missing_type'
+    WHEN (p.topic, p."partition", p."offset") NOT IN (SELECT (topic, "partition", "offset") FROM acc)
+      THEN 'repeated_id'
+    END AS reason
+  FROM p)
+SELECT date_trunc('hour', event_timestamp) AS hour, reason, count(*) AS messages_count
+FROM verdict WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # -- facts ----------------------------------------------------------------------------
 
 
