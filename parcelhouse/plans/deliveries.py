@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from parcelhouse.functions.columns import hour_start, to_millis
 from parcelhouse.operators import reports, rollups
 from parcelhouse.operators.current import current_deliveries, normalized_updates
-from parcelhouse.operators.merge import distinct_performers, upsert_overwrite, upsert_touch
+from parcelhouse.operators.merge import distinct_performers, upsert_touch
 from parcelhouse.operators.validate import validate_deliveries
 from parcelhouse.schemas import (
     FACT_DELIVERIES,
@@ -278,8 +278,8 @@ def load_deliveries(
     if not wh.exists(table):
         wh.append_keyed(table, _stamped(incoming, as_of, cols), ODS_DELIVERIES_STORED, buckets)
         return wh.read(table).drop("bucket")
-    stored = wh.read(table).drop("bucket")
-    touched = stored.join(incoming.select("pipeline_id"), "pipeline_id", "left_semi")
+    incoming = wh.stage(incoming)
+    touched = wh.rows_for_keys(table, ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), buckets)
     winners = current_deliveries(touched.select(*incoming.columns).unionByName(incoming))
     wh.merge_keyed(table, ODS_DELIVERIES_STORED, _stamped(winners, as_of, cols), None, buckets)
     return wh.read(table).drop("bucket")
@@ -436,7 +436,7 @@ def refresh_hourly_deliveries(
     ids = current_deliveries(batch_updates).select("pipeline_id")
     hours = None
     if wh.exists("ods_deliveries"):
-        before = wh.read("ods_deliveries").join(ids, "pipeline_id", "left_semi")
+        before = wh.rows_for_keys("ods_deliveries", ODS_DELIVERIES_STORED, ids, ODS_BUCKETS)
         # Staged: the deliveries table is rewritten below.
         hours = wh.stage(_hour_keys(before).distinct())
     after = load_deliveries(wh, batch_updates, as_of)

@@ -227,8 +227,8 @@ def touch_orders(
         )
         wh.append_keyed(table, fresh.select(*cols), ODS_ORDERS, buckets)
         return wh.read(table).drop("bucket")
-    stored = wh.read(table).drop("bucket")
-    touched = stored.join(batch.select("id"), "id", "left_semi")
+    batch = wh.stage(batch)
+    touched = wh.rows_for_keys(table, ODS_ORDERS, batch.select("id"), buckets)
     merged = upsert_touch(touched, batch, ["id"], as_of)
     wh.merge_keyed(table, ODS_ORDERS, merged.select(*cols), None, buckets)
     return wh.read(table).drop("bucket")

@@ -158,6 +158,20 @@ class Warehouse:
                 self.name(table)
             )
 
+    def rows_for_keys(self, table: str, layout: Layout, keys: DataFrame, buckets: int) -> DataFrame:
+        """Stored rows of a hash-bucketed table whose key is among ``keys``.
+
+        Only the buckets those keys hash to are read: their list (at most ``buckets``
+        values) becomes a partition filter, so the scan skips every other folder.
+        """
+        key_cols = list(layout.key)
+        touched = [
+            r[0]
+            for r in keys.select(key_bucket(layout.key, buckets).alias("b")).distinct().collect()
+        ]
+        stored = self.read(table).where(F.col("bucket").isin(touched)).drop("bucket")
+        return stored.join(keys.select(*key_cols), key_cols, "left_semi")
+
     def merge_keyed(
         self,
         table: str,
@@ -183,12 +197,11 @@ class Warehouse:
         if deletes is not None:
             touched_keys = touched_keys.unionByName(deletes.select(*keys, bucket))
         touched_keys = self.stage(touched_keys)
-        touched = touched_keys.select("bucket").distinct()
-        stored = self.read(table).join(F.broadcast(touched), "bucket", "left_semi")
+        buckets_touched = {r[0] for r in touched_keys.select("bucket").distinct().collect()}
+        stored = self.read(table).where(F.col("bucket").isin(list(buckets_touched)))
         kept = stored.join(touched_keys.select(*keys), keys, "left_anti")
-        out = self.stage(kept.select(*cols, "bucket").unionByName(up))
         # Everything the overwrite needs is staged: nothing below reads the old files.
-        buckets_touched = {r[0] for r in touched.collect()}
+        out = self.stage(kept.select(*cols, "bucket").unionByName(up))
         out.write.insertInto(self.name(table), overwrite=True)
         present = {r[0] for r in out.select("bucket").distinct().collect()}
         for b in buckets_touched - present:

@@ -10,12 +10,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from parcelhouse.functions.columns import hour_start, month_key
 from parcelhouse.operators.current import current_deliveries, latest_per_key
 from parcelhouse.operators.rollups import hourly_deliveries, hourly_orders
-from parcelhouse.schemas import columns, HOURLY_DELIVERIES, HOURLY_ORDERS, ORDER_CHANGES, ORDER_COLUMNS, REPLICA_ORDERS, Layout
+from parcelhouse.schemas import (
+    HOURLY_DELIVERIES,
+    HOURLY_ORDERS,
+    ORDER_CHANGES,
+    ORDER_COLUMNS,
+    REPLICA_ORDERS,
+    Layout,
+    columns,
+)
 from parcelhouse.sources.tables import Warehouse, in_months
 
 TOUCHED_HOURS = "touched_hours"
@@ -67,13 +74,15 @@ class DeliveryRollupPipeline:
     load_time: datetime
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        from parcelhouse.plans.deliveries import load_deliveries
+        from parcelhouse.plans.deliveries import ODS_BUCKETS, ODS_DELIVERIES_STORED, load_deliveries
 
         wh = self.wh
         incoming = wh.stage(current_deliveries(batch))
         hours = incoming.select(hour_start("estimated_at").alias("hour"))
         if wh.exists("ods_deliveries"):
-            before = wh.read("ods_deliveries").join(incoming.select("pipeline_id"), "pipeline_id", "left_semi")
+            before = wh.rows_for_keys(
+                "ods_deliveries", ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), ODS_BUCKETS
+            )
             hours = hours.unionByName(before.select(hour_start("estimated_at").alias("hour")))
         logged = log_touched_hours(wh, batch_id, hours)
         after = load_deliveries(wh, batch, self.load_time)
@@ -166,7 +175,8 @@ class ChangeApplyPipeline:
             live = live.where(F.col("seq") > t)
         compacted = latest_per_key(live, ["id"], "seq", ["op", *ORDER_COLUMNS[1:]])
         if wh.exists("change_state"):
-            stored = wh.read("change_state").drop("bucket").join(compacted.select("id"), "id", "left_semi")
+            compacted = wh.stage(compacted)
+            stored = wh.rows_for_keys("change_state", CHANGE_STATE, compacted.select("id"), self.buckets)
             compacted = latest_per_key(
                 stored.unionByName(compacted.select(*stored.columns)), ["id"], "seq", ["op", *ORDER_COLUMNS[1:]]
             )
