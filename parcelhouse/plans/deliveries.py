@@ -26,7 +26,7 @@ from parcelhouse.schemas import (
     Layout,
 )
 from parcelhouse.session import configure, new_warehouse, run_time
-from parcelhouse.sources.tables import Warehouse, in_months, read_input
+from parcelhouse.sources.tables import Warehouse, in_months, read_input, within_hours
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,6 +245,7 @@ SELECT pipeline_id, updated_at, reason = '' AS is_valid, NULLIF(reason, '') AS r
 ODS_DELIVERIES_STORED = Layout(
     StructType(ODS_DELIVERIES.schema.fields + [StructField("updated_at", TimestampType())]),
     ODS_DELIVERIES.key,
+    sort_by=("estimated_at", "pipeline_id"),
 )
 ODS_DELIVERY_COLUMNS = [f.name for f in ODS_DELIVERIES.schema.fields]
 
@@ -442,10 +443,8 @@ def refresh_hourly_deliveries(
     after = load_deliveries(wh, batch_updates, as_of)
     new_hours = _hour_keys(after.join(ids, "pipeline_id", "left_semi"))
     hours = (new_hours if hours is None else new_hours.unionByName(hours)).distinct()
-    scoped = after.withColumn("_hour", hour_start("estimated_at")).join(
-        hours, F.col("_hour").eqNullSafe(hours["hour"]), "left_semi"
-    )
-    fresh = rollups.hourly_deliveries(scoped)
+    hours = wh.stage(hours)
+    fresh = rollups.hourly_deliveries(within_hours(after, "estimated_at", hours))
     return replace_hours(wh, table, fresh, hours, HOURLY_DELIVERIES)
 
 

@@ -150,7 +150,7 @@ class Warehouse:
     def append_keyed(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> None:
         """Append rows to a keyed table partitioned by a hash bucket of its key."""
         cols = [f.name for f in layout.schema.fields]
-        out = rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket"))
+        out = _one_file_per_bucket(rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket")), layout)
         if self.exists(table):
             out.write.insertInto(self.name(table))
         else:
@@ -201,7 +201,7 @@ class Warehouse:
         stored = self.read(table).where(F.col("bucket").isin(list(buckets_touched)))
         kept = stored.join(touched_keys.select(*keys), keys, "left_anti")
         # Everything the overwrite needs is staged: nothing below reads the old files.
-        out = self.stage(kept.select(*cols, "bucket").unionByName(up))
+        out = self.stage(_one_file_per_bucket(kept.select(*cols, "bucket").unionByName(up), layout))
         out.write.insertInto(self.name(table), overwrite=True)
         present = {r[0] for r in out.select("bucket").distinct().collect()}
         for b in buckets_touched - present:
@@ -248,6 +248,32 @@ class Warehouse:
         )
 
 
+def _one_file_per_bucket(df: DataFrame, layout: Layout) -> DataFrame:
+    """Each bucket written by one task, sorted by the layout's sort order, so a bucket
+    is one file whose min/max statistics let time-range reads skip row groups."""
+    return df.repartition("bucket").sortWithinPartitions("bucket", *layout.sort_by)
+
+
+def within_hours(df: DataFrame, time_col: str, hours: DataFrame) -> DataFrame:
+    """Rows whose UTC hour of ``time_col`` is one of ``hours`` (NULL matches NULL).
+
+    The earliest and latest hour (two values) become a literal range predicate first,
+    which Parquet pushes down so sorted files skip row groups outside the range; the
+    exact hour set is then applied by a semi join.
+    """
+    bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    scoped = df
+    if bounds["lo"] is not None:
+        in_range = (F.col(time_col) >= F.lit(bounds["lo"])) & (
+            F.col(time_col) < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
+        )
+        has_null = hours.where(F.col("hour").isNull()).limit(1).count() > 0
+        scoped = df.where(in_range | F.col(time_col).isNull()) if has_null else df.where(in_range)
+    keyed = scoped.withColumn("_hour", F.date_trunc("hour", F.col(time_col)))
+    h = hours.select(F.col("hour").alias("_h"))
+    return keyed.join(h, keyed["_hour"].eqNullSafe(h["_h"]), "left_semi").drop("_hour")
+
+
 def key_bucket(key: tuple[str, ...] | list[str], buckets: int):
     """Hash bucket of a key, the partition column of keyed tables."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")

@@ -23,7 +23,7 @@ from parcelhouse.schemas import (
     Layout,
     columns,
 )
-from parcelhouse.sources.tables import Warehouse, in_months
+from parcelhouse.sources.tables import Warehouse, in_months, within_hours
 
 TOUCHED_HOURS = "touched_hours"
 
@@ -56,12 +56,6 @@ def replace_hours(wh: Warehouse, table: str, fresh: DataFrame, hours: DataFrame,
     return wh.replace(table, kept.select(*cols).unionByName(fresh.select(*cols)), layout)
 
 
-def _scoped_to_hours(df: DataFrame, time_col: str, hours: DataFrame) -> DataFrame:
-    return df.withColumn("_hour", hour_start(time_col)).join(
-        hours, F.col("_hour").eqNullSafe(hours["hour"]), "left_semi"
-    ).drop("_hour")
-
-
 @dataclass
 class DeliveryRollupPipeline:
     """Keeps the operational deliveries table and the hourly delivery rollup current.
@@ -86,7 +80,7 @@ class DeliveryRollupPipeline:
             hours = hours.unionByName(before.select(hour_start("estimated_at").alias("hour")))
         logged = log_touched_hours(wh, batch_id, hours)
         after = load_deliveries(wh, batch, self.load_time)
-        fresh = hourly_deliveries(_scoped_to_hours(after, "estimated_at", logged))
+        fresh = hourly_deliveries(within_hours(after, "estimated_at", logged))
         replace_hours(wh, "hourly_deliveries", fresh, logged, HOURLY_DELIVERIES)
 
 
@@ -129,7 +123,7 @@ class OrderArrivalPipeline:
         wh.write_months("order_arrivals", rows, ARRIVALS)
         months = hours.select(month_key("hour").alias("month")).distinct()
         arrivals = in_months(wh.read("order_arrivals"), months)
-        fresh_rollup = hourly_orders(_scoped_to_hours(arrivals, "registered_at", hours))
+        fresh_rollup = hourly_orders(within_hours(arrivals, "registered_at", hours))
         replace_hours(wh, "hourly_orders", fresh_rollup, hours, HOURLY_ORDERS)
 
 
