@@ -100,6 +100,32 @@ def top_products(product_sales: DataFrame, k: int | None = None) -> DataFrame:
     return ranked.select("product_id", "hour", "orders_count", "total_revenue", "rank")
 
 
+def courier_hourly_load(deliveries: DataFrame) -> DataFrame:
+    """Per courier and hour: deliveries in progress (assigned, not yet released) at
+    any moment of that hour.
+
+    Each delivery with both times, released no earlier than assigned, is expanded to
+    the hours from its assignment's to its release's; the expansion grows with the
+    delivery's duration, not with the number of deliveries, and runs inside the
+    tasks that read the rows.
+    """
+    spans = deliveries.where(
+        F.col("assigned_at").isNotNull()
+        & F.col("released_at").isNotNull()
+        & (F.col("released_at") >= F.col("assigned_at"))
+    )
+    hours = F.explode(
+        F.sequence(
+            hour_start("assigned_at"), hour_start("released_at"), F.expr("INTERVAL 1 HOUR")
+        )
+    )
+    return (
+        spans.select("performer_id", hours.alias("hour"))
+        .groupBy("performer_id", "hour")
+        .agg(F.count(F.lit(1)).alias("active_deliveries"))
+    )
+
+
 def delivery_status_counts(deliveries: DataFrame) -> DataFrame:
     """Current deliveries counted by the latest stage reached."""
     return deliveries.groupBy(delivery_stage().alias("status")).agg(

@@ -169,6 +169,22 @@ GROUP BY 1, 2
 """
 
 
+def courier_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per courier and hour: current deliveries assigned but not yet released then."""
+    return reports.courier_hourly_load(_current(spark, base_dir))
+
+
+COURIER_HOURLY_LOAD_SQL = CURRENT_DELIVERIES_CTE + """
+SELECT performer_id, hour, count(*) AS active_deliveries
+FROM (SELECT performer_id,
+             unnest(generate_series(date_trunc('hour', assigned_at), date_trunc('hour', released_at),
+                                    INTERVAL 1 HOUR)) AS hour
+      FROM cur
+      WHERE assigned_at IS NOT NULL AND released_at IS NOT NULL AND released_at >= assigned_at)
+GROUP BY 1, 2
+"""
+
+
 def delivery_cost_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of first estimate: deliveries, and those whose cost changed in a later
     feed row, with the mean absolute revision.
