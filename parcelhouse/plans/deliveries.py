@@ -461,19 +461,7 @@ def refresh_hourly_deliveries(
     hours = (new_hours if hours is None else new_hours.unionByName(hours)).distinct()
     hours = wh.stage(hours)
     fresh = rollups.hourly_deliveries(within_hours(after, "estimated_at", hours))
-    return replace_hours(wh, table, fresh, hours, HOURLY_DELIVERIES)
-
-
-def replace_hours(
-    wh: Warehouse, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout
-) -> DataFrame:
-    """Replace the rows of the given hours in a stored rollup with ``fresh`` rows."""
-    cols = [f.name for f in layout.schema.fields]
-    if not wh.exists(table):
-        return wh.replace(table, fresh, layout)
-    stored = wh.read(table)
-    kept = stored.join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
-    return wh.replace(table, kept.select(*cols).unionByName(fresh.select(*cols)), layout)
+    return wh.replace_hours(table, fresh, hours, HOURLY_DELIVERIES)
 
 
 def rollup_refresh(

@@ -126,6 +126,32 @@ class Warehouse:
             for m in touched - present:
                 self.drop_month(table, m)
 
+    def replace_hours(
+        self, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout
+    ) -> DataFrame:
+        """Replace the rows of the given hours in a month-partitioned rollup.
+
+        Only the months holding a touched hour are rewritten: their other hours are
+        kept, the touched hours take the ``fresh`` rows, and a month left empty is
+        dropped.  Returns the rollup without its partition column.
+        """
+        cols = [f.name for f in layout.schema.fields]
+        fresh = fresh.select(*cols)
+        if not self.exists(table):
+            self.write_months(table, fresh, layout)
+            return self.read(table).select(*cols)
+        # ``hours`` is small and already materialized by the caller (a staged or
+        # logged hour set), so it is read again rather than staged once more.
+        hours = hours.select("hour").distinct()
+        months = hours.select(month_key("hour").alias("month")).distinct()
+        touched = [r[0] for r in months.collect()]
+        stored = in_months(self.read(table), months)
+        h = hours.select(F.col("hour").alias("_h"))
+        kept = stored.join(h, stored["hour"].eqNullSafe(h["_h"]), "left_anti").select(*cols)
+        merged = self.stage(kept.unionByName(fresh))
+        self.write_months(table, merged, layout, touched)
+        return self.read(table).select(*cols)
+
     def months(self, table: str) -> list[int | None]:
         """Month partitions of a table; partition metadata only, no data is read."""
         rows = self.spark.sql(f"SHOW PARTITIONS {_quote(self.name(table))}").collect()
