@@ -282,22 +282,27 @@ def load_deliveries(
     as_of: datetime,
     table: str = "ods_deliveries",
     buckets: int = ODS_BUCKETS,
+    incoming: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Fold a batch of feed rows into the operational deliveries table.
 
     Per delivery the latest row by ``updated_at`` wins among the stored row and the
     batch rows, so any split of the feed into batches, late rows included, gives the
     same table.  The table is partitioned by a hash bucket of ``pipeline_id``; only the
-    buckets holding a delivery of the batch are rewritten.
+    buckets holding a delivery of the batch are rewritten.  A caller that already has
+    the batch's current rows (``incoming``) and their stored rows (``stored``) passes
+    them to avoid computing them again.
     """
     cols = [f.name for f in ODS_DELIVERIES_STORED.schema.fields]
-    incoming = current_deliveries(batch_updates)
+    if incoming is None:
+        incoming = wh.stage(current_deliveries(batch_updates))
     if not wh.exists(table):
         wh.append_keyed(table, _stamped(incoming, as_of, cols), ODS_DELIVERIES_STORED, buckets)
         return wh.read(table).drop("bucket")
-    incoming = wh.stage(incoming)
-    touched = wh.rows_for_keys(table, ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), buckets)
-    winners = current_deliveries(touched.select(*incoming.columns).unionByName(incoming))
+    if stored is None:
+        stored = wh.rows_for_keys(table, ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), buckets)
+    winners = current_deliveries(stored.select(*incoming.columns).unionByName(incoming))
     wh.merge_keyed(table, ODS_DELIVERIES_STORED, _stamped(winners, as_of, cols), None, buckets)
     return wh.read(table).drop("bucket")
 
@@ -450,16 +455,18 @@ def refresh_hourly_deliveries(
     recomputed from the current deliveries (true means, never sums of batch means);
     hours that end up empty disappear.  The hour sets hold one row per hour.
     """
-    ids = current_deliveries(batch_updates).select("pipeline_id")
-    hours = None
+    incoming = wh.stage(current_deliveries(batch_updates))
+    hours = _hour_keys(incoming)
+    stored = None
     if wh.exists("ods_deliveries"):
-        before = wh.rows_for_keys("ods_deliveries", ODS_DELIVERIES_STORED, ids, ODS_BUCKETS)
         # Staged: the deliveries table is rewritten below.
-        hours = wh.stage(_hour_keys(before).distinct())
-    after = load_deliveries(wh, batch_updates, as_of)
-    new_hours = _hour_keys(after.join(ids, "pipeline_id", "left_semi"))
-    hours = (new_hours if hours is None else new_hours.unionByName(hours)).distinct()
-    hours = wh.stage(hours)
+        ids = incoming.select("pipeline_id")
+        stored = wh.stage(wh.rows_for_keys("ods_deliveries", ODS_DELIVERIES_STORED, ids, ODS_BUCKETS))
+        # A delivery's new state is its stored row or an incoming one, so these hours
+        # cover both its old and its new group.
+        hours = hours.unionByName(_hour_keys(stored))
+    hours = wh.stage(hours.distinct())
+    after = load_deliveries(wh, batch_updates, as_of, incoming=incoming, stored=stored)
     fresh = rollups.hourly_deliveries(within_hours(after, "estimated_at", hours))
     return wh.replace_hours(table, fresh, hours, HOURLY_DELIVERIES)
 

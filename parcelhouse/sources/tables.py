@@ -287,14 +287,15 @@ def within_hours(df: DataFrame, time_col: str, hours: DataFrame) -> DataFrame:
     which Parquet pushes down so sorted files skip row groups outside the range; the
     exact hour set is then applied by a semi join.
     """
-    bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    bounds = hours.agg(
+        F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.count_if(F.col("hour").isNull()).alias("nulls")
+    ).first()
     scoped = df
     if bounds["lo"] is not None:
         in_range = (F.col(time_col) >= F.lit(bounds["lo"])) & (
             F.col(time_col) < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
         )
-        has_null = hours.where(F.col("hour").isNull()).limit(1).count() > 0
-        scoped = df.where(in_range | F.col(time_col).isNull()) if has_null else df.where(in_range)
+        scoped = df.where(in_range | F.col(time_col).isNull()) if bounds["nulls"] else df.where(in_range)
     keyed = scoped.withColumn("_hour", F.date_trunc("hour", F.col(time_col)))
     h = hours.select(F.col("hour").alias("_h"))
     return keyed.join(h, keyed["_hour"].eqNullSafe(h["_h"]), "left_semi").drop("_hour")

@@ -68,13 +68,14 @@ class DeliveryRollupPipeline:
         wh = self.wh
         incoming = wh.stage(current_deliveries(batch))
         hours = incoming.select(hour_start("estimated_at").alias("hour"))
+        stored = None
         if wh.exists("ods_deliveries"):
-            before = wh.rows_for_keys(
-                "ods_deliveries", ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), ODS_BUCKETS
+            stored = wh.stage(
+                wh.rows_for_keys("ods_deliveries", ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), ODS_BUCKETS)
             )
-            hours = hours.unionByName(before.select(hour_start("estimated_at").alias("hour")))
+            hours = hours.unionByName(stored.select(hour_start("estimated_at").alias("hour")))
         logged = log_touched_hours(wh, batch_id, hours)
-        after = load_deliveries(wh, batch, self.load_time)
+        after = load_deliveries(wh, batch, self.load_time, incoming=incoming, stored=stored)
         fresh = hourly_deliveries(within_hours(after, "estimated_at", logged))
         replace_hours(wh, "hourly_deliveries", fresh, logged, HOURLY_DELIVERIES)
 
