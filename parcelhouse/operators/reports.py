@@ -35,6 +35,24 @@ def popular_routes(orders: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
+def route_daily_trend(orders: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, orders on each of the k busiest routes of the whole history.
+
+    The top-k set has at most k rows, so it is broadcast to the scan of the orders;
+    the daily counts are then one grouped aggregate.
+    """
+    top = popular_routes(orders, k).withColumn(
+        "route_rank",
+        F.row_number().over(
+            Window.orderBy(F.desc("route_count"), "source_address_id", "target_address_id")
+        ).cast("int"),
+    ).drop("route_count")
+    on_top = orders.join(F.broadcast(top), ["source_address_id", "target_address_id"])
+    return on_top.groupBy(
+        utc_date("registered_at").alias("date"), "route_rank", "source_address_id", "target_address_id"
+    ).agg(F.count(F.lit(1)).alias("orders_count"))
+
+
 def approx_popular_routes(orders: DataFrame, k: int = 10, tracked: int = 10000) -> DataFrame:
     """The k busiest routes from a frequent-items sketch, in one bounded-memory pass.
 

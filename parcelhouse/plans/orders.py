@@ -63,6 +63,25 @@ ORDER BY route_count DESC, source_address_id, target_address_id LIMIT 10
 """
 
 
+def route_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, orders on each of the ten busiest routes of all history."""
+    return reports.route_daily_trend(_orders(spark, base_dir), 10)
+
+
+ROUTE_DAILY_TREND_SQL = """
+WITH top AS (
+  SELECT source_address_id, target_address_id,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, source_address_id, target_address_id)
+              AS INTEGER) AS route_rank
+  FROM order_source GROUP BY 1, 2
+  ORDER BY count(*) DESC, source_address_id, target_address_id LIMIT 10)
+SELECT CAST(o.registered_at AT TIME ZONE 'UTC' AS DATE) AS date, t.route_rank,
+       o.source_address_id, o.target_address_id, count(*) AS orders_count
+FROM order_source o JOIN top t USING (source_address_id, target_address_id)
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def approx_popular_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten busiest routes from a bounded-memory frequent-items sketch."""
     return reports.approx_popular_routes(_orders(spark, base_dir), 10)
