@@ -143,17 +143,29 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 def product_sales(lines: DataFrame, distinct: bool = False) -> DataFrame:
     """Per product and hour: distinct orders and summed line revenue, refunds included.
 
-    With ``distinct`` the raw lines are de-duplicated first.  The lines are then
-    hash-partitioned once by (product, hour, order): that one shuffle serves both the
-    de-duplication and the per-order sums, and only per-order rows move again.  A hot
-    product spreads over its orders and hours, so it does not land in one task.
+    First one row per (product, hour, order), then one per (product, hour): two
+    shuffles, each after a map-side partial aggregate.  With ``distinct`` exact
+    repeated lines count once: each order's distinct lines are gathered as a set,
+    which combines on the map side, so even a group of copies holding a third of all
+    rows reaches the shuffle as one entry per task.  A set holds the distinct lines of
+    one order and product.
     """
-    keyed = lines.withColumn("hour", hour_start("order_datetime")).repartition(
-        "product_id", "hour", "order_id"
-    )
+    keys = ["product_id", hour_start("order_datetime").alias("hour"), "order_id"]
     if distinct:
-        keyed = keyed.dropDuplicates(["product_id", "hour", "order_id", "order_datetime", "revenue"])
-    per_order = keyed.groupBy("product_id", "hour", "order_id").agg(F.sum("revenue").alias("_rev"))
+        lines_set = F.collect_set(F.struct("order_datetime", "revenue")).alias("_lines")
+
+        def add(acc, line):
+            total = (F.coalesce(acc, F.lit(0).cast("decimal(25,2)")) + line["revenue"]).cast("decimal(25,2)")
+            return F.when(line["revenue"].isNull(), acc).otherwise(total)
+
+        per_order = lines.groupBy(*keys).agg(lines_set).select(
+            "product_id",
+            "hour",
+            "order_id",
+            F.aggregate("_lines", F.lit(None).cast("decimal(25,2)"), add).alias("_rev"),
+        )
+    else:
+        per_order = lines.groupBy(*keys).agg(F.sum("revenue").alias("_rev"))
     return per_order.groupBy("product_id", "hour").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.sum("_rev").cast("decimal(15,2)").alias("total_revenue"),
