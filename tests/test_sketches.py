@@ -1,5 +1,6 @@
 """Approximate reports stay within their stated error against exact brute force."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.plans import deliveries, orders
@@ -8,9 +9,11 @@ from parcelhouse.operators.current import current_deliveries
 from parcelhouse.sources.tables import read_input
 
 
-def test_approx_hourly_addresses_error(spark, sf001):
-    approx = {r["hour"]: r for r in orders.approx_hourly_addresses(spark, sf001).collect()}
-    exact = {r["hour"]: r for r in orders.hourly_orders(spark, sf001).collect()}
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_hourly_addresses_error(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    approx = {r["hour"]: r for r in orders.approx_hourly_addresses(spark, base).collect()}
+    exact = {r["hour"]: r for r in orders.hourly_orders(spark, base).collect()}
     assert approx.keys() == exact.keys()
     for kind in ("source", "target"):
         errors = [

@@ -55,3 +55,21 @@ def test_job_matches_statement(spark, request, tables, module, name):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_matches_statement(spark, odd, name):
     compare(getattr(streams, name)(spark, odd), odd, getattr(streams, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("key", ["trace", "amount"])
+def test_payload_key_search_other_keys(spark, request, tables, key):
+    base = request.getfixturevalue(tables)
+    compare(events.payload_key_search(spark, base, key), base, events.payload_key_search_sql(key))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("key,value", [("user_id", 7), ("currency", "EUR")])
+def test_payload_value_search_other_values(spark, request, tables, key, value):
+    base = request.getfixturevalue(tables)
+    compare(
+        events.payload_value_search(spark, base, key, value),
+        base,
+        events.payload_value_search_sql(key, value),
+    )
