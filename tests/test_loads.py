@@ -132,3 +132,13 @@ def test_fact_events_layout_sorted_within_files(spark, sf001):
     assert all(f"month={m}" in "".join(root) for m in months)
     assert FACT_EVENTS.sort_by == ("event_datetime", "event_type")
     assert os.path.basename(root[0]).endswith(".parquet")
+
+
+def test_backfilled_marts_equal_one_shot_results(spark, odd):
+    wh = new_warehouse(spark, "backfill_check")
+    inputs = warehouse.WindowInputs.read(spark, odd)
+    start, end = warehouse.data_span(inputs)
+    warehouse.backfill(wh, inputs, start, end, 3)
+    compare(wh.read("hourly_sales").drop("month"), odd, sales.HOURLY_SALES_SQL)
+    compare(wh.read("hourly_events").drop("month"), odd, events.HOURLY_EVENTS_SQL)
+    compare(wh.read("daily_sales"), odd, sales.DAILY_SALES_SQL)
