@@ -155,7 +155,8 @@ def product_sales(lines: DataFrame, distinct: bool = False) -> DataFrame:
         lines_set = F.collect_set(F.struct("order_datetime", "revenue")).alias("_lines")
 
         def add(acc, line):
-            total = (F.coalesce(acc, F.lit(0).cast("decimal(25,2)")) + line["revenue"]).cast("decimal(25,2)")
+            base = F.coalesce(acc, F.lit(0).cast("decimal(25,2)"))
+            total = (base + line["revenue"]).cast("decimal(25,2)")
             return F.when(line["revenue"].isNull(), acc).otherwise(total)
 
         per_order = lines.groupBy(*keys).agg(lines_set).select(

@@ -207,7 +207,9 @@ def delivery_cost_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("priced_deliveries"),
             F.count_if(revised).alias("revised_deliveries"),
             F.try_divide(
-                F.sum(F.when(revised, F.abs(F.col("_last.cost") - F.col("_first.cost")))).cast("double"),
+                F.sum(
+                    F.when(revised, F.abs(F.col("_last.cost") - F.col("_first.cost")))
+                ).cast("double"),
                 F.count_if(revised),
             ).alias("avg_abs_revision"),
         )
@@ -322,7 +324,9 @@ def delivery_ods_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*ODS_DELIVERY_COLUMNS)
 
 
-def load_performers(wh: Warehouse, updates: DataFrame, as_of: datetime, table: str = "ods_performers") -> DataFrame:
+def load_performers(
+    wh: Warehouse, updates: DataFrame, as_of: datetime, table: str = "ods_performers"
+) -> DataFrame:
     """Register the couriers of a feed batch: new ones inserted, known ones re-stamped."""
     batch = distinct_performers(updates)
     cols = [f.name for f in ODS_PERFORMERS.schema.fields]

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import to_millis
 from parcelhouse.operators import reports, rollups
-from parcelhouse.operators.merge import apply_changes, upsert_batch_from_changes, upsert_overwrite, upsert_touch
+from parcelhouse.operators.merge import (
+    apply_changes,
+    upsert_batch_from_changes,
+    upsert_overwrite,
+    upsert_touch,
+)
 from parcelhouse.operators.validate import validate_order_changes
 from parcelhouse.schemas import FACT_ORDERS, ODS_ORDERS, ORDER_COLUMNS, REPLICA_ORDERS
 from parcelhouse.session import configure, new_warehouse, run_time
@@ -262,7 +267,8 @@ def ods_order_load(spark: SparkSession, base_dir: str, as_of: datetime = ODS_AS_
     seed = _orders(spark, base_dir).withColumn(
         "load_timestamp", F.lit(as_of - HOUR).cast("timestamp")
     ).withColumn("is_valid", F.lit(True))
-    wh.append_keyed("ods_orders", seed.select(*[f.name for f in ODS_ORDERS.schema.fields]), ODS_ORDERS, 16)
+    seed = seed.select(*[f.name for f in ODS_ORDERS.schema.fields])
+    wh.append_keyed("ods_orders", seed, ODS_ORDERS, 16)
     return load_ods_orders(wh, current_orders(spark, base_dir), as_of)
 
 

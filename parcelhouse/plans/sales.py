@@ -211,7 +211,9 @@ FROM po WHERE order_datetime >= TIMESTAMP '2025-01-31 17:00:00' GROUP BY 1
 """
 
 
-def publish_table(df: DataFrame, target: str, jdbc_url: str | None = None, properties: dict | None = None) -> None:
+def publish_table(
+    df: DataFrame, target: str, jdbc_url: str | None = None, properties: dict | None = None
+) -> None:
     """Append rows to the reporting table dashboards read.
 
     With ``jdbc_url`` the table lives in a reporting database and is written over JDBC;

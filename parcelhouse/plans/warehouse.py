@@ -182,7 +182,9 @@ def data_span(inputs: WindowInputs) -> tuple[datetime, datetime]:
     return lo, hi + timedelta(days=1)
 
 
-def backfill(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datetime, windows: int) -> DataFrame:
+def backfill(
+    wh: Warehouse, inputs: WindowInputs, start: datetime, end: datetime, windows: int
+) -> DataFrame:
     """Load ``[start, end)`` as consecutive windows of whole days, in time order."""
     days = max(1, (end - start).days)
     step = max(1, -(-days // windows))

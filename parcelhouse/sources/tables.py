@@ -176,7 +176,8 @@ class Warehouse:
     def append_keyed(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> None:
         """Append rows to a keyed table partitioned by a hash bucket of its key."""
         cols = [f.name for f in layout.schema.fields]
-        out = _one_file_per_bucket(rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket")), layout)
+        out = rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket"))
+        out = _one_file_per_bucket(out, layout)
         if self.exists(table):
             out.write.insertInto(self.name(table))
         else:
@@ -288,14 +289,18 @@ def within_hours(df: DataFrame, time_col: str, hours: DataFrame) -> DataFrame:
     exact hour set is then applied by a semi join.
     """
     bounds = hours.agg(
-        F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.count_if(F.col("hour").isNull()).alias("nulls")
+        F.min("hour").alias("lo"),
+        F.max("hour").alias("hi"),
+        F.count_if(F.col("hour").isNull()).alias("nulls"),
     ).first()
     scoped = df
     if bounds["lo"] is not None:
         in_range = (F.col(time_col) >= F.lit(bounds["lo"])) & (
             F.col(time_col) < F.lit(bounds["hi"]) + F.expr("INTERVAL 1 HOUR")
         )
-        scoped = df.where(in_range | F.col(time_col).isNull()) if bounds["nulls"] else df.where(in_range)
+        if bounds["nulls"]:
+            in_range = in_range | F.col(time_col).isNull()
+        scoped = df.where(in_range)
     keyed = scoped.withColumn("_hour", F.date_trunc("hour", F.col(time_col)))
     h = hours.select(F.col("hour").alias("_h"))
     return keyed.join(h, keyed["_hour"].eqNullSafe(h["_h"]), "left_semi").drop("_hour")

@@ -28,7 +28,9 @@ from parcelhouse.sources.tables import Warehouse, in_months, within_hours
 TOUCHED_HOURS = "touched_hours"
 
 
-def log_touched_hours(wh: Warehouse, batch_id: int, hours: DataFrame, table: str = TOUCHED_HOURS) -> DataFrame:
+def log_touched_hours(
+    wh: Warehouse, batch_id: int, hours: DataFrame, table: str = TOUCHED_HOURS
+) -> DataFrame:
     """Record the hours a batch touches, once per batch id, and return them.
 
     Logged before any table is written, so a replay after a crash still refreshes the
@@ -46,7 +48,9 @@ def log_touched_hours(wh: Warehouse, batch_id: int, hours: DataFrame, table: str
     return wh.stage(wh.read(table).where(F.col("batch_id") == batch_id).select("hour"))
 
 
-def replace_hours(wh: Warehouse, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout) -> DataFrame:
+def replace_hours(
+    wh: Warehouse, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout
+) -> DataFrame:
     """Replace the rows of the given hours in a stored rollup with ``fresh`` rows."""
     return wh.replace_hours(table, fresh, hours, layout)
 
@@ -71,7 +75,9 @@ class DeliveryRollupPipeline:
         stored = None
         if wh.exists("ods_deliveries"):
             stored = wh.stage(
-                wh.rows_for_keys("ods_deliveries", ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), ODS_BUCKETS)
+                wh.rows_for_keys(
+                    "ods_deliveries", ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), ODS_BUCKETS
+                )
             )
             hours = hours.unionByName(stored.select(hour_start("estimated_at").alias("hour")))
         logged = log_touched_hours(wh, batch_id, hours)
@@ -150,7 +156,8 @@ class ChangeApplyPipeline:
 
     def seed(self) -> None:
         """Copy the snapshot into the replica."""
-        self.wh.merge_keyed("replica_orders", REPLICA_ORDERS, self.snapshot.select(*ORDER_COLUMNS), None, self.buckets)
+        snapshot = self.snapshot.select(*ORDER_COLUMNS)
+        self.wh.merge_keyed("replica_orders", REPLICA_ORDERS, snapshot, None, self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
@@ -166,9 +173,13 @@ class ChangeApplyPipeline:
         compacted = latest_per_key(live, ["id"], "seq", ["op", *ORDER_COLUMNS[1:]])
         if wh.exists("change_state"):
             compacted = wh.stage(compacted)
-            stored = wh.rows_for_keys("change_state", CHANGE_STATE, compacted.select("id"), self.buckets)
+            ids = compacted.select("id")
+            stored = wh.rows_for_keys("change_state", CHANGE_STATE, ids, self.buckets)
             compacted = latest_per_key(
-                stored.unionByName(compacted.select(*stored.columns)), ["id"], "seq", ["op", *ORDER_COLUMNS[1:]]
+                stored.unionByName(compacted.select(*stored.columns)),
+                ["id"],
+                "seq",
+                ["op", *ORDER_COLUMNS[1:]],
             )
         compacted = wh.stage(compacted.select(*[f.name for f in CHANGE_STATE.schema.fields]))
         wh.merge_keyed("change_state", CHANGE_STATE, compacted, None, self.buckets)
@@ -186,5 +197,6 @@ class ChangeApplyPipeline:
             return
         current = compacted.where(F.col("seq") > t) if t is not None else compacted
         upserts = current.where(F.col("op") != "D").select(*ORDER_COLUMNS)
-        deletes = compacted.where((F.col("op") == "D") | (F.lit(t).isNotNull() & (F.col("seq") <= F.lit(t)))).select("id")
+        truncated = F.lit(t).isNotNull() & (F.col("seq") <= F.lit(t))
+        deletes = compacted.where((F.col("op") == "D") | truncated).select("id")
         wh.merge_keyed("replica_orders", REPLICA_ORDERS, upserts, deletes, self.buckets)
