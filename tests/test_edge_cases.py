@@ -308,3 +308,24 @@ def test_order_change_validation_codes(spark):
     )
     got = [(r["seq"], r["reason"]) for r in validate_order_changes(ch).orderBy("seq").collect()]
     assert got == [(1, "bad_op"), (2, "bad_id,bad_address,missing_registered_at"), (3, None), (4, None)]
+
+
+def test_dag_run_success_follows_last_try(spark):
+    from parcelhouse.schemas import TASK_RUNS
+
+    # Made-up runs: r1 retries its failed task and succeeds; r2 has a task still running.
+    runs = spark.createDataFrame(
+        [
+            ("d", "extract", "r1", t(1), t(1), t(1, 5), "failed", 1),
+            ("d", "extract", "r1", t(1), t(1, 10), t(1, 20), "success", 2),
+            ("d", "load", "r1", t(1), t(1, 21), t(1, 30), "success", 1),
+            ("d", "extract", "r2", t(2), t(2), None, "running", 1),
+        ],
+        TASK_RUNS,
+    )
+    got = {r["run_id"]: r for r in reports.dag_run_durations(runs).collect()}
+    assert got["r1"]["succeeded"] is True and got["r1"]["task_count"] == 2
+    assert got["r1"]["duration_seconds"] == 1800.0
+    assert got["r2"]["succeeded"] is False and got["r2"]["duration_seconds"] is None
+    failures = {r["dag_id"]: r for r in reports.task_failure_rate(runs).collect()}
+    assert failures["d"]["tries"] == 4 and failures["d"]["failed_tries"] == 1
