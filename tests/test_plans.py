@@ -1,7 +1,10 @@
 """Physical plans: top-k without a full sort, filters pushed into scans, no Python in
 the plans, and map-side partial aggregation for latest-row selection."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from parcelhouse.plans import deliveries, events, orders, sales, tasks
 
@@ -49,3 +52,26 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_topic_filter_is_pushed_down(spark, sf001):
     p = plan(events.hourly_events(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), In(topic, [results])]" in p or "EqualTo(topic,results)" in p
+
+
+def test_hour_refresh_pushes_time_range_into_scan(spark, sf001):
+    from datetime import datetime, timezone
+
+    from parcelhouse.operators.current import current_deliveries
+    from parcelhouse.plans.deliveries import ODS_DELIVERIES_STORED, _stamped
+    from parcelhouse.session import new_warehouse
+    from parcelhouse.sources.tables import read_input, within_hours
+
+    wh = new_warehouse(spark, "plan_hours")
+    cur = current_deliveries(read_input(spark, sf001, "delivery_updates"))
+    cols = [f.name for f in ODS_DELIVERIES_STORED.schema.fields]
+    wh.append_keyed("ods", _stamped(cur, datetime.now(timezone.utc), cols), ODS_DELIVERIES_STORED, 4)
+    hours = spark.createDataFrame([(datetime(2025, 1, 10, 5, tzinfo=timezone.utc),)], "hour timestamp")
+    scoped = within_hours(wh.read("ods"), "estimated_at", hours)
+    p = plan(scoped)
+    # The literal range reaches the Parquet scan's data filters (row-group skipping).
+    assert re.search(r"DataFilters: \[isnotnull\(estimated_at#\d+\), \(estimated_at#\d+ >= ", p)
+    assert re.search(r"estimated_at#\d+ < 2025-01-10 06:00:00", p)
+    assert scoped.count() == cur.where(
+        F.date_trunc("hour", "estimated_at") == F.lit(datetime(2025, 1, 10, 5, tzinfo=timezone.utc))
+    ).count()
