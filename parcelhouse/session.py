@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -34,8 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the checkpoint folder the session names (``spark.checkpoint.dir``).  Only when
-    the session names none, as in a local test, is a private folder created and set.
+    It is the checkpoint folder the session names (``spark.checkpoint.dir``).  A session
+    that names none gets a new folder below its warehouse, which executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = tempfile.mkdtemp(prefix="parcelhouse-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir().rstrip("/")
 
