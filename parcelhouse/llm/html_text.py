@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType
 
 from parcelhouse.sources.tables import read_input
 
+HOST_SPREAD = 64
+
 # A comment, an element whose content is not markup, a tag, or another declaration.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -172,8 +174,15 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     The text of a null or empty page, or of one without any article text, is empty.
     Pages without a host are read at their own best path.
     """
-    rows = pages.select(F.struct(*[c for c in pages.columns if c != "text"]).alias("row"), host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    known = rows.join(host_paths(pages, url, html), "host", "left")
+    rows = pages.select(
+        F.struct(*[c for c in pages.columns if c != "text"]).alias("row"),
+        host_of(F.col(url)).alias("host"),
+        F.col(html).alias("html"),
+        F.pmod(F.xxhash64(url, html), F.lit(HOST_SPREAD)).alias("part"),
+    )
+    # A large host's pages are spread over several parts, each with its own copy of the path.
+    paths = host_paths(pages, url, html).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SPREAD - 1).cast("long"))))
+    known = rows.join(paths, ["host", "part"], "left")
     return known.select("row.*", extract("html", "path").alias("text"))
 
 

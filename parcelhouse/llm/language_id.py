@@ -25,6 +25,7 @@ from parcelhouse.sources.tables import read_input
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TRAINING_DOCS = 500
 TRAINING_WORDS = 200_000
+MAX_LANGUAGES = 500
 UNDETERMINED = "und"
 
 MAX_PIECE = 8
@@ -175,13 +176,14 @@ def fit_languages(
 ) -> PieceModel:
     """Learn from a sample of about ``docs`` texts per language, chosen by a hash of the key.
 
-    The driver holds at most ``max_words`` counted words, the most frequent ones.  Rows
+    The most frequent ``MAX_LANGUAGES`` labels are learned.  The driver holds at most
+    ``max_words`` counted words, the most frequent ones.  Rows
     without a text or language are passed over.  ``vocabulary`` is a rank file; by default
     one in the folder that TOKENIZER_DIR names.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
-    share = rows.groupBy("lang").agg((F.lit(float(docs)) / F.count("*")).alias("share"))
-    sample = rows.join(share, "lang").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    share = rows.groupBy("lang").agg((F.lit(float(docs)) / F.count("*")).alias("share")).orderBy("share", "lang").limit(MAX_LANGUAGES)
+    sample = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
