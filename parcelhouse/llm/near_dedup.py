@@ -26,6 +26,7 @@ SHINGLE = 5
 PERCENT = 80
 BAND_ROWS = 7
 MISS = 0.0005
+FILTER_BITS = 1 << 26
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _EMPTY = np.uint64(2**64 - 1)
@@ -147,6 +148,27 @@ def confirm(size: int, percent: int):
     return similar
 
 
+def possible_members(keys: DataFrame, bits: int = FILTER_BITS):
+    """A function of keys: false only for keys that are not in the one column of ``keys``.
+
+    It reads a bitmap of hashed keys, whose size does not depend on the number of keys.
+    """
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(bits))
+    at = place(keys[0]) + 1  # Spark numbers the bits of its bitmaps from 1
+    maps = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("map"))
+    filled = np.zeros((bits // 32768, 4096), np.uint8)
+    for row in maps.toLocalIterator():
+        filled[row.part - 1] = np.frombuffer(row.map, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(filled.ravel())
+
+    @F.arrow_udf("boolean")
+    def member(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda key: member(place(key))
+
+
 def group_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT
 ) -> DataFrame:
@@ -165,7 +187,7 @@ def group_documents(
     members = signed.join(classes, "digest").where("key = id").select("id", "buckets")
     pairs = scratch.keep(candidate_stars(members, scratch), "pairs")
     involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = scratch.keep(rows.join(involved, "key", "left_semi"), "texts")
+    texts = scratch.keep(rows.where(possible_members(involved)(F.col("key"))), "texts")
     of = lambda side: texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
     links = pairs.join(of("a"), "a").join(of("b"), "b").where(confirm(size, percent)("text_a", "text_b")).select("a", "b")
     components = connected_components(links, scratch)

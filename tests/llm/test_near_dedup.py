@@ -63,3 +63,12 @@ def test_one_document_of_each_group_stays(make):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.key or "") for r in kept.collect()) == [(0, "d"), (2, "b"), (5, "c"), (7, ""), (8, "")]
     assert N.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_bitmap_never_misses_a_key(make):
+    keys = make([(i * i,) for i in range(3000)], "key long")
+    every = make([(i,) for i in range(20_000)], "key long")
+    found = {r.key for r in every.where(N.possible_members(keys, 1 << 20)(every.key)).collect()}
+    squares = {i * i for i in range(142)}
+    assert squares <= found and len(found) < 400
+    assert every.where(N.possible_members(keys.limit(0), 1 << 20)(every.key)).count() == 0
