@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from parcelhouse.llm.scratch import small_batches
 from parcelhouse.sources.tables import read_input
 
 WINDOW = 10
@@ -214,6 +215,7 @@ def find_benchmark_words(
     A null or empty text has no words; so has an item, which then never matches.  An item
     without an id marks words but is not named.
     """
+    small_batches(docs.sparkSession)
     spark = docs.sparkSession
     out = docs.withColumn("hits", F.lit(None).cast(HITS))
     for items in item_blocks(benchmark, item, item_text, block_bytes):

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from parcelhouse.llm.scratch import small_batches
 from parcelhouse.sources.tables import read_input
 
 HOST_SPREAD = 64
@@ -174,6 +175,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     The text of a null or empty page, or of one without any article text, is empty.
     Pages without a host are read at their own best path.
     """
+    small_batches(pages.sparkSession)
     rows = pages.select(
         F.struct(*[c for c in pages.columns if c != "text"]).alias("row"),
         host_of(F.col(url)).alias("host"),

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.llm.scratch import small_batches
 from parcelhouse.sources.tables import read_input
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -30,7 +31,7 @@ UNDETERMINED = "und"
 
 MAX_PIECE = 8
 MAX_WORD = 24
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -229,6 +230,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text") -> Column:
 
     A null text, or one without a letter, is undetermined with a score of 0.
     """
+    small_batches(docs.sparkSession)
     return predictor(docs.sparkSession.sparkContext.broadcast(model))(docs[text])
 
 

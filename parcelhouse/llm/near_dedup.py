@@ -43,7 +43,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, remembered for the next texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ class Strings(NamedTuple):
     high: np.ndarray
 
 
+def _places(key: object, part: Strings) -> np.ndarray:
+    """A number for each anchor that depends on the key of its text and its place there."""
+    return _mix((part.start + part.low).astype(np.uint64) + np.uint64(xxhash.xxh3_64_intdigest(str(key))))
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     blocks = np.pad(values, (0, -len(values) % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
@@ -107,22 +113,26 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, bits: int = FILTER_BITS) -
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for part in strings_of(text):
-                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (part.anchors, part.around)], ["anchor", "around"])
+            found = [(p.anchors, p.around, _places(k, p)) for k, t in zip(*(c.to_pylist() for c in batch.columns)) for p in strings_of(t)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["anchor", "around", "place"])
 
-    found = docs.select("data").mapInArrow(anchors, "anchor long, around long").groupBy("anchor")
-    found = found.agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1")
-    found = scratch.keep(found.select("anchor", "same"), "anchors")
+    held = scratch.keep(docs.select("key", "data").mapInArrow(anchors, "anchor long, around long, place long"), "anchors")
+    found = held.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1")
+    found = scratch.keep(found.select("anchor", "same"), "repeated")
     same, mixed = (bitmap(found.where(c).select("anchor"), bits) for c in ("same", "not same"))
-    scratch.drop("anchors")
+    # Of equal surroundings with a mixed anchor, the one at the smallest place is the lender.
+    lenders = held.join(found.where("not same"), "anchor", "left_semi").groupBy("around").agg(F.min("place").alias("place"))
+    lending = bitmap(lenders.select(F.col("around").bitwiseXOR(F.col("place"))), bits)
+    scratch.drop("anchors", "repeated")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1).to_pylist()):
+            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for part in strings_of(text):
-                    every = _in(mixed.value, part.anchors)
-                    ends = _in(same.value, part.anchors) & ~every
+                    many = _in(mixed.value, part.anchors)
+                    every = many & _in(lending.value, part.around ^ _places(key, part))
+                    ends = (many | _in(same.value, part.anchors)) & ~every
                     wanted = np.zeros(len(part.hashes) + 1, np.int64)
                     np.add.at(wanted, part.low[every], 1)
                     np.add.at(wanted, part.high[every] + 1, -1)
@@ -130,7 +140,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, bits: int = FILTER_BITS) -
                     wanted[part.low[ends]] = wanted[part.high[ends]] = 1
                     at = np.flatnonzero(wanted)
                     if len(at):
-                        keys = pa.array([key.as_py()], key.type).take(pa.array(np.zeros(len(at), np.int64)))
+                        keys = pa.array([key], batch.column(0).type).take(pa.array(np.zeros(len(at), np.int64)))
                         yield pa.RecordBatch.from_arrays([keys, pa.array(at + part.start), pa.array(part.hashes[at].view(np.int64))], ["key", "start", "hash"])
 
     kind = docs.schema["key"].dataType.simpleString()

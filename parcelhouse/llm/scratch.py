@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelhouse.session import shared_dir
 
 
+BATCH_ROWS = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches that stay small when rows hold long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 class Scratch:
     """A new folder below the session's shared folder, for the tables of one job.
 
@@ -17,6 +25,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
+        small_batches(spark)
         self.spark = spark
         self.root = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
         self._tables: dict[str, str] = {}
