@@ -64,12 +64,19 @@ def has_key(payload: Column, key: str) -> Column:
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``event_data`` (value as UTF-8 text, NULL if undecodable) and ``payload``."""
     text = F.when(F.call_function("is_valid_utf8", F.col("value")), F.col("value").cast("string"))
-    return messages.withColumn("event_data", text).withColumn(
-        "payload",
-        F.when(
-            F.col("event_data").rlike(r"^\s*\{"),
-            F.call_function("try_parse_json", F.col("event_data")),
-        ),
+    data = F.col("event_data")
+    # Spark's parser stops after the first value.  Inside brackets, whatever follows the
+    # object is an error or a second element; only text that closes the bracket itself
+    # needs a second look.
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), data, F.lit("]")))
+    item = lambda i: F.call_function("variant_get", F.col("_listed"), F.lit(f"$[{i}]"))
+    named = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), data, F.lit("}")))
+    alone = item(1).isNull() & (~data.rlike(r"\}\s*\]") | named.isNotNull())
+    return (
+        messages.withColumn("event_data", text)
+        .withColumn("_listed", F.when(data.rlike(r"^\s*\{"), listed))
+        .withColumn("payload", F.when(alone, item(0)))
+        .drop("_listed")
     )
 
 

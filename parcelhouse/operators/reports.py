@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from decimal import Context, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,23 +119,18 @@ def top_products(product_sales: DataFrame, k: int | None = None) -> DataFrame:
     return ranked.select("product_id", "hour", "orders_count", "total_revenue", "rank")
 
 
-def courier_hourly_load(deliveries: DataFrame) -> DataFrame:
+def courier_hourly_load(deliveries: DataFrame, as_of: datetime) -> DataFrame:
     """Per courier and hour: deliveries in progress (assigned, not yet released) at
     any moment of that hour.
 
-    Each delivery with both times, released no earlier than assigned, is expanded to
-    the hours from its assignment's to its release's; the expansion grows with the
-    delivery's duration, not with the number of deliveries, and runs inside the
-    tasks that read the rows.
+    Each delivery counts from the hour of its assignment to that of its release, or to
+    ``as_of`` while it is open.  Releases before the assignment are passed over.
     """
-    spans = deliveries.where(
-        F.col("assigned_at").isNotNull()
-        & F.col("released_at").isNotNull()
-        & (F.col("released_at") >= F.col("assigned_at"))
-    )
+    end = F.coalesce("released_at", F.lit(as_of))
+    spans = deliveries.withColumn("_end", end).where(F.col("_end") >= F.col("assigned_at"))
     hours = F.explode(
         F.sequence(
-            hour_start("assigned_at"), hour_start("released_at"), F.expr("INTERVAL 1 HOUR")
+            hour_start("assigned_at"), hour_start("_end"), F.expr("INTERVAL 1 HOUR")
         )
     )
     return (
@@ -285,8 +281,14 @@ def payload_value_search(events: DataFrame, key: str, value) -> DataFrame:
     elif isinstance(value, bool):
         cond = (kind == "BOOLEAN") & (get("boolean") == F.lit(value))
     elif isinstance(value, (int, float)):
-        numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-        cond = numeric & (get("double") == F.lit(float(value)))
+        exact = Decimal(str(value))
+        floating = kind.rlike("^(FLOAT|DOUBLE)") & (get("double") == F.lit(float(value)))
+        whole = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL)")
+        if abs(exact) < 10**20 and exact == exact.quantize(Decimal(1).scaleb(-18), context=Context(prec=60)):
+            # Doubles cannot tell neighbouring large integers apart.
+            cond = floating | (whole & (get("decimal(38,18)") == F.lit(exact).cast("decimal(38,18)")))
+        else:
+            cond = floating | (whole & (get("double") == F.lit(float(value))))
     else:
         cond = (kind == "STRING") & (get("string") == F.lit(str(value)))
     return events.where(cond).select("event_id", "event_type", "event_timestamp")

@@ -26,7 +26,7 @@ from parcelhouse.schemas import (
     Layout,
 )
 from parcelhouse.session import configure, new_warehouse, run_time
-from parcelhouse.sources.tables import Warehouse, in_months, read_input, within_hours
+from parcelhouse.sources.tables import Warehouse, read_input, within_hours
 
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,37 +169,46 @@ GROUP BY 1, 2
 """
 
 
-def courier_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per courier and hour: current deliveries assigned but not yet released then."""
-    return reports.courier_hourly_load(_current(spark, base_dir))
+LOAD_AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
+
+
+def courier_hourly_load(
+    spark: SparkSession, base_dir: str, as_of: datetime = LOAD_AS_OF
+) -> DataFrame:
+    """Per courier and hour: current deliveries assigned but not yet released then.
+
+    Open deliveries count up to ``as_of``.
+    """
+    return reports.courier_hourly_load(_current(spark, base_dir), as_of)
 
 
 COURIER_HOURLY_LOAD_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT performer_id, hour, count(*) AS active_deliveries
 FROM (SELECT performer_id,
-             unnest(generate_series(date_trunc('hour', assigned_at), date_trunc('hour', released_at),
-                                    INTERVAL 1 HOUR)) AS hour
+             unnest(generate_series(date_trunc('hour', assigned_at),
+               date_trunc('hour', coalesce(released_at, TIMESTAMP '2025-02-01 00:00:00')),
+               INTERVAL 1 HOUR)) AS hour
       FROM cur
-      WHERE assigned_at IS NOT NULL AND released_at IS NOT NULL AND released_at >= assigned_at)
+      WHERE coalesce(released_at, TIMESTAMP '2025-02-01 00:00:00') >= assigned_at)
 GROUP BY 1, 2
 """
 
 
 def delivery_cost_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per day of first estimate: deliveries, and those whose cost changed in a later
-    feed row, with the mean absolute revision.
+    """Per day of first estimate: deliveries, and those whose cost was revised, with the
+    mean spread between their least and greatest cost.
 
-    A delivery's first and latest costs are its non-NULL costs with the earliest and
-    latest ``updated_at``; both are found by aggregates per delivery.
+    A revision that was undone later counts too.
     """
     configure(spark)
     feed = normalized_updates(read_input(spark, base_dir, "delivery_updates"))
     priced = feed.where(F.col("cost").isNotNull())
     per_delivery = priced.groupBy("pipeline_id").agg(
         F.min(F.struct("updated_at", "cost", "estimated_at")).alias("_first"),
-        F.max(F.struct("updated_at", "cost")).alias("_last"),
+        F.min("cost").alias("_least"),
+        F.max("cost").alias("_greatest"),
     )
-    revised = F.col("_first.cost") != F.col("_last.cost")
+    revised = F.col("_least") != F.col("_greatest")
     return (
         per_delivery.where(F.col("_first.estimated_at").isNotNull())
         .groupBy(F.to_date("_first.estimated_at").alias("date"))
@@ -208,7 +217,7 @@ def delivery_cost_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count_if(revised).alias("revised_deliveries"),
             F.try_divide(
                 F.sum(
-                    F.when(revised, F.abs(F.col("_last.cost") - F.col("_first.cost")))
+                    F.when(revised, F.col("_greatest") - F.col("_least"))
                 ).cast("double"),
                 F.count_if(revised),
             ).alias("avg_abs_revision"),
@@ -222,13 +231,12 @@ WITH u AS (
          updated_at FROM delivery_updates WHERE cost IS NOT NULL),
 f AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY pipeline_id
         ORDER BY updated_at, cost NULLS FIRST, estimated_at NULLS FIRST) rn FROM u) WHERE rn = 1),
-l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY pipeline_id
-        ORDER BY updated_at DESC, cost DESC) rn FROM u) WHERE rn = 1)
+l AS (SELECT pipeline_id, min(cost) AS least, max(cost) AS most FROM u GROUP BY 1)
 SELECT CAST(f.estimated_at AS DATE) AS date, count(*) AS priced_deliveries,
-       count(*) FILTER (WHERE f.cost <> l.cost) AS revised_deliveries,
-       CASE WHEN count(*) FILTER (WHERE f.cost <> l.cost) > 0 THEN
-         sum(abs(l.cost - f.cost)) FILTER (WHERE f.cost <> l.cost)::DOUBLE
-           / count(*) FILTER (WHERE f.cost <> l.cost) END AS avg_abs_revision
+       count(*) FILTER (WHERE least <> most) AS revised_deliveries,
+       CASE WHEN count(*) FILTER (WHERE least <> most) > 0 THEN
+         sum(most - least) FILTER (WHERE least <> most)::DOUBLE
+           / count(*) FILTER (WHERE least <> most) END AS avg_abs_revision
 FROM f JOIN l USING (pipeline_id) WHERE f.estimated_at IS NOT NULL GROUP BY 1
 """
 
@@ -366,23 +374,10 @@ def load_delivery_facts(
 ) -> DataFrame:
     """Merge current deliveries into the month-partitioned fact table by key.
 
-    Rewrites the months the incoming rows fall in and the months their stored versions
-    sat in, so a delivery whose estimate moved leaves its old month; rerunning with the
-    same rows replaces them instead of adding copies.
+    A delivery whose estimate moved leaves its old month; rerunning with the same rows
+    replaces them instead of adding copies.
     """
-    rows = wh.with_month(fact_rows(current, processed), FACT_DELIVERIES)
-    if not wh.exists(table):
-        wh.write_months(table, rows, FACT_DELIVERIES)
-        return wh.read(table)
-    stored = wh.read(table)
-    old = stored.join(rows.select("pipeline_id"), "pipeline_id", "left_semi")
-    months = rows.select("month").union(old.select("month")).distinct()
-    # A month-level semi join: the months set has at most one row per month.
-    keep = in_months(stored, months)
-    kept = keep.join(rows.select("pipeline_id"), "pipeline_id", "left_anti")
-    merged = wh.stage(kept.unionByName(rows))
-    touched = [r[0] for r in months.collect()]
-    wh.write_months(table, merged, FACT_DELIVERIES, touched)
+    wh.merge_months(table, fact_rows(current, processed), FACT_DELIVERIES, "pipeline_id")
     return wh.read(table)
 
 

@@ -25,7 +25,7 @@ from parcelhouse.operators.events import (
 )
 from parcelhouse.schemas import FACT_EVENTS
 from parcelhouse.session import configure, new_warehouse, run_time
-from parcelhouse.sources.tables import Warehouse, in_months, read_input
+from parcelhouse.sources.tables import Warehouse, read_input
 
 
 def messages(spark: SparkSession, base_dir: str, topics: tuple[str, ...] = ("results",)) -> DataFrame:
@@ -268,18 +268,10 @@ def load_event_facts(
 ) -> DataFrame:
     """Merge accepted events into the month-partitioned event fact table by event id.
 
-    The months the incoming rows fall in are rewritten with their stored rows minus the
-    incoming ids, plus the incoming rows, so a reload replaces rather than duplicates.
-    An accepted event never changes month, so no other month is touched.
+    A reload replaces rather than duplicates, also where an earlier copy of an event
+    moves it to another month.
     """
-    rows = wh.with_month(event_fact_rows(events, processed), FACT_EVENTS)
-    if wh.exists(table):
-        stored = wh.read(table)
-        months = rows.select("month").distinct()
-        in_scope = in_months(stored, months)
-        kept = in_scope.join(rows.select("event_id"), "event_id", "left_anti")
-        rows = wh.stage(kept.unionByName(rows))
-    wh.write_months(table, rows, FACT_EVENTS)
+    wh.merge_months(table, event_fact_rows(events, processed), FACT_EVENTS, "event_id")
     return wh.read(table)
 
 

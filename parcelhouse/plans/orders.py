@@ -292,41 +292,23 @@ def load_order_facts(
 ) -> DataFrame:
     """Load the orders registered in ``[start, end)`` into the month-partitioned facts.
 
-    The months of the window are rewritten whole: stored rows of those months that fall
-    outside the window or are not reloaded stay, window rows are replaced, so a rerun of
-    a window replaces rather than duplicates.  Times are cut to milliseconds.
+    All stored rows of the window are replaced, and so are stored rows of the loaded
+    orders outside it, so neither a rerun nor an order that moved leaves a row behind.
+    Times are cut to milliseconds.
     """
     window = orders.where(
         (F.col("registered_at") >= F.lit(start)) & (F.col("registered_at") < F.lit(end))
     )
-    rows = wh.with_month(
-        window.select(
-            "id", "source_address_id", "target_address_id", "extra",
-            to_millis("registered_at").alias("registered_at"),
-            F.lit(processed).cast("timestamp").alias("processed_dttm"),
-        ),
-        FACT_ORDERS,
+    rows = window.select(
+        "id", "source_address_id", "target_address_id", "extra",
+        to_millis("registered_at").alias("registered_at"),
+        F.lit(processed).cast("timestamp").alias("processed_dttm"),
     )
-    if wh.exists(table):
-        stored = wh.scan_range(table, FACT_ORDERS, _month_start(start), _next_month_start(end))
-        kept = stored.where(
-            (F.col("registered_at") < F.lit(start)) | (F.col("registered_at") >= F.lit(end))
-        ).join(rows.select("id"), "id", "left_anti")
-        rows = wh.stage(kept.unionByName(rows))
-    wh.write_months(table, rows, FACT_ORDERS)
+    at = F.col("registered_at")
+    wh.merge_months(table, rows, FACT_ORDERS, "id", (at >= F.lit(start)) & (at < F.lit(end)))
     return wh.read(table)
 
 
-def _month_start(t: datetime) -> datetime:
-    return t.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-
-
-def _next_month_start(t: datetime) -> datetime:
-    last = t - timedelta(microseconds=1)
-    first = _month_start(last)
-    return (first + timedelta(days=32)).replace(day=1)
-
-
 FACT_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FACT_END = datetime(2025, 2, 1, tzinfo=timezone.utc)
 

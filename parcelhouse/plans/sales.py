@@ -16,7 +16,7 @@ from parcelhouse.operators import reports, rollups
 from parcelhouse.operators.current import distinct_rows, orders_once
 from parcelhouse.schemas import DAILY_SALES, HOURLY_SALES
 from parcelhouse.session import configure, new_warehouse
-from parcelhouse.sources.tables import Warehouse, in_months, read_input
+from parcelhouse.sources.tables import Warehouse, read_input
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,20 +176,14 @@ def load_hourly_sales_mart(
 ) -> DataFrame:
     """Aggregate the orders since ``as_of`` minus one hour into the hourly sales mart.
 
-    The mart is partitioned by month of the hour.  Only the months the new hours fall
-    in are rewritten, with their other hours kept, so a rerun with the same ``as_of``
-    replaces its hours instead of adding to them.
+    ``orders`` are raw purchases.  Their latest row counts, so older rows can be left
+    unread: they could only lose.  A rerun with the same ``as_of`` replaces every hour
+    that it covers, also those that no longer have orders.
     """
-    recent = orders.where(F.col("order_datetime") >= F.lit(as_of - timedelta(hours=1)))
-    fresh = wh.with_month(rollups.hourly_sales(recent), HOURLY_SALES)
-    if wh.exists(table):
-        stored = wh.read(table)
-        months = fresh.select("month").distinct()
-        kept = in_months(stored, months).join(
-            fresh.select("hour"), "hour", "left_anti"
-        )
-        fresh = wh.stage(kept.unionByName(fresh))
-    wh.write_months(table, fresh, HOURLY_SALES)
+    start = as_of - timedelta(hours=1)
+    recent = orders_once(orders.where(F.col("order_datetime") >= F.lit(start)))
+    covered = F.col("hour") >= F.date_trunc("hour", F.lit(start))
+    wh.merge_months(table, rollups.hourly_sales(recent), HOURLY_SALES, "hour", covered)
     return wh.read(table)
 
 
@@ -198,7 +192,7 @@ def hourly_sales_mart_load(
 ) -> DataFrame:
     """Run the hourly mart load for ``as_of`` twice; the second run replaces the first."""
     wh = new_warehouse(spark, "sales_mart")
-    orders = _orders(spark, base_dir)
+    orders = read_input(spark, base_dir, "purchases")
     load_hourly_sales_mart(wh, orders, as_of)
     out = load_hourly_sales_mart(wh, orders, as_of)
     return out.select(*[f.name for f in HOURLY_SALES.schema.fields])

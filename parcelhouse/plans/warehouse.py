@@ -26,7 +26,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.columns import hour_start, utc_date
+from parcelhouse.functions.columns import utc_date
 from parcelhouse.operators.current import current_deliveries, orders_once
 from parcelhouse.operators.rollups import daily_from_hourly, hourly_orders, hourly_sales
 from parcelhouse.plans.orders import load_order_facts, touch_orders
@@ -40,7 +40,7 @@ from parcelhouse.schemas import (
     ORDER_COLUMNS,
 )
 from parcelhouse.session import configure, new_warehouse
-from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.tables import Warehouse, read_input, within_hours
 from parcelhouse.streaming.events import EventPipeline
 from parcelhouse.streaming.tables import ChangeApplyPipeline, replace_hours
 
@@ -73,6 +73,13 @@ def window_id(start: datetime, end: datetime) -> int:
     return int(start.timestamp()) * 10_000_000 + int((end - start).total_seconds())
 
 
+def hours_between(wh: Warehouse, start: datetime, end: datetime) -> DataFrame:
+    """Every hour that the window touches, so that hours left empty are replaced too."""
+    last = F.lit(end) - F.expr("INTERVAL 1 MICROSECOND")
+    hours = F.sequence(F.date_trunc("hour", F.lit(start)), last, F.expr("INTERVAL 1 HOUR"))
+    return wh.stage(wh.spark.range(1).select(F.explode(hours).alias("hour")))
+
+
 def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datetime) -> DataFrame:
     """Carry one window through every layer; returns rows per table afterwards.
 
@@ -93,8 +100,8 @@ def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datet
 
     # Order facts and the hourly order rollup of the window's hours.
     load_order_facts(wh, wh.read("ods_orders").drop("bucket"), start, end, stamp)
-    facts = wh.scan_range("fact_orders", FACT_ORDERS, start, end)
-    hours = wh.stage(facts.select(hour_start("registered_at").alias("hour")).distinct())
+    hours = hours_between(wh, start, end)
+    facts = within_hours(wh.read("fact_orders"), "registered_at", hours)
     replace_hours(wh, "hourly_orders", hourly_orders(facts), hours, HOURLY_ORDERS)
 
     # Events of the window, by message time.
@@ -104,12 +111,12 @@ def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datet
     EventPipeline(wh, stamp).process(messages, batch_id)
 
     # Marts: hourly sales of the window, then the days those hours fall in.
-    orders = orders_once(inputs.purchases)
-    recent = orders.where(_between("order_datetime", start, end))
-    fresh = hourly_sales(recent)
-    sale_hours = wh.stage(fresh.select("hour"))
-    replace_hours(wh, "hourly_sales", fresh, sale_hours, HOURLY_SALES)
-    days = sale_hours.select(utc_date("hour").alias("date")).distinct()
+    # The latest row of an order counts, so rows before the window need not be read.
+    first = F.date_trunc("hour", F.lit(start))
+    orders = orders_once(inputs.purchases.where(F.col("order_datetime") >= first))
+    recent = within_hours(orders, "order_datetime", hours)
+    replace_hours(wh, "hourly_sales", hourly_sales(recent), hours, HOURLY_SALES)
+    days = hours.select(utc_date("hour").alias("date")).distinct()
     hourly = wh.read("hourly_sales")
     daily = daily_from_hourly(hourly.join(days, utc_date(hourly["hour"]) == days["date"], "left_semi"))
     if wh.exists("daily_sales"):

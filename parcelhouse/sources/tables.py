@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import month_key
@@ -122,10 +122,40 @@ class Warehouse:
             )
         touched = set(touched_months)
         if touched:
-            present = set(self.months(table))
+            # The catalog still lists an emptied month, so look at the rows just written.
+            present = {r[0] for r in out.select("month").distinct().collect()}
             for m in touched - present:
                 self.drop_month(table, m)
 
+    def merge_months(
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout,
+        key: str,
+        replaced: Column | None = None,
+    ) -> None:
+        """Merge ``rows`` into a month-partitioned table by ``key``.
+
+        Stored rows that share a key with ``rows`` go, whatever month they are in, and so
+        do those for which ``replaced`` holds.  Only months that gain or lose rows are
+        rewritten; one left empty is dropped.
+        """
+        if not self.exists(table):
+            self.write_months(table, rows, layout)
+            return
+        rows = self.stage(self.with_month(rows, layout) if "month" not in rows.columns else rows)
+        keys = rows.select(key)
+        stored = self.read(table)
+        months = rows.select("month").union(stored.join(keys, key, "left_semi").select("month"))
+        kept = stored.join(keys, key, "left_anti")
+        if replaced is not None:
+            months = months.union(stored.where(replaced).select("month"))
+            kept = kept.where(~F.coalesce(replaced, F.lit(False)))
+        months = self.stage(months.distinct())
+        merged = self.stage(in_months(kept, months).unionByName(rows))
+        self.write_months(table, merged, layout, [r[0] for r in months.collect()])
+
     def replace_hours(
         self, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout
     ) -> DataFrame:
@@ -318,8 +348,3 @@ def in_months(df: DataFrame, months: DataFrame) -> DataFrame:
     """
     m = F.broadcast(months.select(F.col("month").alias("_m")))
     return df.join(m, df["month"].eqNullSafe(m["_m"]), "left_semi")
-
-
-def touched_months(df: DataFrame, column: str) -> list[int | None]:
-    """Distinct month keys of a timestamp column: at most one value per month."""
-    return [r[0] for r in df.select(month_key(column).alias("m")).distinct().collect()]
