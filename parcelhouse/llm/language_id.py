@@ -31,7 +31,7 @@ UNDETERMINED = "und"
 
 MAX_PIECE = 8
 MAX_WORD = 24
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 LETTER = re.compile(r"[^\W\d_]")
 
