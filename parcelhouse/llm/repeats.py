@@ -105,6 +105,16 @@ def _in(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (filled[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def holds(filled: Broadcast):
+    """A function of hashes: false only for hashes that are not in the bitmap."""
+
+    @F.arrow_udf("boolean")
+    def member(hashes: pa.Array) -> pa.Array:
+        return pa.array(_in(filled.value, hashes.to_numpy()))
+
+    return member
+
+
 def repeated_spans(docs: DataFrame, scratch: Scratch, bits: int = FILTER_BITS) -> DataFrame:
     """Per key, the starts of repeated strings, enough of them to cover all such strings.
 
@@ -122,7 +132,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, bits: int = FILTER_BITS) -
     found = scratch.keep(found.select("anchor", "same"), "repeated")
     same, mixed = (bitmap(found.where(c).select("anchor"), bits) for c in ("same", "not same"))
     # Of equal surroundings with a mixed anchor, the one at the smallest place is the lender.
-    lenders = held.join(found.where("not same"), "anchor", "left_semi").groupBy("around").agg(F.min("place").alias("place"))
+    lenders = held.where(holds(mixed)("anchor")).groupBy("around").agg(F.min("place").alias("place"))
     lending = bitmap(lenders.select(F.col("around").bitwiseXOR(F.col("place"))), bits)
     scratch.drop("anchors", "repeated")
 
@@ -146,7 +156,9 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, bits: int = FILTER_BITS) -
     kind = docs.schema["key"].dataType.simpleString()
     placed = scratch.keep(docs.select("key", "data").mapInArrow(strings, f"key {kind}, start long, hash long"), "strings")
     repeated = placed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return placed.join(repeated, "hash").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    repeated = scratch.keep(repeated, "hashes")
+    likely = placed.where(holds(bitmap(repeated, bits))("hash"))
+    return likely.join(repeated, "hash").groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int = FILTER_BITS) -> DataFrame:
