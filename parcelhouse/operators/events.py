@@ -10,7 +10,7 @@ accepted; every other message is rejected with one reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,17 @@ def payload_integer(payload: Column, key: str) -> Column:
     )
 
 
+def payload_integer_text(payload: Column, text: Column, key: str) -> Column:
+    """A top-level field as text when it is a JSON integer literal of any size, else NULL.
+
+    The parsed payload keeps integers beyond 64 bits as decimals or doubles, so those are
+    read from ``text``, the payload's own text.
+    """
+    given = F.from_json(text, f"`{key}` string")[key]
+    beyond = payload_field_kind(payload, key).rlike("^(DECIMAL|DOUBLE)") & given.rlike(r"^-?[0-9]+\z")
+    return F.coalesce(payload_integer(payload, key).cast("string"), F.when(beyond, given))
+
+
 def has_key(payload: Column, key: str) -> Column:
     """True when the payload object has the top-level key, even holding JSON null."""
     return F.call_function("variant_get", payload, F.lit(_path(key))).isNotNull()
@@ -142,19 +153,23 @@ def classify(messages: DataFrame, extra: Mapping[str, Column] | None = None) ->
 
 
 def accepted_events(
-    messages: DataFrame, extra: Mapping[str, Column] | None = None
+    messages: DataFrame,
+    extra: Mapping[str, Column] | None = None,
+    carry: Sequence[str] = ("event_type", "event_data"),
 ) -> DataFrame:
     """The accepted events: per event id, its first valid message.
 
+    Whatever is carried crosses the shuffle, so reports leave out the payload text.
+
     An aggregate (``min`` of a struct led by the arrival order) rather than a window, so
     repeated ids combine before the shuffle.  Validity is a FILTER of the aggregate, not
     a filter below it: a filter would be pushed under the projection and re-evaluate the
-    payload parse once per reference.  Columns: event_id, event_type, event_data,
+    payload parse once per reference.  Columns: event_id, those of ``carry``,
     event_timestamp, topic, partition, offset and the ``extra`` columns.
     """
     checked = classify(messages, extra)
-    extra_names = list((extra or {}).keys())
-    fields = ", ".join(f"`{n}`" for n in (*ARRIVAL_ORDER, "event_type", "event_data", *extra_names))
+    carried = [*carry, *(extra or {})]
+    fields = ", ".join(f"`{n}`" for n in (*ARRIVAL_ORDER, *carried))
     first = F.expr(f"min(struct({fields})) FILTER (WHERE reason IS NULL)").alias("_first")
     return (
         checked.groupBy("event_id")
@@ -162,13 +177,7 @@ def accepted_events(
         .where(F.col("_first").isNotNull())
         .select(
             "event_id",
-            "_first.event_type",
-            "_first.event_data",
-            "_first.event_timestamp",
-            "_first.topic",
-            "_first.partition",
-            "_first.offset",
-            *[F.col(f"_first.{n}").alias(n) for n in extra_names],
+            *[F.col(f"_first.{n}").alias(n) for n in (*carried, *ARRIVAL_ORDER)],
         )
     )
 
@@ -194,6 +203,38 @@ def split_messages(messages: DataFrame) -> DataFrame:
     return marked.unionByName(c.where(F.col("reason").isNotNull()))
 
 
+def keyless_events(messages: DataFrame) -> DataFrame:
+    """Messages whose payload has a valid type but no id, under a generated one.
+
+    The id is a UUID made from the message's topic, partition and offset, so a rerun or a
+    retried task gives the same one.
+    """
+    digest = F.sha2(F.concat_ws("/", "topic", "partition", "offset"), 256)
+    # Version 8 and the variant bits mark a UUID of the maker's own design.
+    generated = F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.concat(F.lit("8"), F.substring(digest, 13, 3)),
+        F.concat(F.lit("a"), F.substring(digest, 16, 3)),
+        F.substring(digest, 19, 12),
+    )
+    payload = F.col("payload")
+    read = decode(messages).select(
+        "partition",
+        "offset",
+        generated.alias("event_id"),
+        payload_string(payload, "type").alias("event_type"),
+        "event_data",
+        F.col("timestamp").alias("event_timestamp"),
+        (payload.isNotNull() & F.coalesce(payload_field_kind(payload, "id") == "VOID", F.lit(True))).alias("keyless"),
+    )
+    kept = F.col("keyless") & F.length("event_type").between(1, 50)
+    columns = [c for c in read.columns if c != "keyless"]
+    # Unlike a filter, this is not pushed below the parse, which would then run once per use.
+    return read.select(F.inline(F.when(kept, F.array(F.struct(*columns)))))
+
+
 def results_only(messages: DataFrame, topics: tuple[str, ...] = ("results",)) -> DataFrame:
     """Messages of the given topics (pushed down to the scan)."""
     return messages.where(F.col("topic").isin(*topics))

@@ -294,6 +294,37 @@ def payload_value_search(events: DataFrame, key: str, value) -> DataFrame:
     return events.where(cond).select("event_id", "event_type", "event_timestamp")
 
 
+def topic_backlog(messages: DataFrame, loads: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per topic partition and full hour from ``start`` to ``end``: messages not yet loaded.
+
+    A message adds one at its first full hour and takes it off at the first hour by which
+    it is loaded, so messages that wait for weeks cost no more than others.
+    """
+    key = ["topic", "partition", "offset"]
+    first, beyond = F.lit(start).cast("timestamp"), F.lit(end + timedelta(hours=1)).cast("timestamp")
+    up = lambda t: F.date_trunc("hour", F.col(t) + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND"))
+    loaded = loads.groupBy(*key).agg(F.min("load_timestamp").alias("loaded"))
+    waits = messages.select(*key, "timestamp").join(loaded, key, "left").select(
+        "topic",
+        "partition",
+        F.greatest(up("timestamp"), first).alias("from"),
+        F.least(up("loaded"), beyond).alias("to"),
+    )
+    step = lambda hour, by: F.struct(F.col(hour).alias("hour"), F.lit(by).alias("step"))
+    steps = waits.where(F.col("from") < F.col("to")).select(
+        "topic",
+        "partition",
+        F.inline(F.array(step("from", 1), step("to", -1))),
+    )
+    changes = steps.groupBy("topic", "partition", "hour").agg(F.sum("step").alias("step"))
+    in_time = Window.partitionBy("topic", "partition").orderBy("hour")
+    held = changes.select(
+        "topic", "partition", "hour", F.sum("step").over(in_time).alias("waiting_count"), F.lead("hour").over(in_time).alias("next")
+    ).where("waiting_count > 0")
+    hours = F.sequence("hour", F.col("next") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+    return held.select("topic", "partition", F.explode(hours).alias("hour"), "waiting_count")
+
+
 def ingest_lag(ods_events: DataFrame) -> DataFrame:
     """Per hour of event time: mean and maximum seconds from event time to load time."""
     us = micros_between("load_timestamp", "event_timestamp")

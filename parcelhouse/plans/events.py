@@ -8,22 +8,23 @@ parse, so a field's JSON kind is known exactly.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import hour_start, to_millis
-from parcelhouse.operators import reports, rollups
+from parcelhouse.operators import activity, reports, rollups
 from parcelhouse.operators.events import (
     accepted_events,
+    keyless_events,
     parse_events,
-    payload_integer,
+    payload_integer_text,
     payload_string,
     results_only,
     split_messages,
 )
-from parcelhouse.schemas import FACT_EVENTS
+from parcelhouse.schemas import FACT_EVENTS, KEYLESS_EVENTS
 from parcelhouse.session import configure, new_warehouse, run_time
 from parcelhouse.sources.tables import Warehouse, read_input
 
@@ -34,9 +35,12 @@ def messages(spark: SparkSession, base_dir: str, topics: tuple[str, ...] = ("res
 
 
 def accepted(
-    spark: SparkSession, base_dir: str, extra: Mapping[str, Column] | None = None
+    spark: SparkSession,
+    base_dir: str,
+    extra: Mapping[str, Column] | None = None,
+    carry: Sequence[str] = ("event_type", "event_data"),
 ) -> DataFrame:
-    return accepted_events(messages(spark, base_dir), extra)
+    return accepted_events(messages(spark, base_dir), extra, carry)
 
 
 def accepted_events_sql(extra_keys: Sequence[str] = (), topics: Sequence[str] = ("results",)) -> str:
@@ -106,7 +110,7 @@ FROM p
 
 def hourly_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events per hour of event time and exact event type."""
-    return rollups.hourly_events(accepted(spark, base_dir))
+    return rollups.hourly_events(accepted(spark, base_dir, carry=["event_type"]))
 
 
 HOURLY_EVENTS_SQL = accepted_events_sql() + """
@@ -158,7 +162,7 @@ def event_error_rate(
     spark: SparkSession, base_dir: str, error_types: Sequence[str] = ERROR_TYPES
 ) -> DataFrame:
     """Per hour: accepted events, those of an error type, and their share."""
-    return reports.event_error_rate(accepted(spark, base_dir), error_types)
+    return reports.event_error_rate(accepted(spark, base_dir, carry=["event_type"]), error_types)
 
 
 EVENT_ERROR_RATE_SQL = accepted_events_sql() + """
@@ -172,7 +176,7 @@ FROM acc GROUP BY 1
 
 def event_type_daily_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and event type: accepted events and their share of the day."""
-    return reports.event_type_daily_mix(accepted(spark, base_dir))
+    return reports.event_type_daily_mix(accepted(spark, base_dir, carry=["event_type"]))
 
 
 EVENT_TYPE_DAILY_MIX_SQL = accepted_events_sql() + """
@@ -183,17 +187,20 @@ FROM (SELECT CAST(event_timestamp AS DATE) AS date, event_type, count(*) AS even
 """
 
 
+def _user_id() -> Column:
+    return payload_integer_text(F.col("payload"), F.col("event_data"), "user_id")
+
+
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: distinct users with an accepted event, and those events."""
-    payload = F.col("payload")
-    events = accepted(spark, base_dir, {"user_id": payload_integer(payload, "user_id")})
-    return reports.daily_active_users(events)
+    return reports.daily_active_users(accepted(spark, base_dir, {"user_id": _user_id()}, carry=[]))
 
 
 DAILY_ACTIVE_USERS_SQL = accepted_events_sql(["user_id"]) + """
 SELECT CAST(event_timestamp AS DATE) AS date,
-       count(DISTINCT CAST(user_id_val AS HUGEINT)) AS active_users, count(*) AS events_count
-FROM acc WHERE user_id_kind IN ('UBIGINT', 'BIGINT') GROUP BY 1
+       count(DISTINCT CAST(user_id_val AS VARCHAR)) AS active_users, count(*) AS events_count
+FROM acc WHERE user_id_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+  AND regexp_full_match(CAST(user_id_val AS VARCHAR), '-?[0-9]+') GROUP BY 1
 """
 
 
@@ -201,7 +208,7 @@ def order_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of order creation: created orders, those ever delivered, and the share."""
     payload = F.col("payload")
     events = accepted(
-        spark, base_dir, {"order_id": F.lower(payload_string(payload, "order_id"))}
+        spark, base_dir, {"order_id": F.lower(payload_string(payload, "order_id"))}, ["event_type"]
     ).where(F.col("event_type").isin("order_created", "order_delivered"))
     return reports.order_conversion_daily(events)
 
@@ -218,6 +225,86 @@ FROM c LEFT JOIN d USING (order_id) GROUP BY 1
 """
 
 
+SESSION_GAP = timedelta(minutes=30)
+
+
+def user_sessions(spark: SparkSession, base_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each user's accepted events as sessions, which a pause longer than ``gap`` ends."""
+    events = accepted(spark, base_dir, {"user_id": _user_id()}, carry=[])
+    return activity.user_sessions(events.where(F.col("user_id").isNotNull()), gap)
+
+
+USER_SESSIONS_SQL = accepted_events_sql(["user_id"]) + """
+, u AS (SELECT CAST(user_id_val AS VARCHAR) AS user_id, event_timestamp AS t FROM acc
+        WHERE user_id_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+          AND regexp_full_match(CAST(user_id_val AS VARCHAR), '-?[0-9]+'))
+, g AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+        FROM u WINDOW w AS (PARTITION BY user_id ORDER BY t))
+, s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events_count
+FROM s GROUP BY user_id, n
+"""
+
+
+def event_payload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event type, the fields of its payloads, their kinds of value and shares."""
+    fields = activity.payload_fields(F.col("payload"))
+    return activity.payload_profile(accepted(spark, base_dir, {"fields": fields}, ["event_type"]))
+
+
+EVENT_PAYLOAD_PROFILE_SQL = accepted_events_sql() + """
+, k AS (SELECT a.event_id, a.event_type, e.key AS field, arg_max(e.type, e.id) AS kind
+        FROM acc a, json_each(a.event_data) e GROUP BY 1, 2, 3)
+SELECT event_type, field,
+       CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS kind,
+       count(*) AS events_count,
+       count(*) / (SELECT count(*) FROM acc WHERE acc.event_type = k.event_type) AS share
+FROM k GROUP BY 1, 2, 3
+"""
+
+BACKLOG_START = datetime(2024, 12, 1, tzinfo=timezone.utc)
+BACKLOG_END = datetime(2025, 2, 1, tzinfo=timezone.utc)
+
+
+def topic_backlog_hourly(
+    spark: SparkSession, base_dir: str, start: datetime = BACKLOG_START, end: datetime = BACKLOG_END
+) -> DataFrame:
+    """Per topic partition and hour, the messages that wait to be loaded."""
+    configure(spark)
+    feed, loads = (read_input(spark, base_dir, name) for name in ("event_messages", "event_loads"))
+    return reports.topic_backlog(feed, loads, start, end)
+
+
+TOPIC_BACKLOG_HOURLY_SQL = """
+WITH l AS (SELECT topic, "partition", "offset", min(load_timestamp) AS loaded FROM event_loads GROUP BY ALL)
+, h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-12-01 00:00:00+00',
+                                      TIMESTAMPTZ '2025-02-01 00:00:00+00', INTERVAL 1 HOUR)) AS hour)
+SELECT m.topic, m."partition", h.hour AT TIME ZONE 'UTC' AS hour, count(*) AS waiting_count
+FROM event_messages m LEFT JOIN l USING (topic, "partition", "offset")
+JOIN h ON m."timestamp" <= h.hour AND (l.loaded IS NULL OR l.loaded > h.hour)
+GROUP BY 1, 2, 3
+"""
+
+
+def store_keyless_events(
+    wh: Warehouse, feed: DataFrame, loaded_at: datetime, table: str = "keyless_events", buckets: int = 16
+) -> DataFrame:
+    """Append the events without an id that the table does not hold yet."""
+    rows = keyless_events(feed).withColumns({"load_timestamp": F.lit(loaded_at).cast("timestamp"), "is_valid": F.lit(True)})
+    if wh.exists(table):
+        rows = wh.stage(rows.join(wh.read(table).select("event_id"), "event_id", "left_anti"))
+    wh.append_keyed(table, rows, KEYLESS_EVENTS, buckets)
+    return wh.read(table).select(*KEYLESS_EVENTS.schema.names)
+
+
+def keyless_event_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the events that arrive without an id under generated keys; a rerun adds none."""
+    wh = new_warehouse(spark, "keyless")
+    store_keyless_events(wh, messages(spark, base_dir), run_time())
+    return store_keyless_events(wh, messages(spark, base_dir), run_time())
+
+
 def event_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour of message time and reason: results messages that would be set aside.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import to_millis
-from parcelhouse.operators import reports, rollups
+from parcelhouse.operators import demand, reports, rollups
 from parcelhouse.operators.merge import (
     apply_changes,
     upsert_batch_from_changes,
@@ -100,10 +100,13 @@ def recent_hourly_orders(
 ) -> DataFrame:
     """Hourly order statistics whose hour starts in the last 24 hours, in time order.
 
-    The hour filter is applied to the rollup; on a stored, month-partitioned rollup it
-    prunes to the last months.
+    Orders before the first whole hour are filtered out in the scan.
     """
-    return reports.recent_hourly_orders(rollups.hourly_orders(_orders(spark, base_dir)), as_of)
+    first = as_of - timedelta(hours=24)
+    if first != first.replace(minute=0, second=0, microsecond=0):
+        first = first.replace(minute=0, second=0, microsecond=0) + HOUR
+    recent = _orders(spark, base_dir).where(F.col("registered_at") >= F.lit(first))
+    return reports.recent_hourly_orders(rollups.hourly_orders(recent), as_of)
 
 
 RECENT_HOURLY_ORDERS_SQL = """
@@ -226,6 +229,35 @@ cur AS (
 
 REPLICA_CHANGE_APPLY_SQL = CURRENT_ORDERS_CTE + "SELECT * FROM cur"
 
+
+def order_store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders on which the copied store has drifted from the source since the copy."""
+    return demand.differences(_orders(spark, base_dir), current_orders(spark, base_dir), "id")
+
+
+ORDER_STORE_RECONCILE_SQL = CURRENT_ORDERS_CTE + """
+, old AS (SELECT id, source_address_id, target_address_id, extra,
+                 registered_at AT TIME ZONE 'UTC' AS registered_at, TRUE AS held FROM order_source)
+, new AS (SELECT *, TRUE AS held FROM cur)
+, d AS (SELECT coalesce(old.id, new.id) AS id, old.held AS in_store, new.held AS in_source, concat_ws(',',
+          CASE WHEN old.source_address_id IS DISTINCT FROM new.source_address_id THEN 'source_address_id' END,
+          CASE WHEN old.target_address_id IS DISTINCT FROM new.target_address_id THEN 'target_address_id' END,
+          CASE WHEN old.extra IS DISTINCT FROM new.extra THEN 'extra' END,
+          CASE WHEN old.registered_at IS DISTINCT FROM new.registered_at THEN 'registered_at' END) AS cols
+        FROM old FULL JOIN new ON old.id = new.id)
+SELECT id, CASE WHEN in_store IS NULL THEN 'missing' WHEN in_source IS NULL THEN 'deleted' ELSE 'changed' END AS difference,
+       CASE WHEN in_store AND in_source THEN cols END AS changed_columns
+FROM d WHERE in_store IS NULL OR in_source IS NULL OR cols <> ''
+"""
+
+FORECAST_CUT = datetime(2025, 1, 13, tzinfo=timezone.utc)
+
+
+def order_demand_forecast(spark: SparkSession, base_dir: str, cut: datetime = FORECAST_CUT) -> DataFrame:
+    """Expected orders for each hour of the week after ``cut``, to plan courier shifts."""
+    return demand.forecast_orders(_orders(spark, base_dir), cut)
+
+
 ODS_AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
 

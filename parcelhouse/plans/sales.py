@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.operators import reports, rollups
+from parcelhouse.operators import activity, reports, rollups
 from parcelhouse.operators.current import distinct_rows, orders_once
 from parcelhouse.schemas import DAILY_SALES, HOURLY_SALES
 from parcelhouse.session import configure, new_warehouse
@@ -119,6 +119,40 @@ DAILY_REVENUE_SERIES_SQL = (
 )
 
 
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week of first purchase, the share of customers who buy again in later weeks."""
+    configure(spark)
+    return activity.cohort_retention(read_input(spark, base_dir, "purchases"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH l AS (SELECT order_id, max(order_datetime) AS order_datetime FROM purchases GROUP BY 1)
+, a AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', order_datetime AT TIME ZONE 'UTC') AS DATE) AS week
+        FROM purchases JOIN l USING (order_id, order_datetime) WHERE customer_id IS NOT NULL)
+, c AS (SELECT *, min(week) OVER (PARTITION BY customer_id) AS cohort_week FROM a)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS active_customers,
+       count(*) / (SELECT count(DISTINCT customer_id) FROM c d WHERE d.cohort_week = c.cohort_week) AS retained_share
+FROM c GROUP BY 1, 2
+"""
+
+
+def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together, and how much more often than by chance."""
+    return activity.product_pairs(_raw_lines(spark, base_dir))
+
+
+PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM purchase_lines WHERE product_id IS NOT NULL)
+, n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_count,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b)
+         / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+
 def customer_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, all time: orders, total spend, first and last order time."""
     return rollups.customer_totals(_orders(spark, base_dir))

@@ -67,6 +67,7 @@ TOPIC_MESSAGES = columns(
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
+EVENT_LOADS = columns("topic string, partition int, offset bigint, load_timestamp timestamp")
 PURCHASES = columns(
     "order_id bigint, customer_id bigint, order_datetime timestamp, amount decimal(15,2)"
 )
@@ -83,6 +84,7 @@ INPUTS = {
     "order_changes": ORDER_CHANGES,
     "delivery_updates": DELIVERY_UPDATES,
     "event_messages": TOPIC_MESSAGES,
+    "event_loads": EVENT_LOADS,
     "purchases": PURCHASES,
     "purchase_lines": PURCHASE_LINES,
     "task_runs": TASK_RUNS,
@@ -130,6 +132,14 @@ ODS_EVENTS = Layout(
     ),
     ("event_id",),
 )
+# Events that came without an id, with the message each one came in.
+KEYLESS_EVENTS = Layout(
+    columns(
+        "event_id string, partition int, offset bigint, event_type string, event_data string, "
+        "event_timestamp timestamp, load_timestamp timestamp, is_valid boolean"
+    ),
+    ("event_id",),
+)
 FACT_ORDERS = Layout(
     columns(
         "id string, source_address_id string, target_address_id string, extra string, "

@@ -13,6 +13,7 @@ TABLES = (
     "order_changes",
     "delivery_updates",
     "event_messages",
+    "event_loads",
     "purchases",
     "purchase_lines",
     "task_runs",
