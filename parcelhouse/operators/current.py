@@ -68,11 +68,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def completed(deliveries: DataFrame) -> DataFrame:
-    """Deliveries that have a release time."""
-    return deliveries.where(F.col("released_at").isNotNull())
-
-
 def delivery_stage() -> Column:
     """The latest stage a delivery reached: released, assigned, estimated or unknown."""
     return (

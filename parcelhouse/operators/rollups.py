@@ -253,8 +253,3 @@ def hours_since_latest(df: DataFrame, time_col: str, as_of: datetime) -> DataFra
             "hours_delay"
         )
     )
-
-
-def extracted_rows(df: DataFrame) -> DataFrame:
-    """One row holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -425,11 +425,6 @@ def month_retention(
     return wh.read("fact_deliveries").select("pipeline_id", F.col("month").cast("int"))
 
 
-def month_retention_one(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Retention with a single month kept."""
-    return month_retention(spark, base_dir, keep_months=1)
-
-
 MONTH_RETENTION_SQL = CURRENT_DELIVERIES_CTE + """
 SELECT pipeline_id, m AS month FROM (
   SELECT pipeline_id, CAST(year(estimated_at) * 100 + month(estimated_at) AS INTEGER) AS m

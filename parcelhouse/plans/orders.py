@@ -130,10 +130,20 @@ def extract_orders(source: DataFrame, as_of: datetime) -> tuple[DataFrame, Obser
 
 
 def extract_orders_jdbc(
-    spark: SparkSession, url: str, table: str, as_of: datetime, properties: dict | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    as_of: datetime,
+    properties: dict | None = None,
+    readers: int = 8,
 ) -> tuple[DataFrame, Observation]:
-    """The same extract from the source database over JDBC; the filter is pushed down."""
-    source = spark.read.jdbc(url, table, properties=properties or {})
+    """The same extract from the source database over JDBC; the filter is pushed down.
+
+    ``readers`` connections each read a part of the hour; later orders go to the last.
+    """
+    hour = {"lowerBound": f"{as_of - HOUR:%Y-%m-%d %H:%M:%S}", "upperBound": f"{as_of:%Y-%m-%d %H:%M:%S}"}
+    options = {"url": url, "dbtable": table, "partitionColumn": "registered_at", "numPartitions": str(readers)}
+    source = spark.read.format("jdbc").options(**options, **hour, **(properties or {})).load()
     return extract_orders(source, as_of)
 
 

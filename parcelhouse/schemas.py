@@ -102,9 +102,6 @@ class Layout:
 
 
 ORDER_COLUMNS = ("id", "source_address_id", "target_address_id", "extra", "registered_at")
-DELIVERY_COLUMNS = (
-    "pipeline_id", "cost", "estimated_at", "performer_id", "assigned_at", "released_at"
-)
 
 REPLICA_ORDERS = Layout(ORDER_SOURCE, ("id",))
 ODS_ORDERS = Layout(
