@@ -150,8 +150,18 @@ def extract_orders_jdbc(
 def source_order_extract(
     spark: SparkSession, base_dir: str, as_of: datetime = EXTRACT_AS_OF
 ) -> DataFrame:
-    """Orders registered in the last hour before ``as_of``, copied unchanged."""
-    rows, _ = extract_orders(_orders(spark, base_dir), as_of)
+    """Orders registered in the last hour before ``as_of``, copied unchanged.
+
+    The number of rows read goes to the warehouse's run log.
+    """
+    return store_extract(new_warehouse(spark, "extract"), _orders(spark, base_dir), as_of)
+
+
+def store_extract(wh: Warehouse, source: DataFrame, as_of: datetime) -> DataFrame:
+    """Read the extract once, log its row count, and return the rows read."""
+    rows, obs = extract_orders(source, as_of)
+    rows = wh.stage(rows)
+    wh.log_rows("order_extract", obs.get["row_count"])
     return rows
 
 
@@ -177,12 +187,12 @@ def replica_order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_replica(wh: Warehouse, batch: DataFrame, table: str = "replica_orders") -> int:
-    """Apply an upsert batch to the stored replica; returns the number of rows applied."""
+    """Apply an upsert batch to the stored replica; logs and returns the number of rows applied."""
     obs = Observation("applied")
     counted = batch.observe(obs, F.count(F.lit(1)).alias("applied"))
     merged = upsert_overwrite(wh.read(table), counted, ["id"])
     wh.replace(table, merged, REPLICA_ORDERS)
-    return int(obs.get.get("applied", 0))
+    return wh.log_rows("replica_upsert", obs.get.get("applied", 0))
 
 
 REPLICA_ORDER_UPSERT_SQL = """
@@ -210,12 +220,10 @@ def replica_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "replica_changes")
     source = _orders(spark, base_dir)
     changes = read_input(spark, base_dir, "order_changes")
-    wh.replace("replica_orders", source, REPLICA_ORDERS)
-    # The log is applied to the snapshot it was recorded against; applying it again
-    # to the same snapshot gives the same table.
+    replica = wh.replace("replica_orders", source, REPLICA_ORDERS)
     for _ in range(2):
-        wh.replace("replica_orders", apply_changes(source, changes), REPLICA_ORDERS)
-    return wh.read("replica_orders")
+        replica = wh.replace("replica_orders", apply_changes(replica, changes), REPLICA_ORDERS)
+    return replica
 
 
 # Applying the change log, stated in SQL: after the last truncate, the last change per

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import month_key
 from parcelhouse.schemas import INPUTS, Layout
+from parcelhouse.session import run_time
+
+RUN_LOG = "job string, row_count bigint, run_at timestamp"
 
 
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,6 +74,14 @@ class Warehouse:
         """
         return df.checkpoint(eager=True)
 
+    # -- run log ---------------------------------------------------------------------
+
+    def log_rows(self, job: str, row_count: int) -> int:
+        """Record in the table ``run_log`` how many rows a job handled; returns the number."""
+        entry = self.spark.createDataFrame([(job, row_count, run_time())], RUN_LOG)
+        entry.coalesce(1).write.mode("append").saveAsTable(self.name("run_log"))
+        return row_count
+
     # -- keyed tables ----------------------------------------------------------------
 
     def replace(self, table: str, df: DataFrame, layout: Layout) -> DataFrame:
@@ -207,7 +218,7 @@ class Warehouse:
         """Append rows to a keyed table partitioned by a hash bucket of its key."""
         cols = [f.name for f in layout.schema.fields]
         out = rows.select(*cols, key_bucket(layout.key, buckets).alias("bucket"))
-        out = _one_file_per_bucket(out, layout)
+        out = _sorted_in_buckets(out, layout)
         if self.exists(table):
             out.write.insertInto(self.name(table))
         else:
@@ -258,7 +269,7 @@ class Warehouse:
         stored = self.read(table).where(F.col("bucket").isin(list(buckets_touched)))
         kept = stored.join(touched_keys.select(*keys), keys, "left_anti")
         # Everything the overwrite needs is staged: nothing below reads the old files.
-        out = self.stage(_one_file_per_bucket(kept.select(*cols, "bucket").unionByName(up), layout))
+        out = self.stage(_sorted_in_buckets(kept.select(*cols, "bucket").unionByName(up), layout))
         out.write.insertInto(self.name(table), overwrite=True)
         present = {r[0] for r in out.select("bucket").distinct().collect()}
         for b in buckets_touched - present:
@@ -305,10 +316,14 @@ class Warehouse:
         )
 
 
-def _one_file_per_bucket(df: DataFrame, layout: Layout) -> DataFrame:
-    """Each bucket written by one task, sorted by the layout's sort order, so a bucket
-    is one file whose min/max statistics let time-range reads skip row groups."""
-    return df.repartition("bucket").sortWithinPartitions("bucket", *layout.sort_by)
+def _sorted_in_buckets(df: DataFrame, layout: Layout) -> DataFrame:
+    """Rows dealt by ranges of bucket, sort order and key, and sorted in each task.
+
+    A large bucket is written by many tasks, a small one by a single task.  Each file holds
+    a narrow range of the sort order, so time-range reads skip most of them.
+    """
+    order = dict.fromkeys(("bucket", *layout.sort_by, *layout.key))
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def within_hours(df: DataFrame, time_col: str, hours: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 month partitions hold what they should."""
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -142,3 +142,33 @@ def test_backfilled_marts_equal_one_shot_results(spark, odd):
     compare(wh.read("hourly_sales").drop("month"), odd, sales.HOURLY_SALES_SQL)
     compare(wh.read("hourly_events").drop("month"), odd, events.HOURLY_EVENTS_SQL)
     compare(wh.read("daily_sales"), odd, sales.DAILY_SALES_SQL)
+
+
+def test_row_counts_are_logged(spark):
+    wh = new_warehouse(spark, "run_log")
+    hour = datetime(2025, 1, 1, 10, tzinfo=timezone.utc)
+    rows = [(str(i), "a", "b", None, hour + timedelta(minutes=20 * i)) for i in range(5)]
+    source = spark.createDataFrame(rows, orders.REPLICA_ORDERS.schema)
+    extract = orders.store_extract(wh, source, hour + timedelta(hours=1, minutes=20))
+    wh.replace("replica_orders", source.limit(1), orders.REPLICA_ORDERS)
+    orders.upsert_replica(wh, source)
+    logged = {r.job: r.row_count for r in wh.read("run_log").collect()}
+    assert extract.count() == 4
+    assert logged == {"order_extract": 4, "replica_upsert": 5}
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    wh = new_warehouse(spark, "wide_bucket")
+    rows = spark.range(20_000).select(
+        F.col("id").cast("string").alias("id"), F.lit("a").alias("source_address_id"), F.lit("b").alias("target_address_id"),
+        F.lit(None).cast("string").alias("extra"), F.timestamp_seconds("id").alias("registered_at"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.append_keyed("orders", rows, orders.REPLICA_ORDERS, 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = wh.read("orders").groupBy(F.input_file_name()).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    spans = sorted((r.low, r.high) for r in files.collect())
+    assert len(spans) > 1
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
