@@ -2,8 +2,10 @@
 
 One hash of each word shingle fills all bins of a signature; empty bins borrow from bins
 that a second hash picks (optimal densification).  Bands of bins give buckets, and each
-bucket links its members to two centres only, so the candidate pairs grow with the number
-of members.  Candidates are confirmed on their full shingle sets.
+bucket first links its members to two centres only, so these pairs grow with the number of
+members.  Members of a bucket that are still apart are then compared by the rare shingles
+they share: two sets that are similar enough always share one of their rarest.  Candidates
+are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ PERCENT = 80
 BAND_ROWS = 7
 MISS = 0.0005
 FILTER_BITS = 1 << 26
+COMMON_SHINGLES = 1 << 20
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _EMPTY = np.uint64(2**64 - 1)
@@ -115,15 +118,12 @@ def sign_documents(docs: DataFrame, size: int, bands: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(sign, f"key {kind}, n long, digest string, buckets array<bigint>")
 
 
-def candidate_stars(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distinct pairs (a, b) of classes that are a bucket's centre and another member.
+def candidate_stars(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of ids that are a bucket's centre and another member.
 
     One centre is the member with most company over all its buckets: in a family of copies
     that is the text that most others are close to.  The other one is picked by a hash.
     """
-    placed = classes.select("id", F.explode("buckets").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = scratch.keep(placed.join(sizes, "bucket"), "shared")
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
     centres = shared.join(company, "id").groupBy("bucket").agg(
         F.min_by("id", F.struct(-F.col("company"), "id")).alias("dense"), F.min_by("id", F.xxhash64("id", "bucket")).alias("picked")
@@ -132,6 +132,89 @@ def candidate_stars(classes: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.where("id <> centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
 
 
+def members_apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Columns id and component of the members of buckets that span several components.
+
+    Two members alone in a bucket have been compared already.
+    """
+    named = shared.where("size > 2").join(components.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("id", "bucket", F.coalesce("component", "id").alias("component"))
+    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return named.join(split, "bucket").select("id", "component").distinct()
+
+
+def common_shingles(texts: DataFrame, size: int, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that many texts hold, and the rank of each by its number of texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text, size) for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["shingle"])
+
+    counted = texts.select("text").mapInArrow(split, "shingle long").groupBy("shingle").count().where("count > 4")
+    top = counted.orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toArrow()
+    shingles = top.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], (len(shingles) - order).astype(np.int32)
+
+
+def rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text (id, component, text), with their place in it.
+
+    All texts order their shingles alike, the common ones last.  Of two sets that are
+    similar enough, the first shingle they share is among these of both, and ``short`` is
+    true for it in the smaller set.  This holds for any order; rare ones keep groups small.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, size))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks = common.value
+        for batch in batches:
+            picked, sizes, places, shorts, rows = [np.empty(0, np.uint64)], [], [], [], []
+            for row, text in enumerate(batch.column(2).to_pylist()):
+                shingles = shingle_set(text, size)
+                n, rank = len(shingles), np.zeros(len(shingles), np.int32)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                    rank = np.where(known[at] == shingles, ranks[at], 0)
+                count = n + 1 + -n * percent // 100 if n else 0
+                picked.append(shingles[np.argsort(rank, kind="stable")[:count]])
+                sizes += [n] * count
+                places += range(count)
+                shorts += [100 * place + percent * place <= (100 - percent) * n for place in range(count)]
+                rows += [row] * count
+            own = [batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)]
+            rest = [pa.array(np.concatenate(picked).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(places, pa.int64()), pa.array(shorts, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*own, *rest], ["id", "component", "shingle", "n", "place", "short"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "component", "text").mapInArrow(pick, f"id {kind}, component {kind}, shingle long, n long, place long, short boolean")
+
+
+def candidates_apart(texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Distinct pairs (a, b) of texts in different components that can be similar enough.
+
+    Every such pair that is similar enough is among them.  The largest component of a
+    shingle meets only the others, so a large group of copies is not paired with itself.
+    """
+    rare = scratch.keep(rarest_shingles(texts, size, percent), "rare")
+    groups = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("largest"))
+    met = rare.join(groups.where("low <> high"), "shingle").withColumn("main", F.col("component") == F.col("largest"))
+    met = scratch.keep(met.drop("low", "high", "largest"), "met")
+    scratch.drop("rare")
+    sides = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = met.where("short").withColumn("main", F.explode(sides)).alias("s")
+    large = met.alias("l")
+    fits = (
+        (F.col("s.shingle") == F.col("l.shingle"))
+        & (F.col("s.main") == F.col("l.main"))
+        & (F.col("s.component") != F.col("l.component"))
+        & (F.col("s.n") <= F.col("l.n"))
+        & (F.least(F.expr("s.n - s.place"), F.expr("l.n - l.place")) * (100 + percent) >= F.expr("s.n + l.n") * percent)
+    )
+    return small.join(large, fits).select(F.greatest("s.id", "l.id").alias("a"), F.least("s.id", "l.id").alias("b")).distinct()
+
+
 def confirm(size: int, percent: int):
     """A function of two texts: whether their shingle sets are similar enough."""
 
@@ -185,13 +268,21 @@ def group_documents(
     first = signed.where("digest is not null and key is not null").groupBy("digest").agg(F.min("key").alias("id"))
     classes = scratch.keep(first, "classes")
     members = signed.join(classes, "digest").where("key = id").select("id", "buckets")
-    pairs = scratch.keep(candidate_stars(members, scratch), "pairs")
+    placed = members.select("id", F.explode("buckets").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = scratch.keep(placed.join(sizes, "bucket"), "shared")
+    pairs = scratch.keep(candidate_stars(shared), "pairs")
     involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = scratch.keep(rows.where(possible_members(involved)(F.col("key"))), "texts")
     of = lambda side: texts.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
-    links = pairs.join(of("a"), "a").join(of("b"), "b").where(confirm(size, percent)("text_a", "text_b")).select("a", "b")
+    linked = lambda pairs: pairs.join(of("a"), "a").join(of("b"), "b").where(confirm(size, percent)("text_a", "text_b")).select("a", "b")
+    stars = connected_components(linked(pairs), scratch)
+    apart = texts.withColumnRenamed("key", "id").join(members_apart(shared, stars), "id").select("id", "component", "text")
+    apart = scratch.keep(apart, "apart")
+    more = candidates_apart(apart, size, percent, scratch).join(pairs, ["a", "b"], "left_anti")
+    links = linked(scratch.keep(more, "more")).union(stars.select("node", "component"))
     components = connected_components(links, scratch)
-    scratch.drop("shared", "pairs", "texts")
+    scratch.drop("shared", "pairs", "texts", "apart", "met", "more")
     named = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     out = signed.select("key", "n", "digest").join(named, "digest", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))

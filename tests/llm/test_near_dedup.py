@@ -46,6 +46,18 @@ def test_equals_brute_force(make):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == brute(docs, size, percent)
 
 
+def test_pairs_within_a_family_that_shares_a_template(make):
+    rng = random.Random(3)
+    words = lambda n: [f"{rng.randrange(10**9)}" for _ in range(n)]
+    template, docs = words(900), []
+    for pair in range(150):
+        # 0.818 to the others, 0.852 to each other.
+        both = words(20)
+        docs += [(2 * pair + i, " ".join(template + both + words(80))) for i in range(2)]
+    out = N.group_documents(make(docs, "doc_id long, text string"), size=1, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 for i in range(300)}
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(5)
     a = rng.integers(0, 2**63, 900).astype(np.uint64)
