@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.scratch import Scratch
@@ -46,24 +46,41 @@ def tempered_targets(cells: DataFrame, margin: str, power: float = TEMPERING) ->
     return raised.join(raised.agg(F.sum("share").alias("all"))).select(margin, (F.col("share") / F.col("all")).alias("share"))
 
 
+def share_out(rows: DataFrame, out: str, amount: Column, weight: str, most: str, by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the column ``out``: ``amount`` shared out by ``weight``, at most ``most`` each.
+
+    What a row cannot take goes to the others of its group ``by``, so the whole amount is
+    given unless all of them are full.  Rows without weight get nothing.
+    """
+    group = Window.partitionBy(*by)
+    # Rows fill up in the order of most / weight.  Taking any others as full gives a lower level.
+    open_rows = group.orderBy(F.try_divide(most, weight).desc_nulls_first())
+    left = amount - F.sum(most).over(group) + F.sum(most).over(open_rows)
+    levels = rows.withColumn("level", F.try_divide(left, F.sum(weight).over(open_rows)))
+    given = F.coalesce(F.col(weight) * F.max("level").over(group), F.lit(0.0))
+    return levels.withColumn(out, F.least(F.col(most), given)).drop("level")
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
     """``cells`` (margins, tokens) with the column ``fitted``, the tokens to keep.
 
-    Each round scales the cells to the target of every margin.  A cell never gets more
-    than it has, so a value short of its target gives all, and the others make up for it.
+    Each round scales the cells to the target of every margin.  A value short of its
+    target gives all it has, and the others make up for it; so do the cells of a value.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    goals = {m: scratch.keep(t.select(m, (F.col("share") * total * keep_share).alias("goal")), f"target-{m}") for m, t in targets.items()}
-    fitted = scratch.keep(cells.withColumn("fitted", F.col("tokens") * keep_share), "fitted-0")
+    fitted = cells.withColumn("fitted", F.col("tokens") * keep_share)
+    for margin, target in targets.items():
+        held = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("held"))
+        shares = held.join(target, F.col("value").eqNullSafe(F.col(margin))).select("value", "held", "share")
+        goals = share_out(shares, f"goal_{margin}", F.lit(total * keep_share), "share", "held").drop("held", "share")
+        fitted = fitted.join(goals, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
+    fitted = scratch.keep(fitted, "fitted-0")
     for n in range(1, rounds + 1):
-        for margin, goal in goals.items():
-            now = fitted.groupBy(margin).agg(F.sum("fitted").alias("now")).withColumnRenamed(margin, "value")
-            factor = now.join(goal, F.col("value").eqNullSafe(F.col(margin))).select("value", (F.col("goal") / F.col("now")).alias("factor"))
-            scaled = fitted.join(factor, F.col(margin).eqNullSafe(F.col("value")))
-            fitted = scaled.withColumn("fitted", F.least("tokens", F.col("fitted") * F.col("factor"))).drop("value", "factor")
+        for margin in targets:
+            fitted = share_out(fitted, "fitted", F.col(f"goal_{margin}"), "fitted", "tokens", [margin])
         fitted = scratch.keep(fitted, f"fitted-{n}")
         scratch.drop(f"fitted-{n - 1}")
-    return fitted
+    return fitted.select(*cells.columns, "fitted")
 
 
 def mix_documents(

@@ -31,6 +31,15 @@ def test_documents_follow_the_targets(make):
     assert sorted(r.doc_id for r in mixed.where("mix.kept").collect()) == sorted(r.doc_id for r in kept)
 
 
+def test_topics_short_of_their_target_leave_the_kept_share_whole(make):
+    texts = ["word " * 300, "word " * 300, "a short note", "12 | 34 ; " * 40]
+    rows = [(i, texts[i % 4], f"s{i % 3}", "en" if i % 5 else "de") for i in range(1200)]
+    out = M.mix_documents(make(rows, SCHEMA)).collect()
+    assert {r.mix.topic for r in out} == {"prose", "notes", "records"}
+    kept = sum(r.mix.tokens * r.mix.probability for r in out) / sum(r.mix.tokens for r in out)
+    assert abs(kept - 0.8) < 0.001
+
+
 def test_odd_rows(make):
     rows = [(1, None, None, None), (1, "", "a", "en"), (None, "1 2 3 | 4 " * 40, "", ""), (2, "x" * 5000, "a", "en")]
     docs = make([(*r, "m") for r in rows], SCHEMA + ", mix string")
