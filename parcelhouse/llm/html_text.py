@@ -1,6 +1,6 @@
 """Main text of web pages, found by consensus among the pages of each host.
 
-Every page votes for the container that holds most of its running text.  Votes are cast
+Every page votes for the lowest container that holds nearly all of its running text.  Votes are cast
 for generalised paths (tags with their classes, digits replaced), counted per host, and
 each page is then read again at the path that won on its host.
 """
@@ -21,6 +21,8 @@ from parcelhouse.llm.scratch import small_batches
 from parcelhouse.sources.tables import read_input
 
 HOST_SPREAD = 64
+NEARLY_ALL = 0.95
+SENTENCE_WORDS = 5
 
 # A comment, an element whose content is not markup, a tag, or another declaration.
 TOKEN = re.compile(
@@ -43,7 +45,7 @@ CLOSES = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}) for
 
 OUTSIDE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
 OUTSIDE_ROLES = frozenset("navigation banner complementary contentinfo search form alert dialog menu toolbar".split())
-# Words in a class or id that mark page parts other than the article.
+# Words in a class or id that mark page parts other than the article, or a wrapper around both.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored comment comments disqus replies "
     "respond sidebar nav navbar navigation menu breadcrumb breadcrumbs footer masthead notice cookie cookies consent gdpr "
@@ -62,20 +64,49 @@ def _outside(tag: str, attributes: dict[str, str], path: str) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role", "").lower() in OUTSIDE_ROLES:
-        return True
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role", "").lower() in OUTSIDE_ROLES
+
+
+def _marked(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether the class or id of an element names a part other than the article."""
+    if not attributes or tag in ("html", "body"):
+        return False
     words = CLASS_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return not OUTSIDE_WORDS.isdisjoint(w.lower() for w in words)
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str]]:
+def text_blocks(page: str) -> list[tuple[str, str]]:
     """The blocks of running text in page order, each with the path of its container.
 
-    Parts outside the article are skipped.  A block ends at every block-level tag; inside
-    it, character references are decoded and white space becomes single spaces.
+    Parts outside the article are skipped.  An element whose class or id names such a part
+    is read all the same when it holds most of the page's text, as a wrapper does.  A block
+    ends at every block-level tag; inside it, character references are decoded and white
+    space becomes single spaces.
+    """
+    held: Counter[int] = Counter()
+    around: dict[int, int] = {}
+    blocks = list(_blocks(page, set(), held, around))
+    if held:
+        mark, size = max(held.items(), key=lambda item: item[1])
+        seen = sum(len(text) for _, text in blocks)
+        if 2 * size > seen + held.total() or size > 4 * seen:
+            wrappers = set()
+            while mark:
+                wrappers.add(mark)
+                mark = around[mark]
+            return list(_blocks(page, wrappers, Counter(), {}))
+    return blocks
+
+
+def _blocks(page: str, wrappers: set[int], held: Counter[int], around: dict[int, int]) -> Iterator[tuple[str, str]]:
+    """The blocks outside skipped elements.
+
+    Elements skipped for their class or id are numbered by the end of their tag; those in
+    ``wrappers`` are read.  ``held`` counts their own text without links, and ``around``
+    gives the next such element above, or 0.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path, and whether it is skipped
-    path, skipped, parts, end = "", False, [], 0
+    stack: list[tuple[str, str, int]] = []  # tag, path, and what skips it: 0 for nothing, -1 for good, or a number
+    path, skipped, parts, end, link = "", 0, [], 0, False
 
     def block() -> Iterator[tuple[str, str]]:
         text = " ".join(entities.unescape("".join(parts)).split())
@@ -84,10 +115,15 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
             yield path, text
 
     for token in TOKEN.finditer(page):
-        if not skipped and token.start() > end:
-            parts.append(page[end : token.start()])
+        if token.start() > end:
+            if not skipped:
+                parts.append(page[end : token.start()])
+            elif skipped > 0 and not link:
+                held[skipped] += len(page[end : token.start()].strip())
         end = token.end()
         tag = (token[3] or "").lower()
+        if tag == "a":
+            link = not token[2]
         if not tag:
             continue
         if tag in BREAKS:
@@ -108,35 +144,49 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
                         break
                     if stack[i][0] in CONTAINERS or stack[i][0] in ("ul", "ol", "dl", "table"):
                         break
-            _, path, skipped = stack[-1] if stack else ("", "", False)
+            _, path, skipped = stack[-1] if stack else ("", "", 0)
             attributes = _attributes(token[4])
-            outside = skipped or _outside(tag, attributes, path)
+            outside = skipped
+            if skipped >= 0 and _outside(tag, attributes, path):
+                outside = -1
+            elif skipped >= 0 and _marked(tag, attributes):
+                around[end] = skipped
+                outside = 0 if end in wrappers else end
             if tag in BREAKS or outside:
                 if tag in CONTAINERS:
                     name = ".".join([tag, *attributes.get("class", "").lower().split()])
                     path = f"{path}/{re.sub(r'[0-9]+', '#', name)}"
                 stack.append((tag, path, outside))
-        _, path, skipped = stack[-1] if stack else ("", "", False)
+        _, path, skipped = stack[-1] if stack else ("", "", 0)
     if not skipped:
         parts.append(page[end:])
     yield from block()
 
 
 def best_container(blocks: list[tuple[str, str]]) -> str | None:
-    """The path that holds most running text.
+    """The path of the lowest container that holds nearly all running text.
 
-    A block counts for its container and half for the one above; inside an article or
-    main element it counts for that element alone.  Ties go to the smaller path.
+    Running text is blocks of several words, or all blocks where there are none.  When
+    articles and main elements hold more than any other container, only they count, each
+    as a whole.
     """
-    score: Counter[str] = Counter()
-    for path, text in blocks:
+    running = [(p, t) for p, t in blocks if t.count(" ") >= SENTENCE_WORDS - 1] or blocks
+    articles: Counter[str] = Counter()
+    others: Counter[str] = Counter()
+    for path, text in running:
         whole = re.match(r".*?/(?:article|main)\b[^/]*", path)
         if whole:
-            score[whole[0]] += len(text)
+            articles[whole[0]] += len(text)
         else:
-            score[path] += len(text)
-            score[path.rpartition("/")[0] or path] += len(text) / 2
-    return min(score, key=lambda p: (-score[p], p), default=None)
+            others[path] += len(text)
+    own = articles if articles.total() >= max(others.values(), default=0) else articles + others
+    within: Counter[str] = Counter()
+    for path, size in own.items():
+        while path:
+            within[path] += size
+            path = path.rpartition("/")[0]
+    enough = [p for p, size in within.items() if size >= NEARLY_ALL * own.total()]
+    return max(enough, key=len, default="" if own else None)
 
 
 def host_of(url: Column) -> Column:
@@ -148,7 +198,7 @@ def host_of(url: Column) -> Column:
 @F.arrow_udf(StringType())
 def vote(pages: pa.Array) -> pa.Array:
     """The path each page votes for."""
-    return pa.array([best_container(list(text_blocks(p or ""))) for p in pages.to_pylist()], pa.string())
+    return pa.array([best_container(text_blocks(p or "")) for p in pages.to_pylist()], pa.string())
 
 
 @F.arrow_udf(StringType())
@@ -156,7 +206,7 @@ def extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
     """The blocks below the given path, or below the page's own best path if it has none."""
     out = []
     for page, path in zip(pages.to_pylist(), paths.to_pylist()):
-        blocks = list(text_blocks(page or ""))
+        blocks = text_blocks(page or "")
         inside = lambda root: [t for p, t in blocks if root is not None and (p == root or p.startswith(f"{root}/"))]
         out.append("\n".join(inside(path) or inside(best_container(blocks))))
     return pa.array(out, pa.string())

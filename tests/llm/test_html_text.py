@@ -33,6 +33,27 @@ def test_host_consensus_beats_a_long_aside(make):
     assert texts(make, rows)[9] == "Short"
 
 
+def test_text_side_by_side_stays_whole(make):
+    page = "<body><div class=top>Our site</div><div class=content><div class=intro><p>%s</div><div class=text><p>%s</div></div><div class=end>All rights</div>"
+    intro, text = "The opening lines of the article say this.", "The longer rest of it follows in a box of its own. " * 5
+    got = texts(make, [(i, "http://s.example/", page % (intro, text)) for i in range(2)])
+    assert got[0] == got[1] == f"{intro}\n{text.strip()}"
+
+
+def test_wrappers_named_after_other_parts(make):
+    text = "An article with a number of words that fill the page. " * 4
+    side = "<div class=sidebar><p>Read this other thing as well.</div>"
+    rows = [
+        (1, "http://a.example/", f'<body><div class="content has-sidebar"><h1>Title</h1><p>{text}</p>{side}</div>'),
+        (2, "http://b.example/", f'<body><article class="post comments-open"><h1>Title</h1><p>{text}</p></article>{side}'),
+        (3, "http://c.example/", f'<body><div class="has-sidebar"><h1>Title</h1><article class="comments-open"><p>{text}</p></article></div>{side}'),
+        (4, "http://d.example/", '<body><div class="menu"><a href="/a">Home of this page</a> <a href="/b">About</a></div>'),
+    ]
+    got = texts(make, rows)
+    assert got[1] == got[2] == f"Title\n{text.strip()}"
+    assert got[3] == text.strip() and got[4] == ""
+
+
 def test_odd_pages(make):
     broken = '<p>a < b <a href="x>y</p><div ' + "<a href='" * 2000
     rows = [(1, "http://a.example", None), (2, "", ""), (3, "u", "plain  text"), (4, None, "<p></p>"), (5, None, broken), (6, "http://a.example", "</div></p>z<p"), (7, None, "<p>" + "w " * 300_000)]
