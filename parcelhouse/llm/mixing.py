@@ -71,7 +71,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scr
     fitted = cells.withColumn("fitted", F.col("tokens") * keep_share)
     for margin, target in targets.items():
         held = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("held"))
-        shares = held.join(target, F.col("value").eqNullSafe(F.col(margin))).select("value", "held", "share")
+        shares = held.join(target, F.col("value").eqNullSafe(F.col(margin)), "left").select("value", "held", F.coalesce("share", F.lit(0.0)).alias("share"))
         goals = share_out(shares, f"goal_{margin}", F.lit(total * keep_share), "share", "held").drop("held", "share")
         fitted = fitted.join(goals, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
     fitted = scratch.keep(fitted, "fitted-0")
@@ -94,8 +94,8 @@ def mix_documents(
     """``docs`` with the struct ``mix``: topic, tokens, probability, and whether it is kept.
 
     ``targets`` gives, per margin (the named columns and "topic"), a table of its values
-    and their share; by default shares are tempered.  Null is a value like any other.  The
-    choice depends on the key and text alone, so a rerun keeps the same documents.
+    and their share; by default shares are tempered.  Null is a value like any other.  Of
+    values without a target nothing is kept.  The choice depends on the key and text alone, so a rerun keeps the same documents.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     own = {m: F.col(m).cast("string").alias(m) for m in margins}

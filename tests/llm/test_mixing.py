@@ -40,6 +40,14 @@ def test_topics_short_of_their_target_leave_the_kept_share_whole(make):
     assert abs(kept - 0.8) < 0.001
 
 
+def test_values_without_a_target_are_not_kept(make):
+    docs = make([(i, "word " * 60, "ab"[i % 2], "en") for i in range(40)], SCHEMA)
+    targets = {"source": make([("a", 1.0)], "source string, share double")}
+    out = M.mix_documents(docs, targets=targets, keep_share=0.5).collect()
+    assert len(out) == 40
+    assert all(r.mix.kept == (r.source == "a") and r.mix.probability == (r.source == "a") for r in out)
+
+
 def test_odd_rows(make):
     rows = [(1, None, None, None), (1, "", "a", "en"), (None, "1 2 3 | 4 " * 40, "", ""), (2, "x" * 5000, "a", "en")]
     docs = make([(*r, "m") for r in rows], SCHEMA + ", mix string")
