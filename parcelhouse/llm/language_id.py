@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.scratch import small_batches
@@ -99,15 +99,19 @@ class PieceModel:
         return np.add.reduceat(out, starts, axis=0)
 
     def fit(self, words: list[bytes], counts: np.ndarray, rounds: int = 4, smoothing: float = 0.05) -> None:
-        """Expectation maximisation from the counts of words (rows) per language (columns)."""
-        words = [w[:MAX_WORD] for w in words]
+        """Expectation maximisation from the counts of words (rows) per language (columns).
+
+        Long words are cut up first, as they are for scoring.
+        """
+        rows = np.repeat(np.arange(len(words)), [-(-len(w) // MAX_WORD) for w in words])
+        words = [w[i : i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
         size = np.array([len(w) for w in words])
         for _ in range(rounds):
             expected = np.full(self.probability.shape, smoothing)
             for own in np.array_split(np.argsort(size, kind="stable"), len(words) // 20_000 + 1):
                 spans, ahead = self._forward([words[i] for i in own])
                 behind = np.zeros_like(ahead)
-                behind[size[own], np.arange(len(own))] = counts[own] / ahead[size[own], np.arange(len(own))]
+                behind[size[own], np.arange(len(own))] = counts[rows[own]] / ahead[size[own], np.arange(len(own))]
                 for start, end, piece in reversed(spans):
                     used = self.probability[piece] * behind[end]
                     behind[start] += used
@@ -178,9 +182,10 @@ def fit_languages(
     """Learn from a sample of about ``docs`` texts per language, chosen by a hash of the key.
 
     The most frequent ``MAX_LANGUAGES`` labels are learned.  The driver holds at most
-    ``max_words`` counted words, the most frequent ones.  Rows
-    without a text or language are passed over.  ``vocabulary`` is a rank file; by default
-    one in the folder that TOKENIZER_DIR names.
+    ``max_words`` counted words, the most frequent ones of each language; all languages
+    have an equal share, and what one does not need goes to the others.  Rows without
+    a text or language are passed over.  ``vocabulary`` is a rank file; by default one in
+    the folder that TOKENIZER_DIR names.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna(subset=["text", "lang"])
     share = rows.groupBy("lang").agg((F.lit(float(docs)) / F.count("*")).alias("share")).orderBy("share", "lang").limit(MAX_LANGUAGES)
@@ -195,7 +200,8 @@ def fit_languages(
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64()))], ["lang", "word", "n"])
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "lang", "word").limit(max_words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counted.withColumn("place", place).orderBy("place", "lang").limit(max_words).collect()
     languages, words = sorted({r.lang for r in top}), sorted({bytes(r.word) for r in top})
     model = PieceModel(load_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), languages)
     if words:

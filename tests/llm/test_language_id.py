@@ -40,6 +40,20 @@ def test_fitting_raises_the_likelihood():
     assert before < middle < (model.word_scores(words) * counts).sum()
 
 
+def test_fitting_reads_long_words_to_their_end():
+    model = small_model()
+    model.fit([b"a" * L.MAX_WORD + b"b" * L.MAX_WORD], np.array([[1.0, 1.0]]))
+    b = [int(k) for k in model.keys].index(L._packed(b"b"))
+    assert (model.probability[b] > 0.3).all()
+
+
+def test_every_language_has_its_share_of_the_words(make):
+    common = " ".join(f"{a}{b}" for a in "abcdef" for b in "ghijkl")
+    rows = [(i, common, "en") for i in range(20)] + [(20 + i, "\u0e01" * (9 + i), "th") for i in range(5)]
+    model = L.fit_languages(make(rows, "doc_id long, text string, lang string"), max_words=20)
+    assert model.languages == ["en", "th"]
+
+
 def test_held_out_accuracy(spark, sf001):
     out = L.document_languages(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
