@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm import decontamination, language_id, mixing, near_dedup, sharding
-from parcelhouse.llm.scratch import Scratch
+from parcelhouse.llm.scratch import Scratch, once
 from parcelhouse.sources.tables import read_input
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -19,7 +19,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without a language, and label the others with the one found."""
     model = language_id.fit_languages(docs)
-    found = docs.withColumn("lang", language_id.identify(docs, model))
+    found = docs.withColumn("lang", once(language_id.identify(docs, model)))
     known = found.where((F.col("lang.lang") != language_id.UNDETERMINED) & (F.col("lang.score") >= MIN_LANGUAGE_SCORE))
     return known.withColumn("lang", F.col("lang.lang"))
 
@@ -37,7 +37,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their target weights."""
-    return mixing.mix_documents(docs).where("mix.kept").select(docs.columns)
+    return mixing.sample_documents(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelhouse.llm.scratch import small_batches
+from parcelhouse.llm.scratch import once, small_batches
 from parcelhouse.sources.tables import read_input
 
 WINDOW = 10
@@ -210,7 +210,8 @@ def find_benchmark_words(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` with the column ``hits``: its words, the runs of words [first, last) that
-    windows of benchmark items cover, and the ids of those items, sorted.
+    windows of benchmark items cover, and the ids of those items, sorted.  It replaces a column
+    of that name.
 
     A null or empty text has no words; so has an item, which then never matches.  An item
     without an id marks words but is not named.
@@ -220,7 +221,7 @@ def find_benchmark_words(
     out = docs.withColumn("hits", F.lit(None).cast(HITS))
     for items in item_blocks(benchmark, item, item_text, block_bytes):
         shared = spark.sparkContext.broadcast(WindowAutomaton(items, window))
-        out = out.withColumn("hits", scanner(shared)(F.col(text), F.col("hits")))
+        out = out.withColumn("hits", once(scanner(shared)(F.col(text), F.col("hits"))))
     return out
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelhouse.llm.scratch import small_batches
+from parcelhouse.llm.scratch import once, small_batches
 from parcelhouse.sources.tables import read_input
 
 HOST_SPREAD = 64
@@ -32,7 +32,9 @@ TOKEN = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+# Attributes that count; values are matched whole, so that words inside them are not taken for names.
+KNOWN_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 CONTAINERS = frozenset("body article main section div td th center".split())
 BREAKS = CONTAINERS | frozenset(
@@ -43,7 +45,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Tags whose start ends an open one of the same group.
 CLOSES = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}) for t in g}
 
-OUTSIDE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
+OUTSIDE_TAGS = frozenset("head nav footer aside button dialog menu".split())
 OUTSIDE_ROLES = frozenset("navigation banner complementary contentinfo search form alert dialog menu toolbar".split())
 # Words in a class or id that mark page parts other than the article, or a wrapper around both.
 OUTSIDE_WORDS = frozenset(
@@ -55,7 +57,7 @@ CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if text else {}
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)} if KNOWN_ATTRIBUTE.search(text) else {}
 
 
 def _outside(tag: str, attributes: dict[str, str], path: str) -> bool:
@@ -68,7 +70,9 @@ def _outside(tag: str, attributes: dict[str, str], path: str) -> bool:
 
 
 def _marked(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether the class or id of an element names a part other than the article."""
+    """Whether an element is a form, or its class or id names a part other than the article."""
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body"):
         return False
     words = CLASS_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
@@ -78,8 +82,8 @@ def _marked(tag: str, attributes: dict[str, str]) -> bool:
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """The blocks of running text in page order, each with the path of its container.
 
-    Parts outside the article are skipped.  An element whose class or id names such a part
-    is read all the same when it holds most of the page's text, as a wrapper does.  A block
+    Parts outside the article are skipped.  A form, or an element whose class or id names such
+    a part, is read all the same when it holds most of the page's text, as a wrapper does.  A block
     ends at every block-level tag; inside it, character references are decoded and white
     space becomes single spaces.
     """
@@ -101,7 +105,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
 def _blocks(page: str, wrappers: set[int], held: Counter[int], around: dict[int, int]) -> Iterator[tuple[str, str]]:
     """The blocks outside skipped elements.
 
-    Elements skipped for their class or id are numbered by the end of their tag; those in
+    Forms and elements skipped for their class or id are numbered by the end of their tag; those in
     ``wrappers`` are read.  ``held`` counts their own text without links, and ``around``
     gives the next such element above, or 0.
     """
@@ -214,7 +218,7 @@ def extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Per host, the path with most votes; ties go to the smaller path."""
-    votes = pages.select(host_of(F.col(url)).alias("host"), vote(html).alias("path")).dropna()
+    votes = pages.select(host_of(F.col(url)).alias("host"), once(vote(html)).alias("path")).dropna()
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("n"))
     return counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("path"))
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.scratch import small_batches
+from parcelhouse.llm.words import remember
 from parcelhouse.sources.tables import read_input
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -33,7 +33,6 @@ MAX_PIECE = 8
 MAX_WORD = 24
 CACHED_WORDS = 250_000
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def words_of(text: str) -> list[bytes]:
@@ -140,7 +139,7 @@ class TextScorer:
         """The likeliest language of each text and its probability among the languages."""
         names, sure = [], []
         for text in texts:
-            words = words_of(text) if text and LETTER.search(text) else []
+            words = words_of(text) if text and any(map(str.isalpha, text)) else []
             if not words or not self.model.languages:
                 names.append(UNDETERMINED)
                 sure.append(0.0)
@@ -213,19 +212,13 @@ def fit_languages(
     return model
 
 
-_SCORERS: dict[str, TextScorer] = {}
-
-
 def predictor(shared: Broadcast):
     """A function of texts that gives a struct of lang and score."""
     token = uuid.uuid4().hex
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        if token not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[token] = TextScorer(shared.value)
-        names, sure = _SCORERS[token](texts.to_pylist())
+        names, sure = remember(token, lambda: TextScorer(shared.value))(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())], ["lang", "score"])
 
     return predict

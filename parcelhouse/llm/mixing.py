@@ -83,7 +83,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scr
     return fitted.select(*cells.columns, "fitted")
 
 
-def mix_documents(
+def _mixed(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
@@ -91,12 +91,7 @@ def mix_documents(
     targets: dict[str, DataFrame] | None = None,
     keep_share: float = KEEP_SHARE,
 ) -> DataFrame:
-    """``docs`` with the struct ``mix``: topic, tokens, probability, and whether it is kept.
-
-    ``targets`` gives, per margin (the named columns and "topic"), a table of its values
-    and their share; by default shares are tempered.  Null is a value like any other.  Of
-    values without a target nothing is kept.  The choice depends on the key and text alone, so a rerun keeps the same documents.
-    """
+    """The rows of ``docs`` as the struct ``row``, and ``mix`` as :func:`mix_documents` gives it."""
     scratch = Scratch(docs.sparkSession, "mix")
     own = {m: F.col(m).cast("string").alias(m) for m in margins}
     measured = docs.select(*own.values(), topic_of(F.col(text)).alias("topic"), count_tokens(F.col(text)).alias("tokens"))
@@ -108,7 +103,24 @@ def mix_documents(
     rows = rows.withColumn("cell", F.xxhash64(*[F.coalesce(F.concat(F.lit("="), m), F.lit("")) for m in names]))
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / float(1 << 40)
     mix = F.struct("topic", count_tokens(F.col("text")).alias("tokens"), "probability", (draw < F.col("probability")).alias("kept"))
-    return rows.join(odds, "cell").select("row", mix.alias("mix")).select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "mix"], "mix")
+    return rows.join(odds, "cell").select("row", mix.alias("mix"))
+
+
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with the struct ``mix``: topic, tokens, probability, and whether it is kept.
+
+    It replaces a column of that name.  Options: ``key``, ``text``, ``margins`` (columns),
+    ``keep_share``, and ``targets``, which gives per margin (the named columns and "topic") a
+    table of its values and their share; by default shares are tempered.  Null is a value like
+    any other.  Of values without a target nothing is kept.  The choice depends on the key and
+    text alone, so a rerun keeps the same documents.
+    """
+    return _mixed(docs, **options).select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "mix"], "mix")
+
+
+def sample_documents(docs: DataFrame, **options) -> DataFrame:
+    """The documents that :func:`mix_documents` keeps, with all their own columns."""
+    return _mixed(docs, **options).where("mix.kept").select("row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.components import connected_components
 from parcelhouse.llm.scratch import Scratch
+from parcelhouse.llm.words import hash_words, mix
 from parcelhouse.sources.tables import read_input
 
 SHINGLE = 5
@@ -31,30 +32,10 @@ MISS = 0.0005
 FILTER_BITS = 1 << 26
 COMMON_SHINGLES = 1 << 20
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit integers."""
-    x = (x ^ x >> np.uint64(33)) * _B
-    x = (x ^ x >> np.uint64(29)) * _A
-    return x ^ x >> np.uint64(32)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered for the next texts."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 150_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of ``size`` words.
 
@@ -62,11 +43,11 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     one shingle; one without words has none.
     """
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = hash_words(words)
     count = max(len(words) - size + 1, min(len(words), 1))
     out = np.zeros(count, np.uint64)
     for i in range(min(size, len(words))):
-        out = _mix(out + hashes[i : i + count] + _A)
+        out = mix(out + hashes[i : i + count] + _STEP)
     return np.unique(out)
 
 
@@ -77,7 +58,7 @@ def bands_for(percent: int, rows: int = BAND_ROWS, miss: float = MISS) -> int:
 
 def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     """The smallest hash of each bin; an empty bin takes that of a bin picked by hash."""
-    mixed = _mix(shingles)
+    mixed = mix(shingles)
     at = (mixed % np.uint64(bins)).astype(np.int64)
     out = np.full(bins, _EMPTY)
     np.minimum.at(out, at, mixed)
@@ -85,7 +66,7 @@ def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     full[at] = True
     todo, attempt = np.flatnonzero(~full), 1
     while len(todo):
-        pick = (_mix(todo.astype(np.uint64) + np.uint64(attempt << 32)) % np.uint64(bins)).astype(np.int64)
+        pick = (mix(todo.astype(np.uint64) + np.uint64(attempt << 32)) % np.uint64(bins)).astype(np.int64)
         found = full[pick]
         out[todo[found]] = out[pick[found]]
         todo, attempt = todo[~found], attempt + 1
@@ -96,7 +77,7 @@ def sign_documents(docs: DataFrame, size: int, bands: int) -> DataFrame:
     """Per document, its number of shingles, a 128-bit digest of the set, and its buckets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.arange(1, 2 * BAND_ROWS, 2, dtype=np.uint64) * _A
+        weights = np.arange(1, 2 * BAND_ROWS, 2, dtype=np.uint64) * _STEP
         salt = np.arange(bands, dtype=np.uint64)
         for batch in batches:
             counts, digests, buckets = [], [], []
@@ -106,7 +87,7 @@ def sign_documents(docs: DataFrame, size: int, bands: int) -> DataFrame:
                 digests.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None)
                 if len(shingles):
                     bins = signature(shingles, bands * BAND_ROWS).reshape(bands, BAND_ROWS)
-                    buckets.append(_mix((_mix(bins) * weights).sum(axis=1) + salt).view(np.int64))
+                    buckets.append(mix((mix(bins) * weights).sum(axis=1) + salt).view(np.int64))
                 else:
                     buckets.append(None)
             yield pa.RecordBatch.from_arrays(

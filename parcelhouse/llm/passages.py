@@ -15,42 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from parcelhouse.llm.near_dedup import possible_members
 from parcelhouse.llm.scratch import Scratch
+from parcelhouse.llm.words import hash_words, mix
 from parcelhouse.sources.tables import read_input
 
 WINDOW = 50
 CENTRE = 10
 SLICE = 1 << 18
 PIECE = 1 << 20
-CACHED_WORDS = 150_000
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return x ^ x >> np.uint64(32)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered for the next texts."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def _pieces(text: bytes) -> Iterator[bytes]:
     """A text in pieces of bounded size, cut at white space where there is any."""
     start = 0
@@ -66,8 +47,7 @@ def _pieces(text: bytes) -> Iterator[bytes]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each word; words are separated by ASCII white space."""
-    found = [np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)) for p in _pieces((text or "").encode()) if (words := p.split())]
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return np.concatenate([hash_words(piece.split()) for piece in _pieces((text or "").encode())])
 
 
 def _powers(base: int) -> np.ndarray:
@@ -82,7 +62,7 @@ _POWER, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 def _hashed(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of the stretches of words from ``first`` up to ``last``."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _POWER[: len(words)], dtype=np.uint64)])
-    return _mix((sums[last] - sums[first]) * _INVERSE[first] + (last - first).astype(np.uint64))
+    return mix((sums[last] - sums[first]) * _INVERSE[first] + (last - first).astype(np.uint64))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -115,7 +95,7 @@ def blocks_of(words: np.ndarray) -> Iterator[Blocks]:
         part = words[start : start + SLICE + WINDOW - 1]
         at = np.arange(len(part) - CENTRE + 1)
         centres = _hashed(part, at, at + CENTRE)
-        chosen = _smallest(_mix(centres), WINDOW - CENTRE + 1)
+        chosen = _smallest(mix(centres), WINDOW - CENTRE + 1)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], len(chosen)) - 1
         yield Blocks(centres[chosen[first]], _hashed(part, first, last + WINDOW), first + start, last + start)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelhouse.session import shared_dir
 
@@ -17,6 +18,14 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
+def once(result: Column) -> Column:
+    """``result`` as a column that a later filter reads instead of computing it again.
+
+    Spark copies an expression into filters on it, and so runs a Python function twice.
+    """
+    return F.explode(F.array(result))
+
+
 class Scratch:
     """A new folder below the session's shared folder, for the tables of one job.
 

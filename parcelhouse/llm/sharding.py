@@ -39,19 +39,20 @@ def place_slots(loads: Mapping[int, int], shards: int, current: Mapping[int, int
     """Map every slot of ``loads`` (bytes per slot) to one of ``shards`` shards.
 
     Slots that ``current`` places stay there; new ones go, largest first, to the lightest
-    shard.  Then single slots move from the heaviest shard to the lightest one for as
+    shard, or of equally light ones to that with the fewest slots.  Then single slots move from the heaviest shard to the lightest one for as
     long as a move narrows the gap between the two.
     """
     placed = {s: d for s, d in (current or {}).items() if s in loads and d < shards}
     held: list[dict[int, int]] = [{} for _ in range(shards)]
     for slot, shard in placed.items():
         held[shard][slot] = loads[slot]
-    queue = [(sum(h.values()), shard) for shard, h in enumerate(held)]
+    queue = [(sum(h.values()), len(h), shard) for shard, h in enumerate(held)]
     heapq.heapify(queue)
     for slot in sorted(loads.keys() - placed.keys(), key=lambda s: (-loads[s], s)):
-        total, shard = heapq.heappop(queue)
+        total, count, shard = heapq.heappop(queue)
         held[shard][slot] = loads[slot]
-        heapq.heappush(queue, (total + loads[slot], shard))
+        # Empty slots weigh a little, so that records still to come find them spread out.
+        heapq.heappush(queue, (total + max(loads[slot], 1), count + 1, shard))
     totals = [sum(h.values()) for h in held]
     while True:
         high, low = max(range(shards), key=totals.__getitem__), min(range(shards), key=totals.__getitem__)
@@ -67,32 +68,42 @@ def place_slots(loads: Mapping[int, int], shards: int, current: Mapping[int, int
 
 
 class SlotMap:
-    """The slot-to-shard map, kept as a Parquet table with a row per version and slot."""
+    """The slot-to-shard map, kept as a Parquet table with a row per version and slot.
+
+    Every slot is mapped, also those that no record has met yet.  A map that is opened again
+    goes on from its latest version.
+    """
 
     SCHEMA = "version int, slot int, shard int, rows long, bytes long, first_row long"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.version = spark, path, 0
+    def __init__(self, spark: SparkSession, path: str, slots: int = SLOTS):
+        self.spark, self.path, self.slots = spark, path, slots
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        stored = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+        self.version = stored and self._rows().agg(F.max("version")).first()[0] or 0
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
     def read(self, version: int | None = None) -> DataFrame:
         """One version of the map, by default the latest."""
-        rows = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        return rows.where(F.col("version") == (version or self.version)).drop("version")
+        return self._rows().where(F.col("version") == (version or self.version)).drop("version")
 
     def rebalance(self, records: DataFrame, shards: int = SHARDS) -> DataFrame:
         """Measure ``records`` (columns slot, size) and store the next version of the map.
 
+        Slots stay where the last version has them, unless moving them evens out the shards.
         The driver holds one row per slot, whatever the number of records.
         """
-        measured = records.groupBy("slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
+        measured = {r.slot: r for r in records.groupBy("slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()}
         current = {r.slot: r.shard for r in self.read().collect()} if self.version else None
-        placed = place_slots({r.slot: r.bytes for r in measured}, shards, current)
+        placed = place_slots({s: measured[s].bytes if s in measured else 0 for s in range(self.slots)}, shards, current)
         self.version += 1
         ends, out = [0] * shards, []
-        for r in sorted(measured, key=lambda r: r.slot):
-            shard = placed[r.slot]
-            out.append((self.version, r.slot, shard, r.rows, r.bytes, ends[shard]))
-            ends[shard] += r.rows
+        for slot, shard in sorted(placed.items()):
+            rows, size = (measured[slot].rows, measured[slot].bytes) if slot in measured else (0, 0)
+            out.append((self.version, slot, shard, rows, size, ends[shard]))
+            ends[shard] += rows
         self.spark.createDataFrame(out, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         return self.read()
 

@@ -54,6 +54,15 @@ def test_wrappers_named_after_other_parts(make):
     assert got[3] == text.strip() and got[4] == ""
 
 
+def test_words_inside_attribute_values_hide_nothing(make):
+    text = "An article with a number of words that fill the page."
+    tags = ['div style="overflow:hidden"', 'article title="The hidden valley"', 'article data-role="dialog"', 'div data-x=\'id="menu"\'', "form action=/save"]
+    got = texts(make, [(i, None, f"<body><{tag}><p>{text}</p></{tag.split()[0]}></body>") for i, tag in enumerate(tags)])
+    assert got == dict.fromkeys(range(len(tags)), text)
+    hidden = f"<body><p>{text}</p><div hidden><p>{text}</div><div class=x HIDDEN=''><p>{text}</div></body>"
+    assert texts(make, [(1, None, hidden)])[1] == text
+
+
 def test_odd_pages(make):
     broken = '<p>a < b <a href="x>y</p><div ' + "<a href='" * 2000
     rows = [(1, "http://a.example", None), (2, "", ""), (3, "u", "plain  text"), (4, None, "<p></p>"), (5, None, broken), (6, "http://a.example", "</div></p>z<p"), (7, None, "<p>" + "w " * 300_000)]

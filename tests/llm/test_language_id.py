@@ -65,7 +65,7 @@ def test_held_out_accuracy(spark, sf001):
 def test_odd_texts(make, monkeypatch):
     monkeypatch.setattr(L, "CACHED_WORDS", 3)
     rows = [(i, "the quick brown fox", "en") for i in range(9)] + [(20 + i, "der schnelle braune Fuchs ß", "de") for i in range(9)]
-    odd = [(50, None, "en"), (51, "", None), (52, "12 !? …", None), (53, "THE fox " * 50_000, None), (54, "ß" * 5000, None), (55, "the", None)]
+    odd = [(50, None, "en"), (51, "", None), (52, "12 !? … ½ ² ①", None), (53, "THE fox " * 50_000, None), (54, "ß" * 5000, None), (55, "the", None)]
     docs = make(rows + odd, "doc_id long, text string, lang string")
     model = L.fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], L.VOCABULARY))
     got = {r.doc_id: r.p for r in docs.select("doc_id", L.identify(docs, model).alias("p")).collect()}

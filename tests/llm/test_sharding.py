@@ -34,13 +34,28 @@ def test_editing_the_map_moves_few_slots():
 def test_map_keeps_versions_and_rows_keep_columns(spark, make, tmp_path):
     docs = make([(i, "t" * i, "old") for i in range(50)], "doc_id long, text string, shard string")
     records = docs.select(S.record_size(docs.text).alias("size"), S.record_slot(docs.doc_id, docs.text, 64).alias("slot"))
-    slot_map = S.SlotMap(spark, f"{tmp_path}/map")
+    slot_map = S.SlotMap(spark, f"{tmp_path}/map", slots=64)
     one = {r.slot: r.shard for r in slot_map.rebalance(records, 3).collect()}
     slot_map.rebalance(records, 4)
     assert {r.slot: r.shard for r in slot_map.read(1).collect()} == one
     assert slot_map.read().agg({"shard": "max"}).first()[0] == 3
 
 
+def test_a_reopened_map_shards_new_documents(spark, make, tmp_path):
+    docs = lambda ids: make([(i, f"text {i}" * (i % 9)) for i in ids], "doc_id long, text string")
+    records = lambda d: d.select(S.record_size(d.text).alias("size"), S.record_slot(d.doc_id, d.text).alias("slot"))
+    old, new = docs(range(50)), docs(range(50, 3000))
+    first = S.SlotMap(spark, f"{tmp_path}/map").rebalance(records(old), 4)
+    before = {r.doc_id: r.shard for r in S.shard_records(new, first).collect()}
+    assert len(before) == 2950 and min(Counter(before.values()).values()) > 500
+    again = S.SlotMap(spark, f"{tmp_path}/map")
+    assert again.version == 1
+    edited = again.rebalance(records(old.union(new)), 4)
+    after = {r.doc_id: r.shard for r in S.shard_records(old.union(new), edited).collect()}
+    assert again.version == 2 and len(after) == 3000
+    assert sum(after[i] != shard for i, shard in before.items()) < 600
+
+
 def test_empty(spark, make, tmp_path):
     make([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert S.document_shards(spark, str(tmp_path)).collect() == []
