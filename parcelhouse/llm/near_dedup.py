@@ -281,8 +281,13 @@ def drop_near_duplicates(
     """
     groups = Scratch(docs.sparkSession, "groups").keep(group_documents(docs, key, text, size, percent), "groups")
     dropped = groups.groupBy(key).agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept")).where("n > 1 or not kept").dropna()
-    again = docs.join(dropped.where("kept").select(key), key, "left_semi").dropDuplicates([key])
-    return docs.join(dropped.select(key), key, "left_anti").select(docs.columns).unionByName(again.select(docs.columns))
+    dropped = Scratch(docs.sparkSession, "dropped").keep(dropped.select(key, "kept"), "dropped")
+    # Most texts are in no group: they stay where they are instead of joining a shuffle.
+    listed = possible_members(dropped.select(key))(docs[key])
+    likely = docs.where(listed)
+    again = likely.join(dropped.where("kept").select(key), key, "left_semi").dropDuplicates([key])
+    others = likely.join(dropped.select(key), key, "left_anti")
+    return docs.where(~listed).unionByName(others.select(docs.columns)).unionByName(again.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
