@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import to_millis
-from parcelhouse.operators import demand, reports, rollups
+from parcelhouse.operators import demand, history, reports, rollups
 from parcelhouse.operators.merge import (
     apply_changes,
     upsert_batch_from_changes,
@@ -413,3 +413,48 @@ SELECT (epoch_us(TIMESTAMPTZ '2025-02-01 00:00:00+00') - epoch_us(max(changed_at
        / 1000000.0 / 3600.0 AS hours_delay
 FROM order_changes
 """
+
+
+def order_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each order with the time span in which it held."""
+    return history.order_versions(_orders(spark, base_dir), read_input(spark, base_dir, "order_changes"))
+
+
+# Changes of orders in order, each with the number of truncates before it (``era``).
+_REPLAY_CTE = """
+WITH log AS (
+  SELECT *, count(*) FILTER (op = 'T') OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS era
+  FROM (SELECT DISTINCT ON (seq) * FROM order_changes)),
+cut AS (SELECT era, changed_at AS truncated_at FROM log WHERE op = 'T'),
+step AS (
+  SELECT 'I' AS op, NULL::BIGINT AS seq, NULL::TIMESTAMPTZ AS changed_at, id, source_address_id,
+         target_address_id, extra, registered_at, 0 AS era FROM order_source
+  UNION ALL SELECT op, seq, changed_at, id, source_address_id, target_address_id, extra, registered_at, era
+  FROM log WHERE op IN ('I', 'U', 'D') AND id IS NOT NULL)
+"""
+
+ORDER_VERSION_HISTORY_SQL = _REPLAY_CTE + """
+SELECT id, version, source_address_id, target_address_id, extra, registered_at, changed_at AS valid_from,
+       CASE WHEN next_era = era THEN next_at ELSE truncated_at END AS valid_to
+FROM (SELECT *, CAST(count(*) FILTER (op <> 'D') OVER (w ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version,
+             lead(era) OVER w AS next_era, lead(changed_at) OVER w AS next_at
+      FROM step WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST))
+LEFT JOIN cut USING (era) WHERE op <> 'D'
+"""
+
+
+def order_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order change beside the order as it stood just before it."""
+    return history.changes_with_previous(_orders(spark, base_dir), read_input(spark, base_dir, "order_changes"))
+
+
+ORDER_CHANGE_AUDIT_SQL = _REPLAY_CTE + """
+, prior AS (
+  SELECT *, coalesce(lag(era) OVER w = era AND lag(op) OVER w <> 'D', false) AS existed,
+         lag(source_address_id) OVER w AS s, lag(target_address_id) OVER w AS t, lag(extra) OVER w AS e, lag(registered_at) OVER w AS r
+  FROM step WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST))
+SELECT seq, op, id, changed_at, existed, CASE WHEN existed THEN s END AS old_source_address_id,
+       CASE WHEN existed THEN t END AS old_target_address_id, CASE WHEN existed THEN e END AS old_extra,
+       CASE WHEN existed THEN r END AS old_registered_at
+FROM prior WHERE seq IS NOT NULL
+"""
