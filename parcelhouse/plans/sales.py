@@ -12,11 +12,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.functions.columns import hour_start
 from parcelhouse.operators import activity, reports, rollups
 from parcelhouse.operators.current import distinct_rows, orders_once
 from parcelhouse.schemas import DAILY_SALES, HOURLY_SALES
 from parcelhouse.session import configure, new_warehouse
-from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.tables import Warehouse, read_input, within_hours
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,19 +206,43 @@ FROM pl GROUP BY 1, 2 HAVING sum(revenue) <> 0
 MART_AS_OF = datetime(2025, 1, 31, 18, tzinfo=timezone.utc)
 
 
+def hours_left_by_corrections(wh: Warehouse, orders: DataFrame, since: datetime, table: str = "hourly_sales") -> DataFrame:
+    """Hours of the mart before ``since`` that counted an order which has a later row since then.
+
+    Only the ids and times of the purchases in the mart's own hours are read for it.
+    """
+    late = orders.where(F.col("order_datetime") >= F.lit(since)).select("order_id").distinct()
+    stored = wh.read(table).where(F.col("hour") < F.lit(since)).select("hour")
+    earlier = within_hours(orders.where(F.col("order_datetime") < F.lit(since)).select("order_id", "order_datetime"), "order_datetime", stored)
+    return wh.stage(earlier.join(late, "order_id", "left_semi").select(hour_start("order_datetime").alias("hour")).distinct())
+
+
+def sales_of_hours(orders: DataFrame, hours: DataFrame) -> DataFrame:
+    """Hourly sales of the given hours, each order counted at its latest row alone."""
+    present = within_hours(orders, "order_datetime", hours).select("order_id").distinct()
+    once = orders_once(orders.join(present, "order_id", "left_semi"))
+    return rollups.hourly_sales(within_hours(once, "order_datetime", hours))
+
+
 def load_hourly_sales_mart(
     wh: Warehouse, orders: DataFrame, as_of: datetime, table: str = "hourly_sales"
 ) -> DataFrame:
     """Aggregate the orders since ``as_of`` minus one hour into the hourly sales mart.
 
-    ``orders`` are raw purchases.  Their latest row counts, so older rows can be left
-    unread: they could only lose.  A rerun with the same ``as_of`` replaces every hour
-    that it covers, also those that no longer have orders.
+    ``orders`` are raw purchases.  Their latest row counts.  An order that an earlier load
+    counted in another hour leaves that hour, which is computed again.  A rerun with the
+    same ``as_of`` replaces every hour that it covers, also those that no longer have orders.
     """
     start = as_of - timedelta(hours=1)
-    recent = orders_once(orders.where(F.col("order_datetime") >= F.lit(start)))
-    covered = F.col("hour") >= F.date_trunc("hour", F.lit(start))
-    wh.merge_months(table, rollups.hourly_sales(recent), HOURLY_SALES, "hour", covered)
+    first_hour = start.replace(minute=0, second=0, microsecond=0)
+    fresh = rollups.hourly_sales(orders_once(orders.where(F.col("order_datetime") >= F.lit(start))))
+    replaced = F.col("hour") >= F.lit(first_hour)
+    if wh.exists(table):
+        left = hours_left_by_corrections(wh, orders, first_hour, table)
+        fresh = fresh.unionByName(sales_of_hours(orders, left))
+        # One value per hour of the mart at most.
+        replaced = replaced | F.col("hour").isin([r.hour for r in left.collect()])
+    wh.merge_months(table, fresh, HOURLY_SALES, "hour", replaced)
     return wh.read(table)
 
 

@@ -30,6 +30,7 @@ from parcelhouse.functions.columns import utc_date
 from parcelhouse.operators.current import current_deliveries, orders_once
 from parcelhouse.operators.rollups import daily_from_hourly, hourly_orders, hourly_sales
 from parcelhouse.plans.orders import load_order_facts, touch_orders
+from parcelhouse.plans.sales import hours_left_by_corrections, sales_of_hours
 from parcelhouse.schemas import (
     DAILY_SALES,
     FACT_ORDERS,
@@ -115,7 +116,13 @@ def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datet
     first = F.date_trunc("hour", F.lit(start))
     orders = orders_once(inputs.purchases.where(F.col("order_datetime") >= first))
     recent = within_hours(orders, "order_datetime", hours)
-    replace_hours(wh, "hourly_sales", hourly_sales(recent), hours, HOURLY_SALES)
+    sales = hourly_sales(recent)
+    if wh.exists("hourly_sales"):
+        # Corrected orders leave the hours in which earlier windows counted them.
+        left = hours_left_by_corrections(wh, inputs.purchases, start.replace(minute=0, second=0, microsecond=0))
+        sales = sales.unionByName(sales_of_hours(inputs.purchases, left))
+        hours = wh.stage(hours.union(left))
+    replace_hours(wh, "hourly_sales", sales, hours, HOURLY_SALES)
     days = hours.select(utc_date("hour").alias("date")).distinct()
     hourly = wh.read("hourly_sales")
     daily = daily_from_hourly(hourly.join(days, utc_date(hourly["hour"]) == days["date"], "left_semi"))
