@@ -209,6 +209,32 @@ def event_error_rate(events: DataFrame, error_types: Sequence[str]) -> DataFrame
     )
 
 
+HISTORY_DAYS = 28
+HISTORY_LEAST = 7
+
+
+def _median(values: Column) -> Column:
+    """The median of an array; of an even number of values, the mean of the middle two."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def error_rate_alerts(events: DataFrame, error_types: Sequence[str], least_errors: int = 5, factor: float = 5) -> DataFrame:
+    """Hours whose share of error events stands out from the same hour of the days before.
+
+    What is usual is the median share of up to 28 days, and how much it varies the median
+    difference from it, so that past outages barely move either.  Hours with little history
+    are left out.
+    """
+    hours = event_error_rate(events, error_types)
+    later = F.transform(F.sequence(F.lit(1), F.lit(HISTORY_DAYS)), lambda d: F.col("hour") + F.make_dt_interval(d))
+    history = hours.select(F.explode(later).alias("hour"), "error_share").groupBy("hour").agg(F.collect_list("error_share").alias("past"))
+    judged = hours.join(history.where(F.size("past") >= HISTORY_LEAST), "hour").withColumn("usual_share", _median(F.col("past")))
+    judged = judged.withColumn("spread", _median(F.transform("past", lambda share: F.abs(share - F.col("usual_share")))))
+    above = F.col("error_share") > F.col("usual_share") + factor * F.col("spread")
+    return judged.select("hour", "error_share", "usual_share", "spread", ((F.col("error_count") >= least_errors) & above).alias("is_alert"))
+
+
 def event_type_daily_mix(events: DataFrame) -> DataFrame:
     """Per day and event type: the count and its share of the day's events."""
     per_type = events.groupBy(
@@ -325,14 +351,25 @@ def topic_backlog(messages: DataFrame, loads: DataFrame, start: datetime, end: d
     return held.select("topic", "partition", F.explode(hours).alias("hour"), "waiting_count")
 
 
-def ingest_lag(ods_events: DataFrame) -> DataFrame:
-    """Per hour of event time: mean and maximum seconds from event time to load time."""
+def first_loads(loads: DataFrame) -> DataFrame:
+    """When each message was first handled by the loader."""
+    return loads.groupBy("topic", "partition", "offset").agg(F.min("load_timestamp").alias("load_timestamp"))
+
+
+def ingest_lag(events: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per hour of event time: events, those loaded, and the seconds from event to first load.
+
+    Events that still wait count among the events only.  A load time before the event time,
+    which clocks that differ can cause, counts as it is.
+    """
     us = micros_between("load_timestamp", "event_timestamp")
     return (
-        ods_events.withColumn("_us", us)
+        events.join(first_loads(loads), ["topic", "partition", "offset"], "left")
+        .withColumn("_us", us)
         .groupBy(hour_start("event_timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("events_count"),
+            F.count("_us").alias("loaded_count"),
             mean_seconds("_us").alias("avg_lag_seconds"),
             (F.max("_us") / F.lit(1_000_000.0)).alias("max_lag_seconds"),
         )

@@ -61,6 +61,27 @@ def approx_hourly_orders(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+REACH_PRECISION = 13
+
+
+def hourly_reach(orders: DataFrame) -> DataFrame:
+    """Per hour of registration: orders, and mergeable sketches of their addresses."""
+    sketch = lambda c, name: F.hll_sketch_agg(c, REACH_PRECISION).alias(name)
+    return orders.where(F.col("registered_at").isNotNull()).groupBy(hour_start("registered_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders_count"), sketch("source_address_id", "sources"), sketch("target_address_id", "targets")
+    )
+
+
+def reach_by_period(hourly: DataFrame) -> DataFrame:
+    """Days and months from hourly sketches; an address counts once per period."""
+    period = lambda name: F.struct(F.lit(name).alias("period"), F.trunc(utc_date("hour"), name).alias("period_start") if name == "month" else utc_date("hour").alias("period_start"))
+    estimate = lambda c, name: F.hll_sketch_estimate(F.hll_union_agg(c)).alias(name)
+    periods = hourly.select(F.inline(F.array(period("day"), period("month"))), "orders_count", "sources", "targets")
+    return periods.groupBy("period", "period_start").agg(
+        F.sum("orders_count").alias("orders_count"), estimate("sources", "approx_source_addresses"), estimate("targets", "approx_target_addresses")
+    )
+
+
 def hourly_events(events: DataFrame) -> DataFrame:
     """Accepted events per hour of event time and exact event type."""
     return events.groupBy(

@@ -174,6 +174,28 @@ FROM acc GROUP BY 1
 """
 
 
+def error_rate_alerts(
+    spark: SparkSession, base_dir: str, error_types: Sequence[str] = ERROR_TYPES
+) -> DataFrame:
+    """Hours whose share of error events is far above what is usual at that hour of day."""
+    return reports.error_rate_alerts(accepted(spark, base_dir, carry=["event_type"]), error_types)
+
+
+ERROR_RATE_ALERTS_SQL = accepted_events_sql() + """
+, h AS (SELECT date_trunc('hour', event_timestamp) AS hour,
+               count(*) FILTER (WHERE event_type IN ('api_error', 'payment_failed')) AS errors,
+               count(*) FILTER (WHERE event_type IN ('api_error', 'payment_failed')) / count(*) AS error_share
+        FROM acc GROUP BY 1),
+past AS (SELECT h.hour, h.errors, h.error_share, p.error_share AS share FROM h JOIN h p
+         ON p.hour < h.hour AND p.hour >= h.hour - INTERVAL 28 DAY AND hour(p.hour) = hour(h.hour)),
+usual AS (SELECT hour, median(share) AS usual_share FROM past GROUP BY 1 HAVING count(*) >= 7)
+SELECT hour, any_value(error_share) AS error_share, any_value(usual_share) AS usual_share,
+       median(abs(share - usual_share)) AS spread,
+       any_value(errors) >= 5 AND any_value(error_share) > any_value(usual_share) + 5 * median(abs(share - usual_share)) AS is_alert
+FROM past JOIN usual USING (hour) GROUP BY 1
+"""
+
+
 def event_type_daily_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and event type: accepted events and their share of the day."""
     return reports.event_type_daily_mix(accepted(spark, base_dir, carry=["event_type"]))
@@ -287,6 +309,20 @@ GROUP BY 1, 2, 3
 """
 
 
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of event time, how long events took to reach the operational store."""
+    return reports.ingest_lag(accepted(spark, base_dir, carry=[]), read_input(spark, base_dir, "event_loads"))
+
+
+INGEST_LAG_SQL = accepted_events_sql() + """
+, handled AS (SELECT topic, "partition", "offset", min(load_timestamp) AT TIME ZONE 'UTC' AS loaded FROM event_loads GROUP BY ALL)
+, w AS (SELECT event_timestamp, epoch_us(loaded) - epoch_us(event_timestamp) AS us FROM acc LEFT JOIN handled USING (topic, "partition", "offset"))
+SELECT date_trunc('hour', event_timestamp) AS hour, count(*) AS events_count, count(us) AS loaded_count,
+       sum(us) / 1e6 / count(us) AS avg_lag_seconds, max(us) / 1e6 AS max_lag_seconds
+FROM w GROUP BY 1
+"""
+
+
 def store_keyless_events(
     wh: Warehouse, feed: DataFrame, loaded_at: datetime, table: str = "keyless_events", buckets: int = 16
 ) -> DataFrame:

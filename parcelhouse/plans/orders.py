@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.columns import to_millis
+from parcelhouse.functions.columns import month_key, to_millis
 from parcelhouse.operators import demand, history, reports, rollups
 from parcelhouse.operators.merge import (
     apply_changes,
@@ -47,6 +47,26 @@ def approx_hourly_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.approx_hourly_orders(_orders(spark, base_dir))
 
 
+def store_hourly_reach(wh: Warehouse, orders: DataFrame, table: str = "hourly_reach") -> None:
+    """Add a batch of orders to the stored hourly address sketches.
+
+    A batch appends one row per hour that it holds, old hours included; nothing is
+    rewritten, because sketches of one hour can be merged when they are read.
+    """
+    rows = rollups.hourly_reach(orders).withColumn("month", month_key("hour"))
+    if wh.exists(table):
+        rows.write.insertInto(wh.name(table))
+    else:
+        rows.write.format("parquet").partitionBy("month").saveAsTable(wh.name(table))
+
+
+def address_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct addresses per day and month, from stored hourly sketches alone."""
+    wh = new_warehouse(spark, "reach")
+    store_hourly_reach(wh, _orders(spark, base_dir))
+    return rollups.reach_by_period(wh.read("hourly_reach"))
+
+
 def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per directed (source, target) address pair."""
     return rollups.route_counts(_orders(spark, base_dir))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelhouse.plans import deliveries, orders
-from parcelhouse.operators import reports
+from parcelhouse.operators import reports, rollups
 from parcelhouse.operators.current import current_deliveries
+from parcelhouse.session import new_warehouse
 from parcelhouse.sources.tables import read_input
 
 
@@ -76,3 +77,22 @@ def test_delivery_time_quantiles_rank_error(spark, sf001):
             upto = sum(x <= row[col] for x in times)
             target = q * n
             assert below - 0.01 * n <= target <= upto + 0.01 * n
+
+
+def test_address_reach_from_batches(spark, sf001):
+    """Days and months stay within the stated error however the orders are split up."""
+    orders_in = read_input(spark, sf001, "order_source")
+    wh = new_warehouse(spark, "reach")
+    for part in range(3):
+        orders.store_hourly_reach(wh, orders_in.where(F.pmod(F.xxhash64("id"), F.lit(3)) == part))
+    got = {(r.period, r.period_start): r for r in rollups.reach_by_period(wh.read("hourly_reach")).collect()}
+    day = F.to_date("registered_at")
+    exact = [r for p, start in (("day", day), ("month", F.trunc(day, "month"))) for r in orders_in.groupBy(F.lit(p).alias("p"), start.alias("s")).agg(
+        F.count("*").alias("n"), F.countDistinct("source_address_id").alias("a"), F.countDistinct("target_address_id").alias("b")).collect()]
+    assert len(exact) == len(got)
+    errors = []
+    for r in exact:
+        out = got[r.p, r.s]
+        assert out.orders_count == r.n
+        errors += [abs(out.approx_source_addresses - r.a) / r.a, abs(out.approx_target_addresses - r.b) / r.b]
+    assert max(errors) < 0.15 and sum(e < 0.05 for e in errors) >= 0.95 * len(errors)

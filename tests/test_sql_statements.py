@@ -23,6 +23,7 @@ STREAMS = [
     "stream_hourly_deliveries",
     "stream_hourly_orders",
     "stream_change_apply",
+    "late_load_alerts",
 ]
 
 
