@@ -24,9 +24,10 @@ from parcelhouse.operators.events import (
     results_only,
     split_messages,
 )
-from parcelhouse.schemas import FACT_EVENTS, KEYLESS_EVENTS
+from parcelhouse.schemas import FACT_EVENTS
 from parcelhouse.session import configure, new_warehouse, run_time
 from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.streaming.events import ODS_EVENTS_STORED
 
 
 def messages(spark: SparkSession, base_dir: str, topics: tuple[str, ...] = ("results",)) -> DataFrame:
@@ -323,15 +324,22 @@ FROM w GROUP BY 1
 """
 
 
-def store_keyless_events(
-    wh: Warehouse, feed: DataFrame, loaded_at: datetime, table: str = "keyless_events", buckets: int = 16
-) -> DataFrame:
-    """Append the events without an id that the table does not hold yet."""
-    rows = keyless_events(feed).withColumns({"load_timestamp": F.lit(loaded_at).cast("timestamp"), "is_valid": F.lit(True)})
-    if wh.exists(table):
-        rows = wh.stage(rows.join(wh.read(table).select("event_id"), "event_id", "left_anti"))
-    wh.append_keyed(table, rows, KEYLESS_EVENTS, buckets)
-    return wh.read(table).select(*KEYLESS_EVENTS.schema.names)
+KEYLESS_COLUMNS = ("event_id", "partition", "offset", "event_type", "event_data", "event_timestamp", "load_timestamp", "is_valid")
+
+
+def store_keyless_events(wh: Warehouse, feed: DataFrame, loaded_at: datetime, buckets: int = 16) -> DataFrame:
+    """Append the feed's events without an id to the keyed events table, each once.
+
+    Their generated ids come from the messages, so a rerun finds them in the buckets that
+    these ids fall in.  Returns the feed's events as they are stored.
+    """
+    rows = wh.stage(keyless_events(feed).withColumns({"topic": F.lit("results"), "load_timestamp": F.lit(loaded_at).cast("timestamp"), "is_valid": F.lit(True)}))
+    fresh = rows
+    if wh.exists("ods_events"):
+        stored = wh.rows_for_keys("ods_events", ODS_EVENTS_STORED, rows, buckets)
+        fresh = wh.stage(rows.join(stored.select("event_id"), "event_id", "left_anti"))
+    wh.append_keyed("ods_events", fresh, ODS_EVENTS_STORED, buckets)
+    return wh.rows_for_keys("ods_events", ODS_EVENTS_STORED, rows, buckets).select(*KEYLESS_COLUMNS)
 
 
 def keyless_event_recovery(spark: SparkSession, base_dir: str) -> DataFrame:

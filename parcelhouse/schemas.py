@@ -129,14 +129,6 @@ ODS_EVENTS = Layout(
     ),
     ("event_id",),
 )
-# Events that came without an id, with the message each one came in.
-KEYLESS_EVENTS = Layout(
-    columns(
-        "event_id string, partition int, offset bigint, event_type string, event_data string, "
-        "event_timestamp timestamp, load_timestamp timestamp, is_valid boolean"
-    ),
-    ("event_id",),
-)
 FACT_ORDERS = Layout(
     columns(
         "id string, source_address_id string, target_address_id string, extra string, "

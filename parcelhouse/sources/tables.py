@@ -145,9 +145,13 @@ class Warehouse:
         layout: Layout,
         key: str,
         replaced: Column | None = None,
+        months: Iterable[int | None] | None = None,
     ) -> None:
         """Merge ``rows`` into a month-partitioned table by ``key``.
 
+        ``months`` names the months besides the rows' own in which stored copies can be, where
+        that is known; others are then not read at all.
+
         Stored rows that share a key with ``rows`` go, whatever month they are in, and so
         do those for which ``replaced`` holds.  Only months that gain or lose rows are
         rewritten; one left empty is dropped.
@@ -157,7 +161,11 @@ class Warehouse:
             return
         rows = self.stage(self.with_month(rows, layout) if "month" not in rows.columns else rows)
         keys = rows.select(key)
-        stored = self.read(table)
+        if months is None:
+            stored = self.read(table)
+        else:
+            own = {r.month for r in rows.select("month").distinct().collect()}
+            stored = self.read_months(table, own | set(months))
         months = rows.select("month").union(stored.join(keys, key, "left_semi").select("month"))
         kept = stored.join(keys, key, "left_anti")
         if replaced is not None:
@@ -193,6 +201,12 @@ class Warehouse:
         self.write_months(table, merged, layout, touched)
         return self.read(table).select(*cols)
 
+    def read_months(self, table: str, months: Iterable[int | None]) -> DataFrame:
+        """The table's rows of the given months; the scan skips all other folders."""
+        known = {m for m in months if m is not None}
+        chosen = F.col("month").isin(list(known))
+        return self.read(table).where(chosen | F.col("month").isNull() if None in months else chosen)
+
     def months(self, table: str) -> list[int | None]:
         """Month partitions of a table; partition metadata only, no data is read."""
         rows = self.spark.sql(f"SHOW PARTITIONS {_quote(self.name(table))}").collect()

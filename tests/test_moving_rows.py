@@ -52,6 +52,22 @@ def test_earlier_copy_empties_a_month(spark):
     check_events(wh, {"1": (12, 5)})
 
 
+def test_a_batch_leaves_other_months_alone(spark, monkeypatch):
+    """Months that a batch does not touch are neither read nor written."""
+    wh = new_warehouse(spark, "move")
+    pipeline = EventPipeline(wh, run_time())
+    pipeline.process(messages(spark, [(n, n, at(12 if n < 5 else 1, 5, n)) for n in range(1, 9)]), 0)
+    opened = []
+    read = type(wh).read_months
+    monkeypatch.setattr(type(wh), "read_months", lambda self, table, months: opened.append((table, set(months))) or read(self, table, months))
+    before = wh.read("fact_events").where("month = 202412").inputFiles()
+    pipeline.process(messages(spark, [(9, 9, at(1, 6)), (10, 6, at(1, 7))]), 1)
+    assert [months for table, months in opened if table == "fact_events"] == [{202501}]
+    stored = wh.read("fact_events").where("month = 202412")
+    assert stored.inputFiles() == before and stored.count() == 4
+    check_events(wh, {str(n): (12 if n < 5 else 1, 5 if n < 9 else 6) for n in range(1, 10)})
+
+
 def test_retry_counts_messages_that_arrived_since(spark):
     wh = new_warehouse(spark, "move")
     pipeline = EventPipeline(wh, run_time())
