@@ -13,13 +13,13 @@ from parcelhouse.operators import demand, history, reports, rollups
 from parcelhouse.operators.merge import (
     apply_changes,
     upsert_batch_from_changes,
-    upsert_overwrite,
     upsert_touch,
 )
 from parcelhouse.operators.validate import validate_order_changes
 from parcelhouse.schemas import FACT_ORDERS, ODS_ORDERS, ORDER_COLUMNS, REPLICA_ORDERS
 from parcelhouse.session import configure, new_warehouse, run_time
 from parcelhouse.sources.tables import Warehouse, read_input
+from parcelhouse.sources.versions import VersionedTable
 
 HOUR = timedelta(hours=1)
 
@@ -198,21 +198,19 @@ def replica_order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     second run with the same batch leaves the table as it was.
     """
     wh = new_warehouse(spark, "replica_upsert")
-    source = _orders(spark, base_dir)
+    replica = VersionedTable(wh, "replica_orders", REPLICA_ORDERS)
+    replica.upsert(_orders(spark, base_dir), version=0)
     batch = upsert_batch_from_changes(read_input(spark, base_dir, "order_changes"))
-    wh.replace("replica_orders", source, REPLICA_ORDERS)
-    for _ in range(2):
-        upsert_replica(wh, batch)
-    return wh.read("replica_orders")
+    for version in (1, 2):
+        upsert_replica(replica, batch, version)
+    return replica.read()
 
 
-def upsert_replica(wh: Warehouse, batch: DataFrame, table: str = "replica_orders") -> int:
-    """Apply an upsert batch to the stored replica; logs and returns the number of rows applied."""
+def upsert_replica(replica: VersionedTable, batch: DataFrame, version: int) -> int:
+    """Append an upsert batch to the stored replica; logs and returns the number of rows applied."""
     obs = Observation("applied")
-    counted = batch.observe(obs, F.count(F.lit(1)).alias("applied"))
-    merged = upsert_overwrite(wh.read(table), counted, ["id"])
-    wh.replace(table, merged, REPLICA_ORDERS)
-    return wh.log_rows("replica_upsert", obs.get.get("applied", 0))
+    replica.upsert(batch.observe(obs, F.count(F.lit(1)).alias("applied")), version)
+    return replica.wh.log_rows("replica_upsert", obs.get.get("applied", 0))
 
 
 REPLICA_ORDER_UPSERT_SQL = """
