@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ UNDETERMINED = "und"
 MAX_PIECE = 8
 MAX_WORD = 24
 CACHED_WORDS = 250_000
+SCORED_TOGETHER = 5_000
 LETTERS_ONLY = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -92,7 +94,7 @@ class PieceModel:
         size = np.array([len(p) for p in parts])
         out = np.empty((len(parts), len(self.languages)))
         order = np.argsort(size, kind="stable")
-        for own in np.array_split(order, len(parts) // 20_000 + 1):
+        for own in np.array_split(order, len(parts) // SCORED_TOGETHER + 1):
             _, sums = self._forward([parts[i] for i in own])
             out[own] = np.log(sums[size[own], np.arange(len(own))])
         return np.add.reduceat(out, starts, axis=0)
@@ -200,15 +202,15 @@ def fit_languages(
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counted.withColumn("place", place).orderBy("place", "lang").limit(max_words).collect()
-    languages, words = sorted({r.lang for r in top}), sorted({bytes(r.word) for r in top})
-    model = PieceModel(load_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), languages)
-    if words:
-        row, column = {w: i for i, w in enumerate(words)}, {k: i for i, k in enumerate(languages)}
+    top = counted.withColumn("place", place).orderBy("place", "lang").limit(max_words).select("lang", "word", "n").toArrow()
+    languages, words = (pc.unique(top[c]) for c in ("lang", "word"))
+    model = PieceModel(load_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), sorted(languages.to_pylist()))
+    if len(words):
+        words = words.take(pc.sort_indices(words))
         counts = np.zeros((len(words), len(languages)))
-        for r in top:
-            counts[row[bytes(r.word)], column[r.lang]] = r.n
-        model.fit(words, counts)
+        column = pc.index_in(top["lang"], value_set=pa.array(model.languages, languages.type))
+        counts[pc.index_in(top["word"], value_set=words).to_numpy(), column.to_numpy()] = top["n"].to_numpy()
+        model.fit(words.to_pylist(), counts)
     return model
 
 
