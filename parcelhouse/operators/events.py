@@ -56,6 +56,12 @@ def payload_integer(payload: Column, key: str) -> Column:
     )
 
 
+def payload_number(payload: Column, key: str) -> Column:
+    """A top-level field as a double when it is a JSON number, else NULL."""
+    number = payload_field_kind(payload, key).rlike("^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)")
+    return F.when(number, F.call_function("try_variant_get", payload, F.lit(_path(key)), F.lit("double")))
+
+
 def payload_integer_text(payload: Column, text: Column, key: str) -> Column:
     """A top-level field as text when it is a JSON integer literal of any size, else NULL.
 

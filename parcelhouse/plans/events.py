@@ -20,6 +20,7 @@ from parcelhouse.operators.events import (
     keyless_events,
     parse_events,
     payload_integer_text,
+    payload_number,
     payload_string,
     results_only,
     split_messages,
@@ -269,6 +270,32 @@ FROM s GROUP BY user_id, n
 """
 
 
+def courier_distance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per courier and day, the distance travelled according to their location events."""
+    payload = F.col("payload")
+    fields = {"user_id": _user_id(), "lat": payload_number(payload, "lat"), "lon": payload_number(payload, "lon")}
+    events = accepted(spark, base_dir, fields, carry=["event_type"])
+    located = (F.col("event_type") == "courier_location") & F.col("user_id").isNotNull()
+    return activity.daily_distance(events.where(located & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
+
+
+COURIER_DISTANCE_DAILY_SQL = accepted_events_sql(["user_id", "lat", "lon"]) + """
+, spot AS (
+  SELECT CAST(user_id_val AS VARCHAR) AS user_id, event_timestamp AS t, "partition", "offset",
+         CAST(lat_val AS DOUBLE) AS lat, CAST(lon_val AS DOUBLE) AS lon
+  FROM acc WHERE event_type = 'courier_location' AND regexp_full_match(CAST(user_id_val AS VARCHAR), '-?[0-9]+')
+    AND user_id_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+    AND lat_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND lon_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')),
+step AS (
+  SELECT user_id, t, radians(lat) AS a, radians(lag(lat) OVER w) AS b, radians(lon - lag(lon) OVER w) AS turn
+  FROM spot WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  WINDOW w AS (PARTITION BY user_id ORDER BY t, "partition", "offset"))
+SELECT user_id, CAST(t AS DATE) AS date, count(*) AS locations_count,
+       sum(coalesce(2 * 6371 * asin(sqrt(least(1, sin((a - b) / 2) ** 2 + cos(a) * cos(b) * sin(turn / 2) ** 2))), 0)) AS distance_km
+FROM step GROUP BY 1, 2
+"""
+
+
 def event_payload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event type, the fields of its payloads, their kinds of value and shares."""
     fields = activity.payload_fields(F.col("payload"))

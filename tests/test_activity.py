@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.activity import user_sessions
+from parcelhouse.operators.activity import distance_km, user_sessions
 from parcelhouse.operators.events import accepted_events, keyless_events, payload_integer_text
 from parcelhouse.plans.events import store_keyless_events
 from parcelhouse.plans.orders import FORECAST_CUT, order_demand_forecast
@@ -74,3 +74,11 @@ def test_forecast_beats_the_mean(spark, data_root, tables, share):
     mean = sum(before.values()) / ((cut - min(before)) / timedelta(hours=1))
     error = sum((e - true.get(h, 0)) ** 2 for h, e in expected.items())
     assert error <= share * sum((mean - true.get(h, 0)) ** 2 for h in expected), (error, FORECAST_CUT)
+
+
+def test_distance_between_known_places(spark):
+    """A quarter of the equator, from a pole, and to the other side of the date line."""
+    places = [(0.0, 0.0, 0.0, 90.0, 10007.543), (90.0, 0.0, 0.0, 50.0, 10007.543), (0.0, 179.5, 0.0, -179.5, 111.195), (5.0, 5.0, 5.0, 5.0, 0.0)]
+    frame = spark.createDataFrame(places, "a double, b double, c double, d double, km double")
+    found = frame.select("km", distance_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("found")).collect()
+    assert all(abs(r.km - r.found) < 0.01 for r in found)
