@@ -270,6 +270,39 @@ FROM s GROUP BY user_id, n
 """
 
 
+FUNNEL_STEPS = ("app_open", "search_performed", "order_created", "payment_succeeded")
+FUNNEL_SPAN = timedelta(hours=24)
+
+
+def user_order_funnel(
+    spark: SparkSession, base_dir: str, steps: Sequence[str] = FUNNEL_STEPS, span: timedelta = FUNNEL_SPAN
+) -> DataFrame:
+    """Per day, how many users get from opening the app through search and order to payment."""
+    events = accepted(spark, base_dir, {"user_id": _user_id()}, carry=["event_type"])
+    return activity.step_funnel(events.where(F.col("user_id").isNotNull()), steps, span)
+
+
+USER_ORDER_FUNNEL_SQL = accepted_events_sql(["user_id"]) + """
+, u AS (SELECT CAST(user_id_val AS VARCHAR) AS user_id, event_type, event_timestamp AS t FROM acc
+        WHERE user_id_kind IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+          AND regexp_full_match(CAST(user_id_val AS VARCHAR), '-?[0-9]+'))
+, a AS (SELECT user_id, t FROM u WHERE event_type = 'app_open')
+, b AS (SELECT a.*, s.t AS t2 FROM a ASOF LEFT JOIN (FROM u WHERE event_type = 'search_performed') s
+        ON s.user_id = a.user_id AND s.t > a.t)
+, c AS (SELECT b.*, o.t AS t3 FROM b ASOF LEFT JOIN (FROM u WHERE event_type = 'order_created') o
+        ON o.user_id = b.user_id AND o.t > b.t2)
+, d AS (SELECT c.*, p.t AS t4 FROM c ASOF LEFT JOIN (FROM u WHERE event_type = 'payment_succeeded') p
+        ON p.user_id = c.user_id AND p.t > c.t3)
+, r AS (SELECT CAST(t AS DATE) AS date, unnest([
+          {'step': 1, 'event_type': 'app_open', 'reached': true},
+          {'step': 2, 'event_type': 'search_performed', 'reached': t2 <= t + INTERVAL 24 HOUR},
+          {'step': 3, 'event_type': 'order_created', 'reached': t3 <= t + INTERVAL 24 HOUR},
+          {'step': 4, 'event_type': 'payment_succeeded', 'reached': t4 <= t + INTERVAL 24 HOUR}]) AS s, user_id FROM d)
+SELECT date, s.step AS step, s.event_type AS event_type, count(DISTINCT user_id) FILTER (WHERE s.reached) AS users_count
+FROM r GROUP BY 1, 2, 3
+"""
+
+
 def courier_distance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per courier and day, the distance travelled according to their location events."""
     payload = F.col("payload")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.columns import month_key, to_millis
-from parcelhouse.operators import demand, history, reports, rollups
+from parcelhouse.operators import demand, history, network, reports, rollups
 from parcelhouse.operators.merge import (
     apply_changes,
     upsert_batch_from_changes,
@@ -42,6 +42,13 @@ FROM order_source GROUP BY 1
 """
 
 
+def hub_addresses(spark: SparkSession, base_dir: str, damping: float = network.DAMPING) -> DataFrame:
+    """Each address with its importance in the network of routes, to choose places for depots."""
+    orders = _orders(spark, base_dir)
+    routes = orders.select(F.col("source_address_id").alias("source"), F.col("target_address_id").alias("target"))
+    return network.hub_scores(routes, damping)
+
+
 def approx_hourly_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour: exact order count and sketch estimates of distinct addresses."""
     return rollups.approx_hourly_orders(_orders(spark, base_dir))

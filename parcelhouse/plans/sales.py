@@ -154,6 +154,27 @@ GROUP BY 1, 2
 """
 
 
+def product_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each customer, the products they lack that go best with what they bought."""
+    return activity.product_recommendations(read_input(spark, base_dir, "purchases"), _raw_lines(spark, base_dir), k)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH h AS (SELECT DISTINCT customer_id, product_id FROM purchases JOIN purchase_lines USING (order_id)
+           WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)
+, n AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1)
+, alike AS (SELECT x.product_id AS a, y.product_id AS b,
+                   count(*) / sqrt(any_value(nx.n) * any_value(ny.n)) AS likeness
+            FROM h x JOIN h y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+            JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id GROUP BY 1, 2)
+, s AS (SELECT h.customer_id, b AS product_id, sum(likeness) AS score FROM h JOIN alike ON a = h.product_id
+        WHERE (h.customer_id, b) NOT IN (SELECT (customer_id, product_id) FROM h) GROUP BY 1, 2)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 12) DESC, product_id) AS rank,
+       product_id, score
+FROM s QUALIFY rank <= 10
+"""
+
+
 def customer_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, all time: orders, total spend, first and last order time."""
     return rollups.customer_totals(_orders(spark, base_dir))
