@@ -73,6 +73,13 @@ def payload_integer_text(payload: Column, text: Column, key: str) -> Column:
     return F.coalesce(payload_integer(payload, key).cast("string"), F.when(beyond, given))
 
 
+def named_users() -> Column:
+    """The users a message belongs to: its key as a plain decimal integer, and its payload's ``user_id``."""
+    key = F.when(F.call_function("is_valid_utf8", F.col("key")), F.col("key").cast("string"))
+    keyed = F.when(key.rlike(r"^(0|-?[1-9][0-9]*)\z"), key.try_cast("bigint"))
+    return F.array_distinct(F.array_compact(F.array(keyed, payload_integer(F.col("payload"), "user_id"))))
+
+
 def has_key(payload: Column, key: str) -> Column:
     """True when the payload object has the top-level key, even holding JSON null."""
     return F.call_function("variant_get", payload, F.lit(_path(key))).isNotNull()
@@ -233,6 +240,7 @@ def keyless_events(messages: DataFrame) -> DataFrame:
         payload_string(payload, "type").alias("event_type"),
         "event_data",
         F.col("timestamp").alias("event_timestamp"),
+        named_users().alias("user_ids"),
         (payload.isNotNull() & F.coalesce(payload_field_kind(payload, "id") == "VOID", F.lit(True))).alias("keyless"),
     )
     kept = F.col("keyless") & F.length("event_type").between(1, 50)

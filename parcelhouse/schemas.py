@@ -10,6 +10,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -33,6 +34,7 @@ _TYPES: dict[str, DataType] = {
     "binary": BinaryType(),
     "date": DateType(),
     "timestamp": TimestampType(),
+    "array<bigint>": ArrayType(LongType()),
 }
 
 

@@ -175,6 +175,14 @@ class Warehouse:
         merged = self.stage(in_months(kept, months).unionByName(rows))
         self.write_months(table, merged, layout, [r[0] for r in months.collect()])
 
+    def delete_from_months(self, table: str, layout: Layout, doomed: DataFrame, months: Iterable[int | None]) -> None:
+        """Delete the rows whose columns match a row of ``doomed``; only ``months`` are read and rewritten."""
+        months = list(months)
+        if not months:
+            return
+        kept = self.read_months(table, months).join(doomed, doomed.columns, "left_anti")
+        self.write_months(table, self.stage(kept), layout, months)
+
     def replace_hours(
         self, table: str, fresh: DataFrame, hours: DataFrame, layout: Layout
     ) -> DataFrame:

@@ -24,6 +24,7 @@ STREAMS = [
     "stream_hourly_orders",
     "stream_change_apply",
     "late_load_alerts",
+    "user_data_erasure",
 ]
 
 
