@@ -8,6 +8,7 @@ occurs in an item; runs that complete a window of an item mark the words they co
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelhouse.llm.scratch import once, small_batches
+from parcelhouse.llm.scratch import Scratch, once
 from parcelhouse.sources.tables import read_input
 
 WINDOW = 10
@@ -36,6 +37,10 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
+# The windows that end at a state: their lengths and their items.
+Ends = tuple[tuple[int, frozenset[int]], ...]
+
+
 class WindowAutomaton:
     """Suffix automaton of word sequences that reports the windows ending at each word.
 
@@ -57,6 +62,7 @@ class WindowAutomaton:
             for word in sequence:
                 state = self._extend(state, word)
         self.shortest = min((min(len(s), window) for s in sequences), default=0)
+        self._pack()
         self.windows = self._windows(sequences, window)
 
     def _clone(self, state: int, via: int, word: int, length: int) -> int:
@@ -91,7 +97,19 @@ class WindowAutomaton:
             self.link[new] = target if exact else self._clone(target, at, word, self.length[at] + 1)
         return new
 
-    def _windows(self, sequences: list[list[int]], window: int) -> dict[int, list[tuple[int, frozenset[int]]]]:
+    def _pack(self) -> None:
+        """Keep transitions in flat arrays: nearly all states have one, and only the others need a dict."""
+        self.word, self.target = array("i", [-1]) * len(self.next), array("i", [-1]) * len(self.next)
+        self.branches: dict[int, dict[int, int]] = {}
+        for state, ways in enumerate(self.next):
+            if len(ways) == 1:
+                [(self.word[state], self.target[state])] = ways.items()
+            elif ways:
+                self.branches[state] = ways
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        del self.next
+
+    def _windows(self, sequences: list[list[int]], window: int) -> dict[int, Ends]:
         """Per state, the windows that end its sequence: their length and their items."""
         owners: dict[tuple[int, int], set[int]] = {}
         for item, sequence in enumerate(sequences):
@@ -103,22 +121,30 @@ class WindowAutomaton:
                     at = self.link[at]
                 if matched >= size:
                     owners.setdefault((at, size), set()).add(item)
-        own: dict[int, list[tuple[int, frozenset[int]]]] = {}
-        for (state, size), found in owners.items():
-            own.setdefault(state, []).append((size, frozenset(found)))
-        out: dict[int, list[tuple[int, frozenset[int]]]] = {}
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
-            if ends := own.get(state, []) + out.get(self.link[state], []):
-                out[state] = ends
+        # Most windows of an item end alike, so equal values are held once.
+        held: dict[object, object] = {}
+        once_held = lambda value: held.setdefault(value, value)
+        own: dict[int, Ends] = {}
+        while owners:
+            (state, size), found = owners.popitem()
+            own[state] = own.get(state, ()) + (once_held((size, once_held(frozenset(found)))),)
+        out: dict[int, Ends] = {}
+        for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
+            if ends := own.pop(state, ()) + out.get(self.link[state], ()):
+                out[state] = once_held(ends)
         return out
 
     def step(self, state: int, matched: int, word: int) -> tuple[int, int]:
         """Read a word: the state and length of the longest sequence now matched."""
-        while state and word not in self.next[state]:
+        while True:
+            if self.word[state] == word:
+                return self.target[state], matched + 1
+            if state in self.branches and word in self.branches[state]:
+                return self.branches[state][word], matched + 1
+            if not state:
+                return 0, 0
             state = self.link[state]
             matched = self.length[state]
-        target = self.next[state].get(word)
-        return (0, 0) if target is None else (target, matched + 1)
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
         """Runs [start, end) of words inside windows, and the items of those windows."""
@@ -168,11 +194,7 @@ def _merge(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def item_blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The benchmark items in blocks of about ``block_bytes`` of text.
-
-    One block at a time is held by the driver and sent to the executors, so a benchmark
-    of any size can be used; nearly all fit in one block.
-    """
+    """The benchmark items in blocks of about ``block_bytes`` of text; nearly all fit in one."""
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
@@ -215,11 +237,18 @@ def find_benchmark_words(
 
     A null or empty text has no words; so has an item, which then never matches.  An item
     without an id marks words but is not named.
+
+    A benchmark larger than ``block_bytes`` is read in blocks.  What one block found is written
+    before the next, so the driver and each executor hold one automaton, whatever its size.
     """
-    small_batches(docs.sparkSession)
-    spark = docs.sparkSession
-    out = docs.withColumn("hits", F.lit(None).cast(HITS))
-    for items in item_blocks(benchmark, item, item_text, block_bytes):
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "benchmark")
+    out, shared = docs.withColumn("hits", F.lit(None).cast(HITS)), None
+    for number, items in enumerate(item_blocks(benchmark, item, item_text, block_bytes)):
+        if shared is not None:
+            out = scratch.keep(out, f"block-{number}")
+            shared.unpersist()
+            if number > 1:
+                scratch.drop(f"block-{number - 1}")
         shared = spark.sparkContext.broadcast(WindowAutomaton(items, window))
         out = out.withColumn("hits", once(scanner(shared)(F.col(text), F.col("hits"))))
     return out
