@@ -18,7 +18,8 @@ from parcelhouse.sources.tables import read_input
 MARGINS = ("source", "lang", "topic")
 KEEP_SHARE = 0.8
 TEMPERING = 0.7
-ROUNDS = 6
+# Fitting ends when this share of the tokens is left in the wrong values, or stays there.
+TOLERANCE = 0.002
 
 
 def topic_of(text: Column) -> Column:
@@ -61,11 +62,20 @@ def share_out(rows: DataFrame, out: str, amount: Column, weight: str, most: str,
     return levels.withColumn(out, F.least(F.col(most), given)).drop("level")
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
+def misplaced(fitted: DataFrame, margins: Sequence[str]) -> float:
+    """How many tokens the values of all ``margins`` have above or below their goals."""
+    parts = [F.struct(F.lit(m).alias("margin"), F.col(m).cast("string").alias("value"), "fitted", F.col(f"goal_{m}").alias("goal")) for m in margins]
+    values = fitted.select(F.inline(F.array(*parts))).groupBy("margin", "value").agg((F.sum("fitted") - F.first("goal")).alias("off"))
+    return values.agg(F.sum(F.abs("off"))).first()[0] or 0.0
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scratch: Scratch, tolerance: float = TOLERANCE) -> DataFrame:
     """``cells`` (margins, tokens) with the column ``fitted``, the tokens to keep.
 
     Each round scales the cells to the target of every margin.  A value short of its
     target gives all it has, and the others make up for it; so do the cells of a value.
+    Rounds go on until at most ``tolerance`` of the tokens are misplaced, or until a round
+    mends less than a tenth of that, as when no cells can meet all targets at once.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     fitted = cells.withColumn("fitted", F.col("tokens") * keep_share)
@@ -75,11 +85,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float, scr
         goals = share_out(shares, f"goal_{margin}", F.lit(total * keep_share), "share", "held").drop("held", "share")
         fitted = fitted.join(goals, F.col(margin).eqNullSafe(F.col("value"))).drop("value")
     fitted = scratch.keep(fitted, "fitted-0")
-    for n in range(1, rounds + 1):
+    off, before, n = misplaced(fitted, [*targets]), float("inf"), 0
+    while off > tolerance * total * keep_share and off < 0.9 * before:
+        n += 1
         for margin in targets:
             fitted = share_out(fitted, "fitted", F.col(f"goal_{margin}"), "fitted", "tokens", [margin])
         fitted = scratch.keep(fitted, f"fitted-{n}")
         scratch.drop(f"fitted-{n - 1}")
+        off, before = misplaced(fitted, [*targets]), off
     return fitted.select(*cells.columns, "fitted")
 
 

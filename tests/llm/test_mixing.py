@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, source string, lang string"
 def test_raking_meets_all_margins(spark, make):
     cells = make([(s, k, 100.0 * (s + 1) * (k + 2)) for s in range(4) for k in range(3)] + [(None, 0, 900.0)], "s int, k int, tokens double")
     targets = {"s": make([(0, 0.1), (1, 0.2), (2, 0.3), (3, 0.3), (None, 0.1)], "s int, share double"), "k": make([(0, 0.3), (1, 0.3), (2, 0.4)], "k int, share double")}
-    out = M.rake(cells, targets, 0.5, Scratch(spark, "t"), rounds=12).collect()
+    out = M.rake(cells, targets, 0.5, Scratch(spark, "t")).collect()
     total = sum(r.tokens for r in out) * 0.5
     for margin, target in targets.items():
         got = Counter()
@@ -19,6 +19,14 @@ def test_raking_meets_all_margins(spark, make):
         assert all(abs(got[r[0]] - r.share) < 0.01 for r in target.collect())
 
 
+def test_targets_that_no_cells_can_meet_end_the_rounds(spark, make):
+    """Half of the tokens should be of s = 1, and nine tenths of k = 0, which s = 1 lacks."""
+    cells = make([(0, 0, 500.0), (0, 1, 500.0), (1, 1, 1000.0)], "s int, k int, tokens double")
+    targets = {"s": make([(0, 0.5), (1, 0.5)], "s int, share double"), "k": make([(0, 0.9), (1, 0.1)], "k int, share double")}
+    out = {(r.s, r.k): r.fitted for r in M.rake(cells, targets, 0.5, Scratch(spark, "t")).collect()}
+    assert out[0, 0] == 500 and abs(sum(out.values()) - 1000) < 1
+
+
 def test_documents_follow_the_targets(make):
     rows = [(i, f"word{i} " * 60, "hot" if i % 3 else f"s{i % 5}", None if i % 7 else "en") for i in range(6000)]
     mixed = M.mix_documents(make(rows, SCHEMA))
