@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from parcelhouse.operators import activity
 from parcelhouse.operators.activity import distance_km, user_sessions
 from parcelhouse.operators.events import accepted_events, keyless_events, payload_integer_text
 from parcelhouse.plans.events import store_keyless_events
@@ -82,3 +83,21 @@ def test_distance_between_known_places(spark):
     frame = spark.createDataFrame(places, "a double, b double, c double, d double, km double")
     found = frame.select("km", distance_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("found")).collect()
     assert all(abs(r.km - r.found) < 0.01 for r in found)
+
+
+def test_a_product_that_everyone_has_does_not_score_every_customer_with_every_product(spark, monkeypatch):
+    """Customers made up for the test all have product 0 and one of their own."""
+    n = 300
+    purchases = spark.range(n).select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"))
+    lines = spark.range(n).select(F.col("id").alias("order_id"), F.explode(F.array(F.lit(0), F.col("id") + 1)).alias("product_id"))
+    expected = {(c, rank + 1, p) for c in range(n) for rank, p in enumerate([p for p in range(1, 5) if p != c + 1][:3])}
+    for pairs, held in ((16_000_000, 8_000_000), (200, 150)):
+        monkeypatch.setattr(activity, "PAIRS_AT_ONCE", pairs)
+        monkeypatch.setattr(activity, "HELD_AT_ONCE", held)
+        found = activity.product_recommendations(purchases, lines, 3)
+        rows = found.collect()
+        assert {(r.customer_id, r["rank"], r.product_id) for r in rows} == expected
+        assert all(abs(r.score - n**-0.5) < 1e-12 for r in rows)
+        # No step of the plan pairs customers with products outside the arrays.
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "FlatMapCoGroupsInArrow" in plan and "LeftAnti" not in plan
