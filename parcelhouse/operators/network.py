@@ -18,39 +18,43 @@ def hub_scores(routes: DataFrame, damping: float = DAMPING, tolerance: float = T
     ``routes`` has one row per trip (source, target).  A parcel follows a trip from where it is
     with probability ``damping``, and else, or where no trip leaves, goes to any address.
 
-    Trips are first counted per route, so a busy route is one row.  Each round joins routes
-    with the scores of their sources, sums them per target before the shuffle, and is written
-    to the checkpoint folder, which keeps plans short and survives lost executors.  The
-    driver sees one row per round: the score without an outlet, and the largest change.
+    Trips are first counted per route, so a busy route is one row, and addresses are numbered:
+    the rounds move numbers, not the addresses' text.  Each round joins routes with the scores
+    of their sources, sums them per target before the shuffle, and is written to the checkpoint
+    folder, which keeps plans short and survives lost executors.  The driver sees one row per
+    round: the score without an outlet, and the largest change.
     """
     shared_dir(routes.sparkSession)
     counted = routes.groupBy("source", "target").agg(F.count("*").alias("trips"))
-    leaving = counted.groupBy("source").agg(F.sum("trips").alias("leaving"))
-    shares = counted.join(leaving, "source").select("source", "target", (F.col("trips") / F.col("leaving")).alias("share"))
-    shares = shares.checkpoint()
-    ends = shares.select(F.inline(F.array(
-        F.struct(F.col("source").alias("address_id"), F.lit(True).alias("leaves")),
-        F.struct(F.col("target").alias("address_id"), F.lit(False).alias("leaves")),
+    ends = counted.select(F.inline(F.array(
+        F.struct(F.col("source").alias("address_id"), F.col("trips").alias("leaving")),
+        F.struct(F.col("target").alias("address_id"), F.lit(0).cast("bigint").alias("leaving")),
     )))
-    addresses = ends.groupBy("address_id").agg(F.max("leaves").alias("leaves")).checkpoint()
+    addresses = ends.groupBy("address_id").agg(F.sum("leaving").alias("leaving"))
+    addresses = addresses.withColumn("place", F.monotonically_increasing_id()).checkpoint()
     total = addresses.count()
     if not total:
         return addresses.select("address_id", F.lit(None).cast("double").alias("score"))
-    scores = addresses.withColumns({"score": F.lit(1.0 / total), "before": F.lit(0.0)})
-    stuck = F.coalesce(F.sum(F.when(~F.col("leaves"), F.col("score"))), F.lit(0.0)).alias("stuck")
+    numbered = counted
+    for end in ("source", "target"):
+        places = addresses.select(F.col("address_id").alias(end), F.col("place").alias(f"{end}_place"))
+        numbered = numbered.join(places, end).drop(end)
+    numbered = numbered.checkpoint()
+    scores = addresses.select("place", "leaving", F.lit(1.0 / total).alias("score"), F.lit(0.0).alias("before"))
+    stuck = F.coalesce(F.sum(F.when(F.col("leaving") == 0, F.col("score"))), F.lit(0.0)).alias("stuck")
     change = F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")).alias("change")
     state = scores.agg(stuck, change).first()
     while state.change > tolerance:
         anywhere = (1 - damping + damping * state.stuck) / total
-        sources = scores.select(F.col("address_id").alias("source"), "score")
-        arriving = shares.join(sources, "source").groupBy(F.col("target").alias("address_id")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("arriving")
+        sources = scores.where("leaving > 0").select(F.col("place").alias("source_place"), (F.col("score") / F.col("leaving")).alias("each"))
+        arriving = numbered.join(sources, "source_place").groupBy(F.col("target_place").alias("place")).agg(
+            F.sum(F.col("trips") * F.col("each")).alias("arriving")
         )
-        scores = scores.join(arriving, "address_id", "left").select(
-            "address_id",
-            "leaves",
+        scores = scores.join(arriving, "place", "left").select(
+            "place",
+            "leaving",
             (F.coalesce("arriving", F.lit(0.0)) * damping + anywhere).alias("score"),
             F.col("score").alias("before"),
         ).checkpoint()
         state = scores.agg(stuck, change).first()
-    return scores.select("address_id", "score")
+    return addresses.join(scores, "place").select("address_id", "score")

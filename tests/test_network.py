@@ -50,3 +50,12 @@ def test_stored_orders(spark, odd):
     orders = spark.read.parquet(f"{odd}/order_source.parquet").select("source_address_id", "target_address_id")
     expected = dense_scores([tuple(r) for r in orders.collect()], 0.85)
     assert_close({r.address_id: r.score for r in hub_addresses(spark, odd).collect()}, expected)
+
+
+def test_only_the_list_of_addresses_keeps_their_text(spark, monkeypatch):
+    routes = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "source string, target string")
+    written, checkpoint = [], type(routes).checkpoint
+    monkeypatch.setattr(type(routes), "checkpoint", lambda df, *a, **k: written.append(dict(df.dtypes)) or checkpoint(df, *a, **k))
+    hub_scores(routes)
+    assert len(written) > 3
+    assert sum("string" in types.values() for types in written) == 1
