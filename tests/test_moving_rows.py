@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelhouse.operators.current import current_deliveries
 from parcelhouse.operators.events import classify
 from parcelhouse.plans import deliveries, orders, sales
-from parcelhouse.schemas import INPUTS
+from parcelhouse.schemas import INPUTS, Layout, columns
 from parcelhouse.session import new_warehouse, run_time
 from parcelhouse.streaming.events import EventPipeline
 
@@ -108,3 +108,20 @@ def test_text_after_the_object_is_refused(spark, tail, valid):
     body = f'{{"id": "{ID.format(1)}", "type": "t", "q": [{{"a": 1}}]}}'
     frame = messages(spark, [(1, 1, at(1, 1))]).withColumn("value", F.lit(bytearray(body + tail, "utf8")))
     assert classify(frame).where("reason is null").count() == valid
+
+
+def test_merges_stage_keys_only(spark):
+    """Rewriting part of a table copies none of its other columns to the checkpoint folder."""
+    wh = new_warehouse(spark, "lean_merge")
+    layout = Layout(columns("id string, at timestamp, text string"), ("id",), "at", ("at",))
+    rows = lambda text, *ids: spark.createDataFrame([(str(i), datetime(2025, 1 + i % 2, 1, tzinfo=timezone.utc), text) for i in ids], layout.schema)
+    wh.merge_keyed("keyed", layout, rows("old", 1, 2, 3), None, 2)
+    wh.merge_months("monthly", rows("old", 1, 2, 3), layout, "id")
+    staged, stage = [], wh.stage
+    wh.stage = lambda df: staged.append(df.columns) or stage(df)
+    wh.merge_keyed("keyed", layout, rows("new", 2, 4), rows("", 3).select("id"), 2)
+    wh.merge_months("monthly", rows("new", 2, 4), layout, "id")
+    assert staged and not any("text" in names for names in staged)
+    held = lambda table: {(r.id, r.text) for r in wh.read(table).collect()}
+    assert held("keyed") == {("1", "old"), ("2", "new"), ("4", "new")}
+    assert held("monthly") == {("1", "old"), ("2", "new"), ("3", "old"), ("4", "new")}
