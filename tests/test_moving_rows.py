@@ -125,3 +125,18 @@ def test_merges_stage_keys_only(spark):
     held = lambda table: {(r.id, r.text) for r in wh.read(table).collect()}
     assert held("keyed") == {("1", "old"), ("2", "new"), ("4", "new")}
     assert held("monthly") == {("1", "old"), ("2", "new"), ("3", "old"), ("4", "new")}
+
+
+def test_new_events_are_joined_with_the_accepted_ones_once(spark):
+    wh = new_warehouse(spark, "one_join")
+    joins, stage = [], wh.stage
+
+    def counted(df):
+        if {"load_timestamp", "_s"} <= set(df.columns):
+            joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stage(df)
+
+    wh.stage = counted
+    EventPipeline(wh, run_time()).process(messages(spark, [(0, 1, at(1, 1)), (1, 1, at(1, 2)), (2, 2, at(1, 3))]), 0)
+    assert joins == [1]
+    assert wh.read("ods_events").count() == 2
