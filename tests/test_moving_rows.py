@@ -140,3 +140,32 @@ def test_new_events_are_joined_with_the_accepted_ones_once(spark):
     EventPipeline(wh, run_time()).process(messages(spark, [(0, 1, at(1, 1)), (1, 1, at(1, 2)), (2, 2, at(1, 3))]), 0)
     assert joins == [1]
     assert wh.read("ods_events").count() == 2
+
+
+def test_new_events_are_appended_to_the_facts(spark):
+    """A batch that replaces no event leaves the stored fact files as they are."""
+    wh = new_warehouse(spark, "move")
+    pipeline = EventPipeline(wh, run_time())
+    pipeline.process(messages(spark, [(1, 1, at(1, 5)), (2, 2, at(1, 6))]), 0)
+    before = set(wh.read("fact_events").inputFiles())
+    pipeline.process(messages(spark, [(3, 3, at(1, 5)), (4, 2, at(1, 7))]), 1)
+    assert before <= set(wh.read("fact_events").inputFiles())
+    assert wh.read("fact_events").count() == 3
+
+
+def test_a_retry_mends_the_fact_of_a_replaced_event(spark):
+    """The first attempt stops when the event is replaced and its fact is not."""
+    wh = new_warehouse(spark, "move")
+    EventPipeline(wh, run_time()).process(messages(spark, [(1, 1, at(1, 5)), (2, 2, at(1, 6))]), 0)
+
+    def stop(batch_id):
+        raise RuntimeError("stopped")
+
+    earlier = messages(spark, [(3, 1, at(12, 5)), (4, 3, at(1, 7))])
+    with pytest.raises(RuntimeError, match="stopped"):
+        EventPipeline(wh, run_time(), after_events_written=stop).process(earlier, 1)
+    for _ in range(2):
+        EventPipeline(wh, run_time()).process(earlier, 1)
+        facts = sorted((r.event_id[-1], r.month) for r in wh.read("fact_events").collect())
+        assert facts == [("1", 202412), ("2", 202501), ("3", 202501)]
+        assert wh.read("hourly_events").agg({"events_count": "sum"}).first()[0] == 3
