@@ -13,7 +13,7 @@ from parcelhouse.sources.tables import Warehouse
 from parcelhouse.streaming.events import ODS_EVENTS_STORED, QUARANTINE, refresh_hourly_events
 
 
-def erase_users(wh: Warehouse, users: Iterable[int], buckets: int = 16) -> DataFrame:
+def erase_users(wh: Warehouse, users: Iterable[int]) -> DataFrame:
     """Erase all messages of the given users, and return what was erased per user.
 
     Stored events go from the facts, the hourly rollup and the keyed table, set-aside
@@ -32,19 +32,15 @@ def erase_users(wh: Warehouse, users: Iterable[int], buckets: int = 16) -> DataF
     listed = spark.createDataFrame([(u,) for u in sorted(set(users))], "user_id bigint")
     theirs = F.arrays_overlap("user_ids", F.lit(sorted(set(users))).cast("array<bigint>"))
     events = wh.stage(wh.read("ods_events").where(theirs).select("event_id", "event_timestamp", "user_ids"))
-    place = list(QUARANTINE.key)
-    rejected = wh.stage(wh.read("event_quarantine").where(theirs).select(*place, "month", "user_ids"))
+    rejected = wh.stage(wh.read("event_quarantine").where(theirs).select("user_ids"))
 
     if not events.isEmpty():
         hours = wh.stage(events.select(hour_start("event_timestamp").alias("hour")).distinct())
         months = [r.month for r in hours.select(month_key("hour").alias("month")).distinct().collect()]
         wh.delete_from_months("fact_events", FACT_EVENTS, events.select("event_id"), months)
         refresh_hourly_events(wh, hours)
-    months = [r.month for r in rejected.select("month").distinct().collect()]
-    wh.delete_from_months("event_quarantine", QUARANTINE, rejected.select(*place), months)
-    if not events.isEmpty():
-        none = wh.read("ods_events").drop("bucket").limit(0)
-        wh.merge_keyed("ods_events", ODS_EVENTS_STORED, none, events.select("event_id"), buckets)
+    wh.delete_where("event_quarantine", QUARANTINE, theirs, "month")
+    wh.delete_where("ods_events", ODS_EVENTS_STORED, theirs)
 
     counted = [
         rows.select(F.explode("user_ids").alias("user_id")).groupBy("user_id").agg(F.count("*").alias(name))
