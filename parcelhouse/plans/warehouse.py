@@ -97,7 +97,7 @@ def load_window(wh: Warehouse, inputs: WindowInputs, start: datetime, end: datet
     replica = wh.read("replica_orders").select(*ORDER_COLUMNS)
 
     # Operational store: orders registered in the window.
-    touch_orders(wh, wh.stage(replica.where(_between("registered_at", start, end))), stamp)
+    touch_orders(wh, replica.where(_between("registered_at", start, end)), stamp)
 
     # Order facts and the hourly order rollup of the window's hours.
     load_order_facts(wh, wh.read("ods_orders").drop("bucket"), start, end, stamp)

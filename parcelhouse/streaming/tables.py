@@ -182,7 +182,11 @@ class ChangeApplyPipeline:
                 ["op", *ORDER_COLUMNS[1:]],
             )
         compacted = wh.stage(compacted.select(*[f.name for f in CHANGE_STATE.schema.fields]))
-        wh.merge_keyed("change_state", CHANGE_STATE, compacted, None, self.buckets)
+        news = compacted
+        if wh.exists("change_state"):
+            # A repeated batch brings changes that are stored already.
+            news = wh.stage(compacted.join(stored.select("id", "seq"), ["id", "seq"], "left_anti"))
+        wh.merge_keyed("change_state", CHANGE_STATE, news, None, self.buckets)
         if batch_t is not None and (stored_t is None or batch_t > stored_t):
             # The replica is rebuilt before the truncate is recorded, so a replay after
             # a crash in between rebuilds it again.
