@@ -31,16 +31,17 @@ def erase_users(wh: Warehouse, users: Iterable[int]) -> DataFrame:
     spark = wh.spark
     listed = spark.createDataFrame([(u,) for u in sorted(set(users))], "user_id bigint")
     theirs = F.arrays_overlap("user_ids", F.lit(sorted(set(users))).cast("array<bigint>"))
-    events = wh.stage(wh.read("ods_events").where(theirs).select("event_id", "event_timestamp", "user_ids"))
-    rejected = wh.stage(wh.read("event_quarantine").where(theirs).select("user_ids"))
+    events = wh.stage(wh.read("ods_events").where(theirs).select("event_id", "event_timestamp", "user_ids", "bucket"))
+    rejected = wh.stage(wh.read("event_quarantine").where(theirs).select("user_ids", "month"))
+    held_in = lambda rows, partition: {r[0] for r in rows.select(partition).distinct().collect()}
 
     if not events.isEmpty():
         hours = wh.stage(events.select(hour_start("event_timestamp").alias("hour")).distinct())
         months = [r.month for r in hours.select(month_key("hour").alias("month")).distinct().collect()]
         wh.delete_from_months("fact_events", FACT_EVENTS, events.select("event_id"), months)
         refresh_hourly_events(wh, hours)
-    wh.delete_where("event_quarantine", QUARANTINE, theirs, "month")
-    wh.delete_where("ods_events", ODS_EVENTS_STORED, theirs)
+    wh.delete_where("event_quarantine", QUARANTINE, theirs, held_in(rejected, "month"), "month")
+    wh.delete_where("ods_events", ODS_EVENTS_STORED, theirs, held_in(events, "bucket"))
 
     counted = [
         rows.select(F.explode("user_ids").alias("user_id")).groupBy("user_id").agg(F.count("*").alias(name))

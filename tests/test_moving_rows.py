@@ -127,6 +127,28 @@ def test_merges_stage_keys_only(spark):
     assert held("monthly") == {("1", "old"), ("2", "new"), ("3", "old"), ("4", "new")}
 
 
+def test_rows_are_replaced_without_asking_the_table_first(spark, monkeypatch):
+    """What a partition will hold is not computed before it is written; one left empty still goes."""
+    wh = new_warehouse(spark, "one_pass")
+    layout = Layout(columns("id string, at timestamp"), ("id",), "at", ("at",))
+    times = {"1": at(1, 5), "2": at(2, 5), "3": None, "4": at(2, 6)}
+    rows = spark.createDataFrame([*times.items()], layout.schema)
+    wh.merge_keyed("keyed", layout, rows, None, 2)
+    wh.write_months("monthly", rows, layout)
+    ids = lambda table: {r.id for r in wh.read(table).toLocalIterator()}
+    asked, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: asked.extend(df.inputFiles()) or collect(df))
+    wh.merge_keyed("keyed", layout, rows.where("id = '1'"), None, 2)
+    wh.delete_where("keyed", layout, F.col("id") == "2", {0, 1})
+    wh.delete_from_months("monthly", layout, rows.where("id in ('1', '2', '3')").select("id"), {202501, 202502, None})
+    assert not asked
+    monkeypatch.undo()
+    assert ids("keyed") == {"1", "3", "4"}
+    assert ids("monthly") == {"4"} and wh.months("monthly") == [202502]
+    wh.delete_where("monthly", layout, F.col("id") == "4", {202502}, "month")
+    assert wh.read("monthly").isEmpty() and wh.months("monthly") == []
+
+
 def test_new_events_are_joined_with_the_accepted_ones_once(spark):
     wh = new_warehouse(spark, "one_join")
     joins, stage = [], wh.stage
