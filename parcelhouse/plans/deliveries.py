Merge facts by month with one lookup and one pass (fact_delivery_load)

Symptom: Loading the delivery facts read the feed and the stored facts many times over for each load.
Evidence: the profiler counted 17,550,239 rows read for 1,704,852 feed rows; the current deliveries were computed again for each step of a merge, and stored copies were looked up twice.
Fix: Both loads of the full feed share its current deliveries, a merge looks up stored copies once, reads only the months it rewrites, and no longer computes its result to see which months stay empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 618 s, shuffle 9.36 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4666 -> 2314 s, shuffle 55.85 -> 27.24 GB, spill 0.00 -> 0.00 GB, read 34.07 -> 15.12 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1089 -> 697 s, shuffle 8.75 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -392,8 +392,9 @@ def fact_delivery_load(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = updates.select(F.percentile_approx("updated_at", 0.5)).scalar()
     stamp = run_time()
     load_delivery_facts(wh, current_deliveries(updates.where(F.col("updated_at") < cut)), stamp)
-    load_delivery_facts(wh, current_deliveries(updates), stamp)
-    out = load_delivery_facts(wh, current_deliveries(updates), stamp)
+    current = wh.stage(current_deliveries(updates))
+    load_delivery_facts(wh, current, stamp)
+    out = load_delivery_facts(wh, current, stamp)
     return out.select(*[f.name for f in FACT_DELIVERIES.schema.fields])
 
 

@@ -43,6 +43,12 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _among(partition: str, values: set[int | None]) -> Column:
+    """True for the given values of a partition column; the scan skips all other folders."""
+    chosen = F.col(partition).isin([v for v in values if v is not None])
+    return chosen | F.col(partition).isNull() if None in values else chosen
+
+
 def _partition_value(path: str, column: str) -> int | None:
     """The value of a partition column in a partition's name or the path of one of its files."""
     value = path.rpartition(f"{column}=")[2].split("/", 1)[0]
@@ -145,14 +151,11 @@ class Warehouse:
         out = self.with_month(df, layout) if "month" not in df.columns else df
         # INSERT is by position: always write in the table's column order.
         out = out.select(*cols, "month")
-        touched = set(touched_months)
-        # Asked before the write, which may replace what ``df`` reads.
-        emptied = touched - {r[0] for r in out.select("month").distinct().collect()} if touched else ()
         out = out.repartitionByRange("month", *layout.sort_by).sortWithinPartitions(
             "month", *layout.sort_by
         )
         if self.exists(table):
-            out.write.insertInto(self.name(table), overwrite=True)
+            self._overwrite(table, out, "month", touched_months)
         else:
             (
                 out.write.format("parquet")
@@ -160,9 +163,6 @@ class Warehouse:
                 .mode("overwrite")
                 .saveAsTable(self.name(table))
             )
-        # The catalog still lists an emptied month.
-        for m in emptied:
-            self.drop_month(table, m)
 
     def append_months(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Add rows to a month-partitioned table in new files; what it holds is not read."""
@@ -196,21 +196,19 @@ class Warehouse:
             return
         rows = self.with_month(rows, layout) if "month" not in rows.columns else rows
         placed = self.stage(rows.select(key, "month"))
-        keys = placed.select(key)
-        if months is None:
-            stored = self.read(table)
-        else:
-            own = {r.month for r in placed.select("month").distinct().collect()}
-            stored = self.read_months(table, own | set(months))
-        months = placed.select("month").union(stored.join(keys, key, "left_semi").select("month"))
+        in_month = lambda df: {r.month for r in df.select("month").distinct().collect()}
+        touched = in_month(placed)
+        stored = self.read(table) if months is None else self.read_months(table, touched | set(months))
         if replaced is not None:
-            months = months.union(stored.where(replaced).select("month"))
+            touched |= in_month(stored.where(replaced))
             # A rerun finds most of its keys among these, so few are left to look up.
             stored = stored.where(~F.coalesce(replaced, F.lit(False)))
-        kept = self._without(stored, keys, [key])
-        months = self.stage(months.distinct())
-        merged = in_months(kept, months).unionByName(rows)
-        self.write_months(table, merged, layout, [r[0] for r in months.collect()])
+        # Looked up once, from the key column alone: these tell which months lose rows, and which rows.
+        copies = stored.select(key, "month").join(sent_if_few(placed.select(key)), key, "left_semi")
+        copies = self.stage(copies)
+        touched |= in_month(copies)
+        kept = stored.where(_among("month", touched)).join(sent_if_few(copies.select(key)), key, "left_anti")
+        self.write_months(table, kept.unionByName(rows), layout, touched)
 
     def delete_from_months(self, table: str, layout: Layout, doomed: DataFrame, months: Iterable[int | None]) -> None:
         """Delete the rows whose columns match a row of ``doomed``; only ``months`` are read and rewritten."""
@@ -282,8 +280,7 @@ class Warehouse:
         return self._in_partitions(table, "month", set(months))
 
     def _in_partitions(self, table: str, partition: str, values: set[int | None]) -> DataFrame:
-        chosen = F.col(partition).isin([v for v in values if v is not None])
-        return self.read(table).where(chosen | F.col(partition).isNull() if None in values else chosen)
+        return self.read(table).where(_among(partition, values))
 
     def months(self, table: str) -> list[int | None]:
         """Month partitions of a table; partition metadata only, no data is read."""

@@ -149,6 +149,24 @@ def test_rows_are_replaced_without_asking_the_table_first(spark, monkeypatch):
     assert wh.read("monthly").isEmpty() and wh.months("monthly") == []
 
 
+def test_a_merge_by_month_is_computed_once(spark, monkeypatch):
+    """The merged rows are not asked for their months first; a month left empty still goes."""
+    wh = new_warehouse(spark, "one_merge")
+    layout = Layout(columns("id string, at timestamp"), ("id",), "at", ("at",))
+    rows = lambda *given: spark.createDataFrame(list(given), layout.schema)
+    wh.merge_months("monthly", rows(("1", at(12, 5)), ("2", None), (None, at(1, 5)), ("3", at(1, 6)), ("4", at(2, 5))), layout, "id")
+    february = set(wh.read("monthly").where("month = 202502").inputFiles())
+    asked, collect = [], type(wh.read("monthly")).collect
+    monkeypatch.setattr(type(wh.read("monthly")), "collect", lambda df: asked.extend(df.inputFiles()) or collect(df))
+    for _ in range(2):
+        wh.merge_months("monthly", rows(("1", at(1, 7)), ("2", at(1, 8))), layout, "id")
+    assert not asked
+    monkeypatch.undo()
+    assert sorted((r.id or "", r.month) for r in wh.read("monthly").collect()) == [("", 202501), ("1", 202501), ("2", 202501), ("3", 202501), ("4", 202502)]
+    assert sorted(wh.months("monthly")) == [202501, 202502]
+    assert february == set(wh.read("monthly").where("month = 202502").inputFiles())
+
+
 def test_new_events_are_joined_with_the_accepted_ones_once(spark):
     wh = new_warehouse(spark, "one_join")
     joins, stage = [], wh.stage
