Keep stored deliveries in place when a batch is merged (stream_hourly_deliveries)

Symptom: Each batch of the delivery feed read all stored deliveries several times and shuffled them to write them back.
Evidence: Spark's event log of a local run over 1,704,852 feed rows showed that the stored copies of a batch were looked up twice, and that the whole table was read twice and dealt anew by time for each write.
Fix: The merge takes the stored copies that the batch has found already, and unchanged deliveries are written by the tasks that read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 751 s, shuffle 6.87 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 152 MB; at 6 GB of input CPU 3233 -> 2440 s, shuffle 44.89 -> 29.56 GB, spill 0.00 -> 0.00 GB, read 33.78 -> 27.00 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 836 -> 731 s, shuffle 6.40 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 152 MB.

@@ -301,8 +301,8 @@ def load_deliveries(
     batch rows, so any split of the feed into batches, late rows included, gives the
     same table.  The table is partitioned by a hash bucket of ``pipeline_id``; only the
     buckets holding a delivery of the batch are rewritten.  A caller that already has
-    the batch's current rows (``incoming``) and their stored rows (``stored``) passes
-    them to avoid computing them again.
+    the batch's current rows (``incoming``) and their stored rows (``stored``, staged)
+    passes them to avoid computing them again.
     """
     cols = [f.name for f in ODS_DELIVERIES_STORED.schema.fields]
     if incoming is None:
@@ -311,9 +311,10 @@ def load_deliveries(
         wh.append_keyed(table, _stamped(incoming, as_of, cols), ODS_DELIVERIES_STORED, buckets)
         return wh.read(table).drop("bucket")
     if stored is None:
-        stored = wh.rows_for_keys(table, ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), buckets)
+        stored = wh.stage(wh.rows_for_keys(table, ODS_DELIVERIES_STORED, incoming.select("pipeline_id"), buckets))
     winners = current_deliveries(stored.select(*incoming.columns).unionByName(incoming))
-    wh.merge_keyed(table, ODS_DELIVERIES_STORED, _stamped(winners, as_of, cols), None, buckets)
+    known = stored.select("pipeline_id")
+    wh.merge_keyed(table, ODS_DELIVERIES_STORED, _stamped(winners, as_of, cols), None, buckets, known)
     return wh.read(table).drop("bucket")
 
 

@@ -334,12 +334,14 @@ class Warehouse:
         upserts: DataFrame,
         deletes: DataFrame | None,
         buckets: int,
+        known: DataFrame | None = None,
     ) -> None:
         """Replace rows by key: ``upserts`` are whole new rows, ``deletes`` keys to remove.
 
         Only the hash buckets holding a touched key are rewritten (dynamic partition
         overwrite), so a small correction does not rewrite the table.  The touched
-        bucket list has at most ``buckets`` rows, so broadcasting it is safe.
+        bucket list has at most ``buckets`` rows, so broadcasting it is safe.  A caller that has
+        looked up which of these keys are stored passes them as ``known``.
         """
         cols = [f.name for f in layout.schema.fields]
         keys = list(layout.key)
@@ -351,15 +353,18 @@ class Warehouse:
         touched_keys = up.select(*keys, "bucket")
         if deletes is not None:
             touched_keys = touched_keys.unionByName(deletes.select(*keys, bucket))
-        touched_keys = self.stage(touched_keys)
+        if known is None:
+            touched_keys = self.stage(touched_keys)
         buckets_touched = {r[0] for r in touched_keys.select("bucket").distinct().collect()}
         stored = self.read(table).where(F.col("bucket").isin(list(buckets_touched)))
-        kept = self._without(stored, touched_keys.select(*keys), keys)
-        if layout.sort_by:
-            out = _sorted_in_buckets(kept.select(*cols, "bucket").unionByName(up), layout)
+        if known is None:
+            kept = self._without(stored, touched_keys.select(*keys), keys)
         else:
-            # No range of a sort order to keep: stored rows are written by the tasks that read them.
-            out = kept.select(*cols, "bucket").unionByName(_sorted_in_buckets(up, layout)).sortWithinPartitions("bucket", *keys)
+            kept = stored.join(sent_if_few(known), keys, "left_anti")
+        # Stored rows are written by the tasks that read them, so they are not shuffled and a
+        # large file keeps its range of the sort order.
+        out = kept.select(*cols, "bucket").unionByName(_sorted_in_buckets(up, layout))
+        out = out.sortWithinPartitions(*_order_in_buckets(layout))
         self._overwrite(table, out, "bucket", buckets_touched)
 
     def replace_buckets(self, table: str, rows: DataFrame, layout: Layout, buckets: int) -> None:
@@ -403,13 +408,17 @@ class Warehouse:
         )
 
 
+def _order_in_buckets(layout: Layout) -> list[str]:
+    return list(dict.fromkeys(("bucket", *layout.sort_by, *layout.key)))
+
+
 def _sorted_in_buckets(df: DataFrame, layout: Layout) -> DataFrame:
     """Rows dealt by ranges of bucket, sort order and key, and sorted in each task.
 
     A large bucket is written by many tasks, a small one by a single task.  Each file holds
     a narrow range of the sort order, so time-range reads skip most of them.
     """
-    order = dict.fromkeys(("bucket", *layout.sort_by, *layout.key))
+    order = _order_in_buckets(layout)
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

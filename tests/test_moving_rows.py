@@ -167,6 +167,24 @@ def test_a_merge_by_month_is_computed_once(spark, monkeypatch):
     assert february == set(wh.read("monthly").where("month = 202502").inputFiles())
 
 
+def test_a_batch_looks_up_its_stored_deliveries_once(spark, monkeypatch):
+    monkeypatch.setattr("parcelhouse.sources.tables.FEW_KEYS", 0)
+    wh = new_warehouse(spark, "one_lookup")
+    schema = INPUTS["delivery_updates"]
+
+    def feed(*given):
+        rows = [{"pipeline_id": i, "estimated_at": t, "performer_id": None, "updated_at": u} for i, t, u in given]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+    deliveries.refresh_hourly_deliveries(wh, feed(("A", at(1, 5), at(1, 5)), ("b", None, at(1, 6)), ("c", at(1, 7), at(1, 7))), run_time())
+    lookups, stage = [], wh.stage
+    wh.stage = lambda df: lookups.append("pipeline_id" in df.columns and df.inputFiles() != []) or stage(df)
+    out = deliveries.refresh_hourly_deliveries(wh, feed(("a", at(2, 5), at(1, 8)), ("B", at(1, 9), at(1, 1)), ("d", None, at(1, 9))), run_time())
+    assert sum(lookups) == 1
+    assert {(r.hour and r.hour.month, r.deliveries_count) for r in out.collect()} == {(2, 1), (None, 2), (1, 1)}
+    assert sorted(r.pipeline_id for r in wh.read("ods_deliveries").collect()) == ["a", "b", "c", "d"]
+
+
 def test_new_events_are_joined_with_the_accepted_ones_once(spark):
     wh = new_warehouse(spark, "one_join")
     joins, stage = [], wh.stage
